@@ -1,18 +1,22 @@
-"""A Parquet table keyed by some columns that takes idempotent upserts.
+"""Versioned snapshots and keyed tables with idempotent, batch-tagged upserts.
 
-Each upsert writes a complete new version of the table, then commits it by
-writing a small commit file that lists every batch id applied so far. Readers
-use the newest committed version, so a crash during a write is invisible, and a
-batch whose id is already listed is skipped, so replaying a batch (a restarted
-stream, a rerun load) changes nothing.
+A snapshot store keeps one or more named Parquet datasets. Every change
+writes a complete new version of all of them and then commits it by writing
+one small commit file listing every batch id applied so far plus free-form
+metadata. Readers use the newest committed version, so a crash during a
+write is invisible; a batch whose id is listed is skipped, so replaying a
+batch (a restarted stream, a rerun load) changes nothing; and datasets that
+must change together (running counts and their histogram, a de-duplication
+state and the counts it feeds) change in one commit.
 
 Layout::
 
-    <path>/data/v0000000003/   Parquet files of version 3
+    <path>/v0000000003/<dataset>/   Parquet files of version 3
     <path>/_commits/0000000003.json
 
-A merge rewrites the whole table. That keeps the format plain Parquet; with a
-table format that supports MERGE on the cluster, the same rules map onto it.
+A change rewrites the datasets in full. That keeps the format plain Parquet;
+with a table format that supports MERGE on the cluster, the same rules map
+onto it and rewrite only the touched files.
 """
 
 from __future__ import annotations
@@ -30,60 +34,59 @@ from loom.sources import fs
 MERGE_RULES = ("sum", "min", "max", "replace")
 
 
-class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 schema: T.StructType, keep_versions: int = 2):
+class Snapshots:
+    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, T.StructType],
+                 keep_versions: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.schema = schema
+        self.schemas = dict(schemas)
         self.keep_versions = max(1, keep_versions)
 
-    # -- commits -------------------------------------------------------------
     def _commit_dir(self) -> str:
         return f"{self.path}/_commits"
 
-    def _data_dir(self, version: int) -> str:
-        return f"{self.path}/data/v{version:010d}"
+    def _version_dir(self, version: int) -> str:
+        return f"{self.path}/v{version:010d}"
 
     def version(self) -> int | None:
         names = [n for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")]
         return max((int(n[:-5]) for n in names), default=None)
 
-    def _commit(self, version: int | None) -> dict:
+    def record(self) -> dict:
+        version = self.version()
         if version is None:
             return {"version": None, "batches": [], "meta": {}}
-        text = fs.read_text(self.spark, f"{self._commit_dir()}/{version:010d}.json")
-        return json.loads(text)
-
-    def applied_batches(self) -> list[str]:
-        return list(self._commit(self.version())["batches"])
+        return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{version:010d}.json"))
 
     def is_applied(self, batch_id: str) -> bool:
-        return str(batch_id) in set(self.applied_batches())
+        return str(batch_id) in set(self.record()["batches"])
 
     def meta(self) -> dict:
-        return dict(self._commit(self.version())["meta"])
+        return dict(self.record()["meta"])
 
-    # -- data ----------------------------------------------------------------
-    def read(self) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        schema = self.schemas[name]
         version = self.version()
         if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._data_dir(version))
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self._version_dir(version)}/{name}")
 
-    def replace(self, df: DataFrame, batch_id: str | None = None,
-                meta: Mapping | None = None) -> bool:
-        """Commit ``df`` as the whole new content; skipped if the batch is applied."""
-        current = self._commit(self.version())
+    def commit(self, frames: Mapping[str, DataFrame], batch_id: str | None = None,
+               meta: Mapping | None = None) -> bool:
+        """Write ``frames`` (every dataset) as the next version and commit it.
+
+        Returns False, writing nothing, when ``batch_id`` was applied before.
+        """
+        if set(frames) != set(self.schemas):
+            raise ValueError(f"a commit writes every dataset: {sorted(self.schemas)}")
+        current = self.record()
         if batch_id is not None and str(batch_id) in set(current["batches"]):
             return False
         version = 0 if current["version"] is None else current["version"] + 1
-        columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
-        df.select(*columns).write.mode("overwrite").parquet(self._data_dir(version))
-        batches = list(current["batches"])
-        if batch_id is not None:
-            batches.append(str(batch_id))
+        for name, df in frames.items():
+            columns = [F.col(f.name).cast(f.dataType) for f in self.schemas[name].fields]
+            df.select(*columns).write.mode("overwrite").parquet(f"{self._version_dir(version)}/{name}")
+        batches = list(current["batches"]) + ([str(batch_id)] if batch_id is not None else [])
         merged_meta = dict(current["meta"])
         merged_meta.update(meta or {})
         record = {"version": version, "batches": batches, "meta": merged_meta}
@@ -91,41 +94,68 @@ class KeyedTable:
         self._drop_old(version)
         return True
 
+    def _drop_old(self, version: int) -> None:
+        # Only version folders this store wrote itself are removed, oldest first.
+        for name in fs.list_names(self.spark, self.path):
+            if name.startswith("v") and name[1:].isdigit() and int(name[1:]) <= version - self.keep_versions:
+                fs.delete(self.spark, f"{self.path}/{name}")
+
+
+class KeyedTable(Snapshots):
+    """One dataset keyed by ``keys`` that takes merge-rule upserts."""
+
+    DATASET = "data"
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 schema: T.StructType, keep_versions: int = 2):
+        super().__init__(spark, path, {self.DATASET: schema}, keep_versions)
+        self.keys = list(keys)
+        self.schema = schema
+
+    def read(self, name: str = DATASET) -> DataFrame:
+        return super().read(name)
+
+    def replace(self, df: DataFrame, batch_id: str | None = None, meta: Mapping | None = None) -> bool:
+        """Commit ``df`` as the whole new content."""
+        return self.commit({self.DATASET: df}, batch_id, meta)
+
+    def merged(self, updates: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+        """The table with ``updates`` (at most one row per key) merged in."""
+        return merge_by_key(self.read(), updates, self.keys, rules)
+
     def upsert(self, updates: DataFrame, rules: Mapping[str, str],
                batch_id: str | None = None, meta: Mapping | None = None) -> bool:
-        """Merge ``updates`` (at most one row per key) into the table.
+        """Merge ``updates`` into the table; skipped if the batch was applied.
 
         ``rules`` maps each value column to sum, min, max or replace.
-        Returns False when ``batch_id`` was applied before and nothing changed.
         """
         if batch_id is not None and self.is_applied(batch_id):
             return False
-        for rule in rules.values():
-            if rule not in MERGE_RULES:
-                raise ValueError(f"unknown merge rule {rule!r}")
-        old = self.read().withColumn("_old", F.lit(True))
-        new = updates.select(*self.keys, *[F.col(c).alias(f"_new_{c}") for c in rules],
-                             F.lit(True).alias("_new"))
-        joined = old.join(new, self.keys, "full_outer")
-        columns: list[Column] = [F.col(k) for k in self.keys]
-        for name, rule in rules.items():
-            columns.append(_combine(rule, F.col(name), F.col(f"_new_{name}"),
-                                    F.col("_old").isNotNull(), F.col("_new").isNotNull()).alias(name))
-        return self.replace(joined.select(*columns), batch_id, meta)
-
-    def _drop_old(self, version: int) -> None:
-        # Only versions this table wrote itself are removed, oldest first.
-        for name in fs.list_names(self.spark, f"{self.path}/data"):
-            if name.startswith("v") and int(name[1:]) <= version - self.keep_versions:
-                fs.delete(self.spark, f"{self.path}/data/{name}")
+        return self.replace(self.merged(updates, rules), batch_id, meta)
+
+
+def merge_by_key(old: DataFrame, updates: DataFrame, keys: Sequence[str],
+                 rules: Mapping[str, str]) -> DataFrame:
+    """Full outer merge of ``updates`` into ``old`` on ``keys`` by per-column rules."""
+    for rule in rules.values():
+        if rule not in MERGE_RULES:
+            raise ValueError(f"unknown merge rule {rule!r}")
+    left = old.select(*keys, *rules, F.lit(True).alias("_old"))
+    right = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in rules],
+                           F.lit(True).alias("_new"))
+    joined = left.join(right, list(keys), "full_outer")
+    columns: list[Column] = [F.col(k) for k in keys]
+    for name, rule in rules.items():
+        columns.append(_combine(rule, F.col(name), F.col(f"_new_{name}"),
+                                F.col("_old").isNotNull(), F.col("_new").isNotNull()).alias(name))
+    return joined.select(*columns)
 
 
 def _combine(rule: str, old: Column, new: Column, has_old: Column, has_new: Column) -> Column:
     if rule == "replace":
         return F.when(has_new, new).otherwise(old)
     if rule == "sum":
-        return (F.when(has_old & has_new, old + new)
-                .when(has_new, new).otherwise(old))
+        return F.when(has_old & has_new, old + new).when(has_new, new).otherwise(old)
     if rule == "min":
         return F.least(old, new)
     return F.greatest(old, new)
