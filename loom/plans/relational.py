@@ -74,3 +74,7 @@ SELECT d.name AS dname, d.dno,
        CAST((SELECT count(*) FROM employees e WHERE e.dno = d.dno) AS BIGINT) AS n_employees
 FROM departments d
 """
+
+GROUP_MEAN_BY_KEY_SQL = """
+SELECT key, avg(value) AS mean FROM keyed_values WHERE value IS NOT NULL GROUP BY key
+"""

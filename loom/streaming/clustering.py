@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from loom.functions.geometry import nearest_centre
+from loom.functions.geometry import SUMS_SCHEMA, cluster_sums
 from loom.operators import clustering as ops
 from loom.sources.keyed_table import KeyedTable
 from loom.streaming.batches import start
@@ -55,11 +55,10 @@ def streaming_kmeans(points: DataFrame, start_centres: Sequence[ops.Centre], sta
             return
         current = {r.cid: (r.x, r.y, r.weight) for r in table.read().collect()}
         centres = sorted((cid, v[0], v[1]) for cid, v in current.items())
-        usable = ops.usable_points(batch)
-        near = nearest_centre(F.col("x"), F.col("y"), centres)
+        usable = ops.usable_points(batch).select("x", "y")
         sums = {r.cid: (r.m, r.sx, r.sy) for r in
-                usable.groupBy(near["cid"].alias("cid"))
-                .agg(F.count(F.lit(1)).alias("m"), F.sum("x").alias("sx"), F.sum("y").alias("sy"))
+                usable.mapInPandas(cluster_sums(centres), SUMS_SCHEMA).groupBy("cid")
+                .agg(F.sum("n").alias("m"), F.sum("sum_x").alias("sx"), F.sum("sum_y").alias("sy"))
                 .collect()}
         rows = []
         for cid, (x, y, w) in sorted(current.items()):
