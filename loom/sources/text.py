@@ -7,7 +7,9 @@ empty numbers into NULL, while these formats must reject such lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,16 +20,22 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str = ",",
                     text_col: str = "value") -> DataFrame:
     """Typed rows from delimited lines: field n becomes column n of ``schema``.
 
-    Extra trailing fields are ignored. A line with too few fields or a field
-    that does not cast raises an error (ANSI casts), as a malformed input should.
+    Extra trailing fields are ignored. A line with too few fields, or a
+    numeric field that does not parse (an empty one included), raises an
+    error naming the line, whatever the session's ANSI setting: a malformed
+    input must not turn into NULLs.
     """
-    parts = F.split(F.col(text_col), sep if sep != "|" else r"\|")
+    text = F.col(text_col)
+    parts = F.split(text, re.escape(sep))
     columns = []
     for n, field in enumerate(schema.fields):
-        raw = F.element_at(parts, n + 1)
-        if not isinstance(field.dataType, T.StringType):
-            raw = F.trim(raw).cast(field.dataType)
-        columns.append(raw.alias(field.name))
+        raw = F.get(parts, n)
+        value = raw if isinstance(field.dataType, T.StringType) else F.trim(raw).try_cast(field.dataType)
+        bad = raw.isNull() | value.isNull()
+        message = F.concat(F.lit(f"field {n + 1} ({field.name}) is missing or malformed in line: "),
+                           F.coalesce(text, F.lit("<null>")))
+        columns.append(F.when(bad, F.raise_error(message)).otherwise(value)
+                       .cast(field.dataType).alias(field.name))
     return lines.select(*columns)
 
 
@@ -69,7 +77,3 @@ def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"))
     return text.select(F.struct("_file", "_block", "_row").alias("line_no"), "line")
-
-
-def lines_of(df: DataFrame, line: Column) -> DataFrame:
-    return df.select(line.alias("value"))
