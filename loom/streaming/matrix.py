@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql.streaming import StreamingQuery
 
 from loom.operators import matrix as ops
