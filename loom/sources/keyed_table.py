@@ -41,6 +41,7 @@ class Snapshots:
         self.path = path.rstrip("/")
         self.schemas = dict(schemas)
         self.keep_versions = max(1, keep_versions)
+        self._written: list[int] = []    # versions this object wrote in this run
 
     def _commit_dir(self) -> str:
         return f"{self.path}/_commits"
@@ -91,14 +92,16 @@ class Snapshots:
         merged_meta.update(meta or {})
         record = {"version": version, "batches": batches, "meta": merged_meta}
         fs.write_text(self.spark, f"{self._commit_dir()}/{version:010d}.json", json.dumps(record))
+        self._written.append(version)
         self._drop_old(version)
         return True
 
     def _drop_old(self, version: int) -> None:
-        # Only version folders this store wrote itself are removed, oldest first.
-        for name in fs.list_names(self.spark, self.path):
-            if name.startswith("v") and name[1:].isdigit() and int(name[1:]) <= version - self.keep_versions:
-                fs.delete(self.spark, f"{self.path}/{name}")
+        # Superseded data folders are removed only if this object wrote them in
+        # this run; folders left by earlier runs are kept.
+        for old in [v for v in self._written if v <= version - self.keep_versions]:
+            fs.delete(self.spark, self._version_dir(old))
+            self._written.remove(old)
 
 
 class KeyedTable(Snapshots):
