@@ -117,3 +117,20 @@ def test_resume_continues_after_last_complete_round(spark, small_dir):
 def _tmp(spark):
     from loom.session import fresh_dir
     return fresh_dir(spark, "test")
+
+
+def test_incomplete_round_is_redone(spark, small_dir):
+    import os
+    from loom.sources.tables import read_table
+    lines = read_table(spark, small_dir, "graph_lines")
+    full = plans.partition_lines(spark, lines, _tmp(spark)).labels.collect()
+    stage = _tmp(spark)
+    plans.partition_lines(spark, lines, stage, stop_after_round=2)
+    # A stop during round 3 leaves its folder without a _SUCCESS marker.
+    partial = f"{stage}/rounds/round=003"
+    os.makedirs(partial)
+    with open(f"{partial}/part-00000.parquet", "wb") as fh:
+        fh.write(b"partial")
+    again = plans.partition_lines(spark, lines, stage)
+    assert again.run.rounds_run == again.run.last_round - 2
+    assert_same_rows(again.labels.collect(), full)
