@@ -70,28 +70,28 @@ class Partition:
 
 def partition_lines(spark: SparkSession, lines: DataFrame, stage_dir: str,
                     k: int = SEEDS, max_depth: int = MAX_DEPTH,
-                    stop_after_round: int | None = None) -> Partition:
+                    stop_after_round: int | None = None, quarantine: bool = True) -> Partition:
     """Partition the graph of adjacency ``lines`` (``line_no, line``).
 
-    Stage tables under ``stage_dir``: the parsed and rejected lines, the edge
-    and vertex tables, then one table per BFS round. Complete stages are
-    reused, so calling this again with the same folder resumes a stopped run.
+    Stage tables under ``stage_dir``: the parsed lines, the rejected lines
+    (with ``quarantine``), the edge table, then one table per BFS round.
+    Complete stages are reused, so calling this again with the same folder
+    resumes a stopped run.
     """
-    def parse():
-        return split_adjacency(lines)
-
-    parsed, _ = reuse_or_build(spark, f"{stage_dir}/parsed", lambda: parse()[0])
-    rejected, _ = reuse_or_build(spark, f"{stage_dir}/rejected", lambda: parse()[1])
+    parsed, _ = reuse_or_build(spark, f"{stage_dir}/parsed", lambda: split_adjacency(lines)[0])
+    if quarantine:
+        rejected, _ = reuse_or_build(spark, f"{stage_dir}/rejected", lambda: split_adjacency(lines)[1])
+    else:
+        rejected = split_adjacency(lines)[1]
     edges, _ = reuse_or_build(spark, f"{stage_dir}/edges", lambda: ops.adjacency_to_edges(parsed))
-    vertices, _ = reuse_or_build(spark, f"{stage_dir}/vertices", lambda: ops.line_vertices(parsed))
     run = ops.grow_partitions(spark, edges, ops.seed_vertices(parsed, k),
                               f"{stage_dir}/rounds", max_depth, stop_after_round)
-    return Partition(ops.labels_of(spark, run, vertices), run, rejected)
+    return Partition(ops.labels_of(spark, run, ops.line_vertices(parsed)), run, rejected)
 
 
 def _partition(spark: SparkSession, data_dir: str) -> Partition:
     return partition_lines(spark, read_table(spark, data_dir, "graph_lines"),
-                           fresh_dir(spark, "graph-partition"))
+                           fresh_dir(spark, "graph-partition"), quarantine=False)
 
 
 def bfs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
