@@ -82,7 +82,7 @@ def sampled_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.sampled_degree_distribution(_follows(spark, data_dir), 0.01, 42)
 
 
-# Reference SQL (DuckDB) for the queries above.
+# DuckDB statements of the same results as the queries above.
 
 _USABLE = "follower_id IS NOT NULL"
 _EDGES = (f"SELECT DISTINCT user_id, follower_id FROM follows "

@@ -134,7 +134,7 @@ def follower_graph_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.partition_sizes(labels, "n_accounts")
 
 
-# Reference SQL (DuckDB). Parsing mirrors loom.functions.parsing; the
+# DuckDB statements of the same results. Parsing mirrors loom.functions.parsing; the
 # partition is a recursive walk of (vertex, seed, depth) triples up to depth 8
 # that keeps, per vertex, the least depth and then the least seed.
 

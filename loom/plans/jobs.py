@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loom.operators import clustering as kmeans_ops
@@ -22,7 +22,7 @@ from loom.operators import matrix as matrix_ops
 from loom.operators import relational as relational_ops
 from loom.sources import fs
 from loom.sources.sinks import write_lines, write_sorted_tsv
-from loom.sources.stages import reuse_or_build
+from loom.sources.stages import reuse_or_build, stage_complete
 from loom.sources.tables import (CENTROIDS, DEPARTMENTS, EMPLOYEES, FOLLOWS, GRAPH_LINES,
                                  KEYED_VALUES, MATRIX_ENTRIES, POINTS, read_parquet)
 
@@ -38,9 +38,13 @@ class JobReport:
 
 
 def _count_once(spark: SparkSession, build, path: str) -> int:
-    """Write set-aside rows to ``path`` (once) and return their number."""
-    stage, _ = reuse_or_build(spark, path, build)
-    return stage.count()
+    """Write set-aside rows to ``path`` (once) and return their number,
+    counted while they are written."""
+    if stage_complete(spark, path):
+        return spark.read.parquet(path).count()
+    seen = Observation("set-aside")
+    build().observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    return int(seen.get["n"])
 
 
 def run_degree_distribution(spark: SparkSession, follows_path: str, temp_dir: str,
@@ -66,7 +70,9 @@ def run_degree_distribution(spark: SparkSession, follows_path: str, temp_dir: st
         report.stopped = True
         return report
     hist = follow_ops.degree_histogram(counts)
-    write_sorted_tsv(hist, output_dir, ["degree"], ["n_users"])
+    # d distinct degrees need at least 1 + 2 + ... + d rows, so a table of N
+    # rows has fewer than sqrt(2N) of them: the report is small.
+    write_sorted_tsv(hist, output_dir, ["degree"], ["n_users"], small=True)
     report.result, report.output_dir = hist, output_dir
     return report
 
@@ -120,7 +126,8 @@ def run_graph_partition(spark: SparkSession, lines_path: str, temp_dir: str, out
         report.stopped = True
         return report
     sizes = graph_ops.partition_sizes(part.labels)
-    write_sorted_tsv(sizes, output_dir, ["seed"], ["n_vertices"])
+    # One line per seed plus the unreached part: at most k + 1 lines.
+    write_sorted_tsv(sizes, output_dir, ["seed"], ["n_vertices"], small=True)
     report.result, report.output_dir = sizes, output_dir
     return report
 

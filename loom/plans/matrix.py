@@ -41,7 +41,7 @@ def matrix_row_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.row_fanout(_m(spark, data_dir), _n(spark, data_dir))
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the same results.
 
 SUM_CELLS_SQL = "SELECT i, j, sum(v) AS v FROM m_entries GROUP BY i, j"
 

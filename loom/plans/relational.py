@@ -42,7 +42,7 @@ def department_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.department_headcount(*_pair(spark, data_dir))
 
 
-# Reference SQL (DuckDB).
+# DuckDB statements of the same results.
 
 GROUP_MEAN_SQL = """
 SELECT key, avg(value) AS mean, CAST(count(*) AS BIGINT) AS n_values

@@ -119,7 +119,7 @@ def matrix_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_streams.product_table(spark, state).read()
 
 
-# Reference SQL (DuckDB) for the final results of the streams.
+# DuckDB statements of the final results of the streams.
 
 FOLLOWS_INGEST_SQL = "SELECT user_id, follower_id, followed_at, loaded_at FROM follows WHERE follower_id IS NOT NULL"
 

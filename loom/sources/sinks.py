@@ -9,28 +9,31 @@ from pyspark.sql import Column, DataFrame
 
 def write_lines(df: DataFrame, path: str, line: str | Column = "line",
                 order_by: Sequence[str | Column] | None = None,
-                single_file: bool = False) -> None:
+                small: bool = False) -> None:
     """Write one text line per row.
 
-    With ``order_by`` the part files are range-partitioned and ordered, so
-    reading them in name order gives the lines in order. ``single_file``
-    collapses the sorted output into one part file and is meant for small
-    reports only.
+    With ``order_by`` the output is sorted: a large result is
+    range-partitioned, so reading the part files in name order gives the lines
+    in order. ``small`` declares the result small enough for one task (a
+    histogram, a per-seed report); it is then sorted in a single part file
+    without the sampling pass a range partition needs, while the step that
+    produced it keeps its parallelism.
     """
     out = df
-    if order_by:
+    if small:
+        out = out.repartition(1)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
+    elif order_by:
         out = out.orderBy(*order_by)
     out = out.select(line if not isinstance(line, str) else out[line])
-    if single_file:
-        out = out.coalesce(1)
     out.write.mode("overwrite").text(path)
 
 
 def write_sorted_tsv(df: DataFrame, path: str, keys: Sequence[str],
-                     values: Sequence[str], single_file: bool = False) -> None:
+                     values: Sequence[str], small: bool = False) -> None:
     """``key<TAB>value`` lines in ascending order of the typed keys."""
     from loom.functions.formatting import tab_separated
     from pyspark.sql import functions as F
     cols = [F.col(c) for c in list(keys) + list(values)]
-    write_lines(df, path, tab_separated(*cols), order_by=list(keys),
-                single_file=single_file)
+    write_lines(df, path, tab_separated(*cols), order_by=list(keys), small=small)
