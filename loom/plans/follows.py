@@ -162,7 +162,10 @@ SELECT CAST(count(*) AS BIGINT) AS n_rows,
 FROM follows
 """
 
+# Timestamps are returned as UTC wall-clock values without a zone, as Spark
+# returns them.
 DISTINCT_FOLLOW_EDGES_SQL = f"""
-SELECT user_id, follower_id, min(followed_at) AS first_followed_at, CAST(count(*) AS BIGINT) AS n_rows
+SELECT user_id, follower_id, timezone('UTC', min(followed_at)) AS first_followed_at,
+       CAST(count(*) AS BIGINT) AS n_rows
 FROM follows WHERE {_USABLE} GROUP BY user_id, follower_id
 """

@@ -121,7 +121,13 @@ def matrix_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements of the final results of the streams.
 
-FOLLOWS_INGEST_SQL = "SELECT user_id, follower_id, followed_at, loaded_at FROM follows WHERE follower_id IS NOT NULL"
+# Timestamps are returned as UTC wall-clock values without a zone, as Spark
+# returns them.
+FOLLOWS_INGEST_SQL = """
+SELECT user_id, follower_id, timezone('UTC', followed_at) AS followed_at,
+       timezone('UTC', loaded_at) AS loaded_at
+FROM follows WHERE follower_id IS NOT NULL
+"""
 
 _KEPT_EVENTS = """
 FROM follows
@@ -130,7 +136,8 @@ WHERE follower_id IS NOT NULL AND followed_at IS NOT NULL
 """
 
 DEDUP_FOLLOW_EVENTS_SQL = f"""
-SELECT user_id, follower_id, followed_at, min(loaded_at) AS first_loaded_at
+SELECT user_id, follower_id, timezone('UTC', followed_at) AS followed_at,
+       timezone('UTC', min(loaded_at)) AS first_loaded_at
 {_KEPT_EVENTS}
 GROUP BY user_id, follower_id, followed_at
 """
