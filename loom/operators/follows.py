@@ -105,13 +105,19 @@ def mutual_follows(follows: DataFrame) -> DataFrame:
 
 
 def two_hop_follows(follows: DataFrame) -> DataFrame:
-    """``follower_id, n_two_hop``: distinct accounts c != a with a -> b -> c.
+    """``follower_id, n_two_hop``: distinct accounts c != a with a -> b -> c."""
+    return two_hop_reach(distinct_edges(follows))
 
-    The join on the middle account is where hubs meet: adaptive execution
-    splits a skewed partition of one side and replicates the matching one.
-    Pairs are de-duplicated (map-side first) before counting per follower.
+
+def two_hop_reach(edges: DataFrame) -> DataFrame:
+    """``follower_id, n_two_hop`` from distinct edges ``user_id, follower_id``.
+
+    The edge table is read twice; pass a materialised one (a stage table) so
+    the follows are de-duplicated and shuffled once. The join on the middle
+    account is where hubs meet: adaptive execution splits a skewed partition
+    of one side and replicates the matching one. Pairs are de-duplicated
+    (map-side first) before counting per follower.
     """
-    edges = distinct_edges(follows)
     first = edges.select(F.col("follower_id").alias("a"), F.col("user_id").alias("b"))
     second = edges.select(F.col("follower_id").alias("b"), F.col("user_id").alias("c"))
     reach = (first.join(second, "b")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loom.operators import follows as ops
+from loom.session import fresh_dir
+from loom.sources.stages import save_stage
 from loom.sources.tables import read_table
 
 
@@ -43,8 +45,14 @@ def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_hop_follows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per follower, distinct accounts reached over two follow links."""
-    return ops.two_hop_follows(_follows(spark, data_dir))
+    """Per follower, distinct accounts reached over two follow links.
+
+    The distinct edges are written once as a stage table and joined with
+    themselves from there, so the follows are scanned and shuffled once.
+    """
+    edges = save_stage(ops.distinct_edges(_follows(spark, data_dir)),
+                       fresh_dir(spark, "two-hop-edges"))
+    return ops.two_hop_reach(edges)
 
 
 def clean_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loom.operators import follows as follow_ops
 from loom.operators import graph as ops
 from loom.session import fresh_dir
-from loom.sources.stages import reuse_or_build
+from loom.sources.stages import reuse_or_build, save_stage
 from loom.sources.tables import read_table
 from loom.sources.text import split_adjacency
 
@@ -56,8 +56,14 @@ def adjacency_degree_distribution(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def adjacency_two_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Directed two-step path counts per vertex pair."""
-    return ops.two_hop_paths(adjacency_to_edges(spark, data_dir))
+    """Directed two-step path counts per vertex pair.
+
+    The edge counts are written once as a stage table and joined with
+    themselves from there, so the lines are parsed and shuffled once.
+    """
+    weights = save_stage(ops.edge_weights(adjacency_to_edges(spark, data_dir)),
+                         fresh_dir(spark, "two-hop-weights"))
+    return ops.square_weights(weights)
 
 
 @dataclass
