@@ -44,9 +44,14 @@ def seed_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bfs_first_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vertices one hop from a seed, each with its least such seed."""
-    parsed = parse_adjacency(spark, data_dir)
-    seeds = ops.seed_vertices(parsed, SEEDS)
+    """Vertices one hop from a seed, each with its least such seed.
+
+    The parsed lines and the seeds are written as stage tables first, so the
+    lines are parsed once and the seeds, read twice, are computed once.
+    """
+    stage_dir = fresh_dir(spark, "bfs-first-round")
+    parsed = save_stage(parse_adjacency(spark, data_dir), f"{stage_dir}/parsed")
+    seeds = save_stage(ops.seed_vertices(parsed, SEEDS), f"{stage_dir}/seeds")
     return ops.expand_frontier(seeds, ops.adjacency_to_edges(parsed), seeds, 1)
 
 
@@ -132,9 +137,11 @@ def follower_graph_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices, _ = reuse_or_build(
         spark, f"{stage_dir}/vertices",
         lambda: edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct())
-    seeds = (follow_ops.top_followed(follows, SEEDS)
-             .select(F.col("user_id").alias("id"), F.col("user_id").alias("seed"),
-                     F.lit(0).alias("depth")))
+    # Seeds: the accounts with most distinct followers, counted on the edge
+    # stage (each edge is a distinct account-follower pair).
+    seeds = (edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+             .orderBy(F.col("n").desc(), F.col("id").asc()).limit(SEEDS)
+             .select("id", F.col("id").alias("seed"), F.lit(0).alias("depth")))
     run = ops.grow_partitions(spark, edges, seeds, f"{stage_dir}/rounds", MAX_DEPTH)
     labels = ops.labels_of(spark, run, vertices)
     return ops.partition_sizes(labels, "n_accounts")
