@@ -136,13 +136,17 @@ def run_kmeans(spark: SparkSession, points_path: str, centroids_path: str, outpu
                rounds: int = 5) -> JobReport:
     """Five k-means rounds from the given centroids; one ``<TAB>x<TAB>y`` line
     per final centroid, in no particular order."""
-    points = read_parquet(spark, points_path, POINTS)
+    # Points with a missing coordinate are counted while the first round
+    # scans the table, not by a scan of their own.
+    seen = Observation("points-without-coordinates")
+    points = read_parquet(spark, points_path, POINTS).observe(
+        seen, F.sum((F.col("x").isNull() | F.col("y").isNull()).cast("long")).alias("n"))
     usable = kmeans_ops.usable_points(points)
     start = kmeans_ops.collect_centres(read_parquet(spark, centroids_path, CENTROIDS))
-    run = kmeans_ops.kmeans(usable, start, rounds)
+    run = kmeans_ops.kmeans(usable, start, rounds, score_final=False)
     lines = kmeans_ops.report_lines(kmeans_ops.centres_frame(spark, run.final))
     write_lines(lines, output_dir, "line")
-    rejected = points.filter(F.col("x").isNull() | F.col("y").isNull()).count()
+    rejected = int(seen.get["n"] or 0) if rounds > 0 and start else 0
     return JobReport(lines.select("line"), output_dir, rejected_rows=rejected)
 
 

@@ -93,6 +93,8 @@ def test_group_mean_and_join_jobs(spark, odd_dir):
 def test_kmeans_job_lines(spark, odd_dir):
     from loom.plans import clustering as plans
     _, out = _dirs(spark)
-    jobs.run_kmeans(spark, table_path(odd_dir, "points"), table_path(odd_dir, "centroids"), out)
+    report = jobs.run_kmeans(spark, table_path(odd_dir, "points"), table_path(odd_dir, "centroids"), out)
     want = sorted(line for _, line in duck(odd_dir, plans.CENTROID_REPORT_LINES_SQL))
     assert sorted(_lines(spark, out)) == want
+    assert report.rejected_rows == duck(
+        odd_dir, "SELECT count(*) FROM points WHERE x IS NULL OR y IS NULL")[0][0]
