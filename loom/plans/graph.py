@@ -13,7 +13,7 @@ from loom.operators import graph as ops
 from loom.session import fresh_dir
 from loom.sources.stages import reuse_or_build, save_stage
 from loom.sources.tables import read_table
-from loom.sources.text import split_adjacency
+from loom.sources.text import check_lines, split_adjacency
 
 SEEDS = 10
 MAX_DEPTH = 8
@@ -84,15 +84,20 @@ def partition_lines(spark: SparkSession, lines: DataFrame, stage_dir: str,
                     stop_after_round: int | None = None, quarantine: bool = True) -> Partition:
     """Partition the graph of adjacency ``lines`` (``line_no, line``).
 
-    Stage tables under ``stage_dir``: the parsed lines, the rejected lines
-    (with ``quarantine``), the edge table, then one table per BFS round.
+    Stage tables under ``stage_dir``: the checked lines (valid ones parsed,
+    invalid ones kept as text for the quarantine) or, without ``quarantine``,
+    just the parsed lines; the edge table; then one table per BFS round.
     Complete stages are reused, so calling this again with the same folder
     resumes a stopped run.
     """
-    parsed, _ = reuse_or_build(spark, f"{stage_dir}/parsed", lambda: split_adjacency(lines)[0])
     if quarantine:
-        rejected, _ = reuse_or_build(spark, f"{stage_dir}/rejected", lambda: split_adjacency(lines)[1])
+        # One parse of every line: valid lines keep their ids, invalid ones
+        # their text, in a single stage.
+        checked, _ = reuse_or_build(spark, f"{stage_dir}/checked", lambda: check_lines(lines))
+        parsed = checked.filter(F.col("valid")).select("line_no", "id", "adjacent")
+        rejected = checked.filter(~F.col("valid")).select("line_no", "line")
     else:
+        parsed, _ = reuse_or_build(spark, f"{stage_dir}/parsed", lambda: split_adjacency(lines)[0])
         rejected = split_adjacency(lines)[1]
     edges, _ = reuse_or_build(spark, f"{stage_dir}/edges", lambda: ops.adjacency_to_edges(parsed))
     run = ops.grow_partitions(spark, edges, ops.seed_vertices(parsed, k),

@@ -22,7 +22,7 @@ from loom.operators import matrix as matrix_ops
 from loom.operators import relational as relational_ops
 from loom.sources import fs
 from loom.sources.sinks import write_lines, write_sorted_tsv
-from loom.sources.stages import reuse_or_build, stage_complete
+from loom.sources.stages import reuse_or_build, save_stage, stage_complete
 from loom.sources.tables import (CENTROIDS, DEPARTMENTS, EMPLOYEES, FOLLOWS, GRAPH_LINES,
                                  KEYED_VALUES, MATRIX_ENTRIES, POINTS, read_parquet)
 
@@ -37,33 +37,40 @@ class JobReport:
     stopped: bool = False
 
 
-def _count_once(spark: SparkSession, build, path: str) -> int:
-    """Write set-aside rows to ``path`` (once) and return their number,
-    counted while they are written."""
-    if stage_complete(spark, path):
-        return spark.read.parquet(path).count()
-    seen = Observation("set-aside")
-    build().observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-    return int(seen.get["n"])
+def _stage_with_count(spark: SparkSession, stage_path: str, count_path: str,
+                      source, keep, build) -> tuple[DataFrame, int, bool]:
+    """Build the stage at ``stage_path`` from ``source()`` and count the rows
+    ``keep`` drops, in the same scan.
+
+    ``build(filtered)`` makes the stage from the kept rows. The count is saved
+    beside the stage as a one-row table, so a restart that reuses the stage
+    still reports it. Returns (stage, dropped rows, stage reused).
+    """
+    if stage_complete(spark, stage_path) and stage_complete(spark, count_path):
+        dropped = spark.read.parquet(count_path).first()["n"]
+        return spark.read.parquet(stage_path), int(dropped), True
+    seen = Observation("dropped-rows")
+    rows = source().observe(seen, F.sum((~keep).cast("long")).alias("n"))
+    stage = save_stage(build(rows.filter(keep)), stage_path)
+    dropped = int(seen.get["n"] or 0)
+    spark.createDataFrame([(dropped,)], "n long").write.mode("overwrite").parquet(count_path)
+    return stage, dropped, False
 
 
 def run_degree_distribution(spark: SparkSession, follows_path: str, temp_dir: str,
                             output_dir: str, stop_after_counts: bool = False) -> JobReport:
     """Follower degree distribution: ``degree<TAB>n_users`` in ascending degree.
 
-    Stages: ``rejected`` (rows with no follower) and ``counts``
-    (follower_id, degree). With a complete counts stage the follows table is
-    not read again.
+    Stages: ``counts`` (follower_id, degree) and ``rejected_count``, the
+    number of rows set aside for having no follower, counted in the same
+    scan. With a complete counts stage the follows table is not read again.
     """
     report = JobReport(None, None)
-
-    def follows() -> DataFrame:
-        return read_parquet(spark, follows_path, FOLLOWS)
-
-    report.rejected_rows = _count_once(
-        spark, lambda: follows().filter(F.col("follower_id").isNull()), f"{temp_dir}/rejected")
-    counts, reused = reuse_or_build(spark, f"{temp_dir}/counts",
-                                    lambda: follow_ops.follow_counts(follows()))
+    has_follower = F.col("follower_id").isNotNull()
+    counts, report.rejected_rows, reused = _stage_with_count(
+        spark, f"{temp_dir}/counts", f"{temp_dir}/rejected_count",
+        lambda: read_parquet(spark, follows_path, FOLLOWS).select("follower_id"),
+        has_follower, follow_ops.follow_counts)
     if reused:
         report.reused.append("counts")
     if stop_after_counts:
@@ -152,13 +159,15 @@ def run_kmeans(spark: SparkSession, points_path: str, centroids_path: str, outpu
 
 def run_group_mean(spark: SparkSession, values_path: str, temp_dir: str,
                    output_dir: str) -> JobReport:
-    """Mean per key: ``key<TAB>mean`` in ascending key; NULL values set aside."""
-    values = read_parquet(spark, values_path, KEYED_VALUES)
-    rejected = _count_once(spark, lambda: values.filter(F.col("value").isNull()),
-                           f"{temp_dir}/rejected")
-    means = relational_ops.group_mean(values).select("key", "mean")
-    write_sorted_tsv(means, output_dir, ["key"], ["mean"])
-    return JobReport(means, output_dir, rejected_rows=rejected)
+    """Mean per key: ``key<TAB>mean`` in ascending key. Rows with a NULL value
+    are set aside and counted in the same scan that computes the means."""
+    sums, rejected, _ = _stage_with_count(
+        spark, f"{temp_dir}/means", f"{temp_dir}/rejected_count",
+        lambda: read_parquet(spark, values_path, KEYED_VALUES),
+        F.col("value").isNotNull(),
+        lambda kept: relational_ops.group_mean(kept).select("key", "mean"))
+    write_sorted_tsv(sums, output_dir, ["key"], ["mean"])
+    return JobReport(sums, output_dir, rejected_rows=rejected)
 
 
 def _join_inputs(spark: SparkSession, employees_path: str, departments_path: str):

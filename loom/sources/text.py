@@ -45,6 +45,25 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
     return parse_delimited(spark.read.text(path), schema, sep)
 
 
+def check_lines(lines: DataFrame, line_col: str = "line",
+                order_col: str = "line_no") -> DataFrame:
+    """``line_no, valid, id, adjacent, line`` for adjacency lines.
+
+    For a valid line, ``id`` is the first field and ``adjacent`` the rest in
+    order (repeats kept) and ``line`` is NULL; for an invalid line ``id`` and
+    ``adjacent`` are NULL and ``line`` is the text as stored.
+    """
+    checked = lines.select(F.col(order_col).alias("line_no"),
+                           F.col(line_col).alias("_text"),
+                           integer_list(F.col(line_col)).alias("_p"))
+    valid = F.col("_p.valid")
+    return checked.select(
+        "line_no", valid.alias("valid"),
+        F.when(valid, F.element_at("_p.values", 1)).alias("id"),
+        F.when(valid, F.slice("_p.values", 2, F.size("_p.values"))).alias("adjacent"),
+        F.when(~valid, F.col("_text")).alias("line"))
+
+
 def split_adjacency(lines: DataFrame, line_col: str = "line",
                     order_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
     """Split adjacency lines into (parsed, rejected).
@@ -54,14 +73,9 @@ def split_adjacency(lines: DataFrame, line_col: str = "line",
     ``rejected``: ``line_no, line`` for each invalid line, text as stored.
     Together they hold every input line exactly once.
     """
-    checked = lines.select(F.col(order_col).alias("line_no"),
-                           F.col(line_col).alias("line"),
-                           integer_list(F.col(line_col)).alias("_p"))
-    parsed = (checked.filter(F.col("_p.valid"))
-              .select("line_no",
-                      F.element_at("_p.values", 1).alias("id"),
-                      F.slice("_p.values", 2, F.size("_p.values")).alias("adjacent")))
-    rejected = checked.filter(~F.col("_p.valid")).select("line_no", "line")
+    checked = check_lines(lines, line_col, order_col)
+    parsed = checked.filter(F.col("valid")).select("line_no", "id", "adjacent")
+    rejected = checked.filter(~F.col("valid")).select("line_no", "line")
     return parsed, rejected
 
 
