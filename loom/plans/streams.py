@@ -49,19 +49,38 @@ def degree_distribution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_follow_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each follow event once, without redeliveries, copies or late rows."""
+    """Each follow event once, without redeliveries, copies or late rows.
+
+    The stream catches up with the table, then the input is declared complete
+    so the events still held by the watermark are written.
+    """
     checkpoint, state, out = _dirs(spark, "dedup-follow-events")
-    run_until_caught_up(follow_streams.dedup_follow_events(
-        stream_table(spark, data_dir, "follows"), out, state, checkpoint))
+    control = f"{state}/control"
+
+    def catch_up() -> None:
+        run_until_caught_up(follow_streams.dedup_follow_events(
+            stream_table(spark, data_dir, "follows"), out, control, checkpoint))
+    catch_up()
+    follow_streams.declare_input_complete(spark, control)
+    catch_up()
     return follow_streams.events(spark, out)
 
 
 def hourly_follows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New follow events per UTC hour of event time."""
+    """New follow events per UTC hour of event time.
+
+    The stream catches up with the table, then the input is declared complete
+    so the hours still open are written.
+    """
     checkpoint, state, out = _dirs(spark, "hourly-follows")
-    run_until_caught_up(follow_streams.hourly_follows_stream(
-        stream_table(spark, data_dir, "follows"), out, state, checkpoint))
-    follow_streams.close_all_hours(spark, out, state)
+    control = f"{state}/control"
+
+    def catch_up() -> None:
+        run_until_caught_up(follow_streams.hourly_follows_stream(
+            stream_table(spark, data_dir, "follows"), out, control, checkpoint))
+    catch_up()
+    follow_streams.declare_input_complete(spark, control)
+    catch_up()
     return follow_streams.hourly_counts(spark, out)
 
 

@@ -64,3 +64,8 @@ def delete(spark: SparkSession, path: str) -> None:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into ``path`` finished: its _SUCCESS marker exists."""
     return exists(spark, f"{path}/_SUCCESS")
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _path(spark, path)
+    fs.mkdirs(hpath)

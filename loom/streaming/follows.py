@@ -8,25 +8,29 @@ running.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from loom.functions.timing import MICROS_PER_DAY, MICROS_PER_HOUR, is_late, utc_hour_start
+from loom.functions.timing import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, is_late
 from loom.operators import follows as ops
+from loom.sources import fs
 from loom.sources.keyed_table import KeyedTable, Snapshots, merge_by_key
-from loom.streaming.batches import batch_folder, read_batches, start, write_batch
+from loom.sources.tables import stream_parquet
+from loom.streaming.batches import read_batches, start, write_batch
 
 COUNTS = T.StructType([T.StructField("follower_id", T.LongType()),
                        T.StructField("degree", T.LongType())])
 HISTOGRAM = T.StructType([T.StructField("degree", T.LongType()),
                           T.StructField("n_users", T.LongType())])
 EVENT_KEY = ["user_id", "follower_id", "followed_at"]
-SEEN = T.StructType([T.StructField("user_id", T.LongType()),
-                     T.StructField("follower_id", T.LongType()),
-                     T.StructField("followed_at", T.TimestampType())])
-EVENTS = T.StructType(SEEN.fields + [T.StructField("first_loaded_at", T.TimestampType())])
+EVENTS = T.StructType([T.StructField("user_id", T.LongType()),
+                       T.StructField("follower_id", T.LongType()),
+                       T.StructField("followed_at", T.TimestampType()),
+                       T.StructField("first_loaded_at", T.TimestampType())])
 HOURS = T.StructType([T.StructField("window_start", T.TimestampType()),
                       T.StructField("n_follows", T.LongType())])
 FOLLOW_ROWS = T.StructType([T.StructField("user_id", T.LongType()),
@@ -116,120 +120,75 @@ def degree_distribution_stream(source: DataFrame, state_dir: str, checkpoint: st
 
 
 # -- de-duplicated events ----------------------------------------------------
-
-class EventDeduplicator:
-    """Exactly-once follow events from a stream in (roughly) arrival order.
-
-    A row is dropped when it has no follower or no event time, or arrived
-    more than ``limit_micros`` after its event. An event is a distinct
-    (user_id, follower_id, followed_at); its first arrival is kept. The state
-    holds the keys of events seen whose event time is within the limit (plus
-    ``disorder_micros`` of slack for rows that arrive slightly out of order)
-    of the latest arrival, so it stays bounded by the lateness limit.
-    """
-
-    def __init__(self, store: Snapshots, limit_micros: int = MICROS_PER_DAY,
-                 disorder_micros: int = MICROS_PER_HOUR):
-        self.store = store
-        self.limit = limit_micros
-        self.disorder = disorder_micros
-
-    def kept_events(self, batch: DataFrame) -> DataFrame:
-        kept = batch.filter(F.col("follower_id").isNotNull() & F.col("followed_at").isNotNull()
-                            & ~is_late(F.col("followed_at"), F.col("loaded_at"), self.limit))
-        return kept.groupBy(*EVENT_KEY).agg(F.min("loaded_at").alias("first_loaded_at"))
-
-    def new_events(self, batch: DataFrame) -> DataFrame:
-        return self.kept_events(batch).join(self.store.read("seen"), EVENT_KEY, "left_anti")
-
-    def next_state(self, batch: DataFrame, new_events: DataFrame) -> tuple[DataFrame, dict]:
-        before = self.store.meta().get("max_loaded_us")
-        (latest,) = batch.agg(F.max(F.unix_micros("loaded_at"))).first()
-        candidates = [v for v in (before, latest) if v is not None]
-        max_loaded = max(candidates) if candidates else None
-        seen = self.store.read("seen").unionByName(new_events.select(*EVENT_KEY))
-        if max_loaded is not None:
-            horizon = max_loaded - self.limit - self.disorder
-            seen = seen.filter(F.unix_micros("followed_at") >= F.lit(horizon))
-        return seen, {"max_loaded_us": max_loaded}
-
-
-def dedup_store(spark: SparkSession, state_dir: str) -> Snapshots:
-    return Snapshots(spark, state_dir, {"seen": SEEN})
-
-
-def dedup_follow_events(source: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
-                        available_now: bool = True,
-                        limit_micros: int = MICROS_PER_DAY) -> StreamingQuery:
-    """Append each follow event once to per-batch folders under ``out_dir``."""
+#
+# Both streams use Spark's event-time watermark on followed_at. Rows more than
+# the lateness limit behind their event are dropped explicitly; the watermark
+# trails the latest event time by the limit plus a little slack for rows that
+# arrive slightly out of order, so every kept row is on time for it. State for
+# an event or an hour is dropped once the watermark passes it, which bounds
+# the state by the lateness limit.
+#
+# A finite input (a table, a backfill) is declared complete by writing one
+# end-of-input row into the job's control folder, which the stream reads next
+# to its source: ids -1 and an event time no real row has. It moves the
+# watermark past every open event and hour, so they are written; its own
+# group and hour never close, so it never reaches the output.
+
+END_OF_INPUT = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
+
+
+def declare_input_complete(spark: SparkSession, control_dir: str) -> None:
+    """Let the streams reading ``control_dir`` finalise everything they hold."""
+    spark.createDataFrame([(-1, -1, END_OF_INPUT, END_OF_INPUT)], FOLLOW_ROWS) \
+        .write.mode("append").parquet(control_dir)
+
+
+def _kept_rows(source: DataFrame, control_dir: str, limit_micros: int,
+               disorder_micros: int) -> DataFrame:
     spark = source.sparkSession
-    dedup = EventDeduplicator(dedup_store(spark, state_dir), limit_micros)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if dedup.store.is_applied(str(batch_id)):
-            return
-        write_batch(dedup.new_events(batch), out_dir, batch_id)
-        written = spark.read.parquet(batch_folder(out_dir, batch_id))
-        seen, meta = dedup.next_state(batch, written)
-        dedup.store.commit({"seen": seen}, batch_id=str(batch_id), meta=meta)
-    return start(source.writeStream.foreachBatch(apply), checkpoint, available_now)
+    fs.mkdirs(spark, control_dir)
+    rows = source.unionByName(stream_parquet(spark, control_dir, FOLLOW_ROWS))
+    delay = f"{(limit_micros + disorder_micros) // MICROS_PER_SECOND} seconds"
+    return (rows.withWatermark("followed_at", delay)
+            .filter(F.col("follower_id").isNotNull() & F.col("followed_at").isNotNull()
+                    & ~is_late(F.col("followed_at"), F.col("loaded_at"), limit_micros)))
+
+
+def dedup_follow_events(source: DataFrame, out_dir: str, control_dir: str, checkpoint: str,
+                        available_now: bool = True, limit_micros: int = MICROS_PER_DAY,
+                        disorder_micros: int = MICROS_PER_HOUR) -> StreamingQuery:
+    """Append each follow event once to Parquet files under ``out_dir``.
+
+    An event is a distinct (user_id, follower_id, followed_at) among kept
+    rows; it is written once the watermark passes its event time, when every
+    copy of it has arrived, with the least arrival time among them.
+    """
+    events = (_kept_rows(source, control_dir, limit_micros, disorder_micros)
+              .groupBy(*EVENT_KEY).agg(F.min("loaded_at").alias("first_loaded_at")))
+    return start(events.writeStream.format("parquet").option("path", out_dir)
+                 .outputMode("append"), checkpoint, available_now)
 
 
 def events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir, EVENTS).select(*EVENTS.names)
-
-
-def hourly_store(spark: SparkSession, state_dir: str) -> Snapshots:
-    return Snapshots(spark, state_dir, {"seen": SEEN, "open_hours": HOURS})
+    return spark.read.schema(EVENTS).parquet(out_dir)
 
 
-def hourly_follows_stream(source: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
-                          available_now: bool = True,
-                          limit_micros: int = MICROS_PER_DAY) -> StreamingQuery:
+def hourly_follows_stream(source: DataFrame, out_dir: str, control_dir: str, checkpoint: str,
+                          available_now: bool = True, limit_micros: int = MICROS_PER_DAY,
+                          disorder_micros: int = MICROS_PER_HOUR) -> StreamingQuery:
     """Count de-duplicated follow events per UTC hour of event time.
 
-    Open hours live in the state; an hour is written to ``out_dir`` once the
-    latest arrival is more than the lateness limit (plus slack) past its end,
-    when no kept row can fall into it any more.
+    Each hour is appended to Parquet under ``out_dir`` once, when the
+    watermark passes its end and its count can no longer change.
     """
-    spark = source.sparkSession
-    store = hourly_store(spark, state_dir)
-    dedup = EventDeduplicator(store, limit_micros)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.is_applied(str(batch_id)):
-            return
-        new = dedup.new_events(batch).persist()
-        try:
-            added = new.groupBy(utc_hour_start(F.col("followed_at")).alias("window_start")) \
-                       .agg(F.count(F.lit(1)).alias("n_follows"))
-            hours = merge_by_key(store.read("open_hours"), added, ["window_start"],
-                                 {"n_follows": "sum"}).persist()
-            seen, meta = dedup.next_state(batch, new)
-            max_loaded = meta["max_loaded_us"]
-            if max_loaded is None:
-                closing = F.lit(False)
-            else:
-                closing = (F.unix_micros("window_start") + F.lit(MICROS_PER_HOUR + limit_micros + dedup.disorder)
-                           <= F.lit(max_loaded))
-            write_batch(hours.filter(closing), out_dir, batch_id)
-            store.commit({"seen": seen, "open_hours": hours.filter(~closing)},
-                         batch_id=str(batch_id), meta=meta)
-            hours.unpersist()
-        finally:
-            new.unpersist()
-    return start(source.writeStream.foreachBatch(apply), checkpoint, available_now)
-
-
-def close_all_hours(spark: SparkSession, out_dir: str, state_dir: str) -> None:
-    """Declare the input complete: write every still-open hour. Idempotent."""
-    store = hourly_store(spark, state_dir)
-    if store.is_applied("end-of-input"):
-        return
-    write_batch(store.read("open_hours"), out_dir, "end-of-input")
-    store.commit({"seen": store.read("seen"), "open_hours": spark.createDataFrame([], HOURS)},
-                 batch_id="end-of-input")
+    hours = (_kept_rows(source, control_dir, limit_micros, disorder_micros)
+             .dropDuplicates(EVENT_KEY)
+             .groupBy(F.window("followed_at", "1 hour"))
+             .agg(F.count(F.lit(1)).alias("n_follows"))
+             .select(F.col("window.start").alias("window_start"), "n_follows"))
+    return start(hours.writeStream.format("parquet").option("path", out_dir)
+                 .outputMode("append"), checkpoint, available_now)
 
 
 def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, out_dir, HOURS).select(*HOURS.names)
+    return spark.read.schema(HOURS).parquet(out_dir)

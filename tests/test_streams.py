@@ -112,20 +112,36 @@ def test_ingest_survives_restart_and_replay(spark, odd_dir):
 
 
 def test_dedup_and_hours_survive_restart_and_replay(spark, odd_dir):
-    base = _staged_run(spark, odd_dir, lambda src, b, ck: follow_streams.dedup_follow_events(
-        src, f"{b}/events", f"{b}/state", ck))
+    def dedup(src, b, ck):
+        return follow_streams.dedup_follow_events(src, f"{b}/events", f"{b}/control", ck)
+
+    base = _staged_run(spark, odd_dir, dedup)
+    held = follow_streams.events(spark, f"{base}/events").count()
+    _finish(spark, base, dedup)
+    assert held < len(duck(odd_dir, streams.DEDUP_FOLLOW_EVENTS_SQL))
     assert_same_rows(follow_streams.events(spark, f"{base}/events").collect(),
                      duck(odd_dir, streams.DEDUP_FOLLOW_EVENTS_SQL))
-    base = _staged_run(spark, odd_dir, lambda src, b, ck: follow_streams.hourly_follows_stream(
-        src, f"{b}/hours", f"{b}/state", ck))
+
+    def hourly(src, b, ck):
+        return follow_streams.hourly_follows_stream(src, f"{b}/hours", f"{b}/control", ck)
+
+    base = _staged_run(spark, odd_dir, hourly)
     early = follow_streams.hourly_counts(spark, f"{base}/hours").collect()
     assert early, "hours well past the lateness limit are written before the input ends"
-    follow_streams.close_all_hours(spark, f"{base}/hours", f"{base}/state")
-    follow_streams.close_all_hours(spark, f"{base}/hours", f"{base}/state")
+    _finish(spark, base, hourly)
     assert_same_rows(follow_streams.hourly_counts(spark, f"{base}/hours").collect(),
                      duck(odd_dir, streams.HOURLY_FOLLOWS_SQL))
 
 
+def _finish(spark, base, start_query):
+    """Declare the input complete (twice, which must change nothing) and let
+    the stream write what it still holds."""
+    for _ in range(2):
+        follow_streams.declare_input_complete(spark, f"{base}/control")
+        run_until_caught_up(start_query(stream_parquet(spark, f"{base}/landing", FOLLOWS, 1),
+                                        base, f"{base}/checkpoint"))
+
+
 def test_upserts_ignore_repeated_batches(spark, odd_dir):
     m = read_table(spark, odd_dir, "m_entries")
     n = read_table(spark, odd_dir, "n_entries")
