@@ -19,7 +19,7 @@ from loom.functions.timing import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SE
 from loom.operators import follows as ops
 from loom.sources import fs
 from loom.sources.keyed_table import KeyedTable, Snapshots, merge_by_key
-from loom.sources.tables import stream_parquet
+from loom.sources.tables import FOLLOWS, stream_parquet
 from loom.streaming.batches import read_batches, start, write_batch
 
 COUNTS = T.StructType([T.StructField("follower_id", T.LongType()),
@@ -33,10 +33,7 @@ EVENTS = T.StructType([T.StructField("user_id", T.LongType()),
                        T.StructField("first_loaded_at", T.TimestampType())])
 HOURS = T.StructType([T.StructField("window_start", T.TimestampType()),
                       T.StructField("n_follows", T.LongType())])
-FOLLOW_ROWS = T.StructType([T.StructField("user_id", T.LongType()),
-                            T.StructField("follower_id", T.LongType()),
-                            T.StructField("followed_at", T.TimestampType()),
-                            T.StructField("loaded_at", T.TimestampType())])
+FOLLOW_ROWS = FOLLOWS
 
 
 # -- ingest ------------------------------------------------------------------
