@@ -119,3 +119,25 @@ def test_no_row_at_a_time_python_and_points_stay_put(spark, small_dir):
         assert "MapInPandas" not in plan, query.__name__
     plan = _plan(cluster_plans.assign_nearest(spark, small_dir))
     assert "MapInPandas" in plan and "Exchange" not in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from loom.session import fresh_dir
+    from loom.sources.tables import read_table
+    from tests.compare import assert_same_rows
+    m, n = read_table(spark, small_dir, "m_entries"), read_table(spark, small_dir, "n_entries")
+    a = matrix_ops.matmul(m.repartition(1), n.repartition(13)).collect()
+    b = matrix_ops.matmul(m.repartition(13), n.repartition(1)).collect()
+    assert_same_rows(a, b)
+
+    lines = read_table(spark, small_dir, "graph_lines")
+    one = graph_plans.partition_lines(spark, lines.repartition(1), fresh_dir(spark, "p1"))
+    many = graph_plans.partition_lines(spark, lines.repartition(13), fresh_dir(spark, "p13"))
+    assert_same_rows(one.labels.collect(), many.labels.collect())
+
+    pts = cluster_ops.usable_points(read_table(spark, small_dir, "points"))
+    start = cluster_ops.collect_centres(read_table(spark, small_dir, "centroids"))
+    r1 = cluster_ops.kmeans(pts.repartition(1), start, 5).final
+    r13 = cluster_ops.kmeans(pts.repartition(13), start, 5).final
+    assert [c for c, _, _ in r1] == [c for c, _, _ in r13]
+    assert all(abs(p[1] - q[1]) < 1e-9 and abs(p[2] - q[2]) < 1e-9 for p, q in zip(r1, r13))
