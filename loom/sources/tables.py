@@ -100,8 +100,13 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+# Files per micro-batch when a stream starts on a large backlog; catch-up
+# runs (availableNow) split the backlog into batches of this many files.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Read table ``name`` of a data folder as a stream with its fixed schema."""
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name],
                           max_files_per_trigger)
