@@ -20,12 +20,6 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
 
 
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour holding an instant."""
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
-
-
 def is_late(event_time: Column, arrival_time: Column, limit_micros: int = MICROS_PER_DAY) -> Column:
     """True when the row arrived strictly more than ``limit_micros`` after its event."""
     return event_time.isNotNull() & (micros_between(event_time, arrival_time) > F.lit(limit_micros))

@@ -134,3 +134,10 @@ def test_incomplete_round_is_redone(spark, small_dir):
     again = plans.partition_lines(spark, lines, stage)
     assert again.run.rounds_run == again.run.last_round - 2
     assert_same_rows(again.labels.collect(), full)
+
+
+def test_two_hop_paths_count_entry_combinations(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 2), (2, 3), (2, 1), (3, 3)], "src long, dst long")
+    got = {(r.src, r.dst): r.n_paths for r in ops.two_hop_paths(edges).collect()}
+    # 1->2 twice then 2->3 and 2->1; 2->1 then 1->2 twice; 2->3 then 3->3; 3->3 twice.
+    assert got == {(1, 3): 2, (1, 1): 2, (2, 2): 2, (2, 3): 1, (3, 3): 1}

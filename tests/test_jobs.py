@@ -98,3 +98,10 @@ def test_kmeans_job_lines(spark, odd_dir):
     assert sorted(_lines(spark, out)) == want
     assert report.rejected_rows == duck(
         odd_dir, "SELECT count(*) FROM points WHERE x IS NULL OR y IS NULL")[0][0]
+
+
+def test_report_reader(spark, small_dir):
+    temp, out = _dirs(spark)
+    jobs.run_group_mean(spark, table_path(small_dir, "keyed_values"), temp, out)
+    lines = [r.line for r in jobs.read_report(spark, out).collect()]
+    assert sorted(lines) == sorted(_lines(spark, out))
