@@ -3,6 +3,7 @@ replayed micro-batch) neither lose nor repeat rows."""
 
 from __future__ import annotations
 
+import math
 import os
 
 import pyarrow.parquet as pq
@@ -158,3 +159,45 @@ def test_upserts_ignore_repeated_batches(spark, odd_dir):
     table_streams.merge_follow_batch(edges, follows.filter(f"NOT ({cut})"), "late")
     table_streams.merge_follow_batch(edges, follows.filter(cut), "early")
     assert_same_rows(edges.read().collect(), duck(odd_dir, follow_plans.DISTINCT_FOLLOW_EDGES_SQL))
+
+
+def test_streaming_kmeans_matches_a_plain_simulation(spark, small_dir):
+    from loom.operators import clustering as cluster_ops
+    from loom.sources.tables import POINTS
+    from loom.streaming import clustering as cluster_streams
+    base = fresh_dir(spark, "test-skm")
+    landing = f"{base}/landing"
+    os.makedirs(landing)
+    table = pq.read_table(os.path.join(small_dir, "points.parquet")).sort_by("point_id")
+    size = -(-table.num_rows // 3)
+    batches = []
+    for k in range(3):
+        part = table.slice(k * size, size)
+        path = os.path.join(landing, f"part-{k}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+        batches.append([(x, y) for x, y in zip(part["x"].to_pylist(), part["y"].to_pylist())
+                        if x is not None and y is not None])
+    start = cluster_ops.collect_centres(read_table(spark, small_dir, "centroids"))
+    run_until_caught_up(cluster_streams.streaming_kmeans(
+        stream_parquet(spark, landing, POINTS, 1), start, f"{base}/state", f"{base}/ck"))
+    got = {r.cid: (r.x, r.y, r.weight) for r in cluster_streams.centre_table(spark, f"{base}/state").read().collect()}
+
+    # The same rule in plain Python: each batch moves every centre to the
+    # weighted mean of its old position and its newly assigned points.
+    centres = {cid: [x, y, 0.0] for cid, x, y in start}
+    for pts in batches:
+        sums = {}
+        for x, y in pts:
+            best = min(centres, key=lambda c: (math.sqrt((x - centres[c][0]) * (x - centres[c][0])
+                                                         + (y - centres[c][1]) * (y - centres[c][1])), c))
+            m, sx, sy = sums.get(best, (0, 0.0, 0.0))
+            sums[best] = (m + 1, sx + x, sy + y)
+        for cid, (m, sx, sy) in sums.items():
+            x, y, w = centres[cid]
+            centres[cid] = [(x * w + sx) / (w + m), (y * w + sy) / (w + m), w + m]
+    assert set(got) == set(centres)
+    for cid, (x, y, w) in centres.items():
+        assert got[cid][2] == w
+        assert abs(got[cid][0] - x) <= 1e-9 * max(1.0, abs(x))
+        assert abs(got[cid][1] - y) <= 1e-9 * max(1.0, abs(y))
