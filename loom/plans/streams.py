@@ -1,8 +1,9 @@
-"""The streaming jobs run over a data folder, each from a fresh checkpoint.
+"""The incrementally maintained tables, run over a data folder.
 
-Each query streams its table's files, runs until it has caught up with all
-of them (an ``availableNow`` trigger) and returns the result table the stream
-maintains.
+Each streaming query starts from a fresh checkpoint, streams its table's
+files, runs until it has caught up with all of them (an ``availableNow``
+trigger) and returns the result table the stream maintains. The distinct
+follow-edge table is maintained by batch merges instead of a stream.
 """
 
 from __future__ import annotations
