@@ -141,3 +141,9 @@ def test_two_hop_paths_count_entry_combinations(spark):
     got = {(r.src, r.dst): r.n_paths for r in ops.two_hop_paths(edges).collect()}
     # 1->2 twice then 2->3 and 2->1; 2->1 then 1->2 twice; 2->3 then 3->3; 3->3 twice.
     assert got == {(1, 3): 2, (1, 1): 2, (2, 2): 2, (2, 3): 1, (3, 3): 1}
+
+
+def test_negative_seed_is_refused(spark):
+    texts = ["-5,1", "1,2"]
+    with pytest.raises(ValueError):
+        plans.partition_lines(spark, _lines(spark, texts), _tmp(spark), k=2)
