@@ -45,6 +45,7 @@ def _lines(spark, texts):
 
 
 def test_parsing_rules(spark):
+    # Made-up lines for the test, several of them deliberately malformed.
     texts = ["7", "7,8,8,", " 5 , 6 ", "7,,8", "", "   ", "1;2", "1,x",
              "1,98765432109876543210", "9223372036854775807,-9223372036854775808", "3,4,,", ",,"]
     parsed, rejected = split_adjacency(_lines(spark, texts))
@@ -126,7 +127,8 @@ def test_incomplete_round_is_redone(spark, small_dir):
     full = plans.partition_lines(spark, lines, _tmp(spark)).labels.collect()
     stage = _tmp(spark)
     plans.partition_lines(spark, lines, stage, stop_after_round=2)
-    # A stop during round 3 leaves its folder without a _SUCCESS marker.
+    # A stop during round 3 leaves its folder without a _SUCCESS marker; the
+    # part file here is made up for the test.
     partial = f"{stage}/rounds/round=003"
     os.makedirs(partial)
     with open(f"{partial}/part-00000.parquet", "wb") as fh:

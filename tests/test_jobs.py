@@ -45,7 +45,8 @@ def test_degree_job_writes_sorted_lines_and_resumes(spark, odd_dir):
 def test_incomplete_stage_is_rebuilt(spark, small_dir):
     temp, out = _dirs(spark)
     os.makedirs(f"{temp}/counts")
-    # A leftover part file without a _SUCCESS marker, as a stopped write leaves it.
+    # A leftover part file without a _SUCCESS marker, as a stopped write leaves
+    # it; its bytes are made up for the test.
     with open(f"{temp}/counts/part-00000.parquet", "wb") as fh:
         fh.write(b"not parquet")
     report = jobs.run_degree_distribution(spark, table_path(small_dir, "follows"), temp, out)

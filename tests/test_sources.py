@@ -32,6 +32,7 @@ def test_delimited_reads_leading_fields(spark):
     assert sorted(df.collect()) == [(1, 2), (4, 5)]
 
 
+# Made-up malformed lines for the test.
 @pytest.mark.parametrize("line", ["1", "1,", "1,x", ""])
 def test_delimited_rejects_bad_lines(spark, line):
     path = _text(spark, ["1,2", line, "3,4"])
