@@ -7,6 +7,10 @@
     python -m loom group-mean KEYED_VALUES TEMP_DIR OUTPUT_DIR
     python -m loom join EMPLOYEES DEPARTMENTS OUTPUT_DIR [--names-only]
     python -m loom stream NAME SOURCE STATE_DIR [--once] [--end-of-input]
+    python -m loom query NAME DATA_DIR OUTPUT_DIR
+
+``query`` runs one named query (``python -m loom query --list``) over a
+folder of ``<table>.parquet`` files and writes its result as Parquet.
 
 Streams (NAME): ingest-follows, follow-counts, degree-histogram,
 dedup-follows, hourly-follows, group-mean. SOURCE is a folder of Parquet
@@ -112,6 +116,10 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("join")
     p.add_argument("employees"), p.add_argument("departments"), p.add_argument("output_dir")
     p.add_argument("--names-only", action="store_true")
+    p = sub.add_parser("query")
+    p.add_argument("name", nargs="?")
+    p.add_argument("data_dir", nargs="?"), p.add_argument("output_dir", nargs="?")
+    p.add_argument("--list", action="store_true")
     p = sub.add_parser("stream")
     p.add_argument("name", choices=sorted(STREAMS))
     p.add_argument("source"), p.add_argument("state_dir")
@@ -119,7 +127,18 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--end-of-input", action="store_true")
     args = parser.parse_args(argv)
 
+    if args.job == "query" and (args.list or not args.name):
+        from loom.plans.catalog import queries
+        print("\n".join(queries()))
+        return 0
     spark = build_session(f"loom-{args.job}")
+    if args.job == "query":
+        from loom.plans.catalog import queries
+        if not (args.data_dir and args.output_dir):
+            parser.error("query needs NAME DATA_DIR OUTPUT_DIR")
+        queries()[args.name](spark, args.data_dir).write.mode("overwrite").parquet(args.output_dir)
+        spark.stop()
+        return 0
     if args.job == "stream":
         run_stream(spark, args)
         spark.stop()

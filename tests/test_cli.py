@@ -39,3 +39,26 @@ def test_hourly_stream_from_the_command_line(small_dir):
                  for r in pq.read_table(f"{work}/state/hours").to_pylist())
     want = sorted((ts, n) for ts, n in duck(small_dir, HOURLY_FOLLOWS_SQL))
     assert got == want
+
+
+def test_catalog_lists_queries_only():
+    import inspect
+    from loom.plans.catalog import queries
+    found = queries()
+    assert {"mutual_follows", "bfs_labels", "matrix_product", "kmeans_job",
+            "hourly_follows_stream"} <= set(found)
+    assert "partition_lines" not in found and "five_round_kmeans" not in found
+    for fn in found.values():
+        assert list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+
+
+def test_named_query_from_the_command_line(small_dir):
+    import pyarrow.parquet as pq
+    from loom.plans.follows import MUTUAL_FOLLOWS_SQL
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    work = tempfile.mkdtemp(prefix="loom-cli-")
+    env = dict(os.environ, PYTHONPATH=repo)
+    subprocess.run([sys.executable, "-m", "loom", "query", "mutual_follows", small_dir, f"{work}/out"],
+                   check=True, env=env, cwd=work, capture_output=True, timeout=600)
+    got = sorted((r["user_a"], r["user_b"]) for r in pq.read_table(f"{work}/out").to_pylist())
+    assert got == sorted(duck(small_dir, MUTUAL_FOLLOWS_SQL))
