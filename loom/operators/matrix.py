@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loom.operators.partitioning import spread
+
 
 def sum_cells(entries: DataFrame) -> DataFrame:
     """``i, j, v``: one row per cell, repeated coordinates added up."""
@@ -24,8 +26,13 @@ def sum_cells(entries: DataFrame) -> DataFrame:
 
 
 def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
-    """``i, k, j, v``: a row per pair of an M row (i, k, a) and an N row (k, j, b)."""
-    left = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("a"))
+    """``i, k, j, v``: a row per pair of an M row (i, k, a) and an N row (k, j, b).
+
+    The product can be far larger than M (every M entry meets a whole row of
+    N), so a small M is spread over all cores before the join instead of
+    leaving the whole fan-out to the one task that scans it.
+    """
+    left = spread(m).select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("a"))
     right = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("b"))
     return left.join(right, "k").select("i", "k", "j", (F.col("a") * F.col("b")).alias("v"))
 
