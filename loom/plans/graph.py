@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loom.operators import follows as follow_ops
 from loom.operators import graph as ops
+from loom.operators.partitioning import spread
 from loom.session import fresh_dir
 from loom.sources.stages import reuse_or_build, save_stage
 from loom.sources.tables import read_table
@@ -99,7 +100,8 @@ def partition_lines(spark: SparkSession, lines: DataFrame, stage_dir: str,
     else:
         parsed, _ = reuse_or_build(spark, f"{stage_dir}/parsed", lambda: split_adjacency(lines)[0])
         rejected = split_adjacency(lines)[1]
-    edges, _ = reuse_or_build(spark, f"{stage_dir}/edges", lambda: ops.adjacency_to_edges(parsed))
+    edges, _ = reuse_or_build(spark, f"{stage_dir}/edges",
+                              lambda: ops.adjacency_to_edges(spread(parsed)))
     run = ops.grow_partitions(spark, edges, ops.seed_vertices(parsed, k),
                               f"{stage_dir}/rounds", max_depth, stop_after_round)
     return Partition(ops.labels_of(spark, run, ops.line_vertices(parsed)), run, rejected)
