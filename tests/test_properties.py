@@ -141,3 +141,43 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     r13 = cluster_ops.kmeans(pts.repartition(13), start, 5).final
     assert [c for c, _, _ in r1] == [c for c, _, _ in r13]
     assert all(abs(p[1] - q[1]) < 1e-9 and abs(p[2] - q[2]) < 1e-9 for p, q in zip(r1, r13))
+
+
+def _plain_parse(line: str):
+    """The validity rule in plain Python: drop trailing commas, then every
+    comma-separated field must be a decimal integer in signed 64-bit range,
+    spaces around it allowed."""
+    import re
+    text = line
+    while text.endswith(","):
+        text = text[:-1]
+    values = []
+    for field in text.split(","):
+        if not re.fullmatch(r" *[-+]?[0-9]+ *", field):
+            return None
+        value = int(field.strip())
+        if not -2 ** 63 <= value < 2 ** 63:
+            return None
+        values.append(value)
+    return values
+
+
+# Made-up adjacency lines for the test, many of them malformed on purpose.
+lines_text = st.lists(st.text(alphabet="0123456789,, -+x;", max_size=25), min_size=1, max_size=30)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=lines_text)
+def test_parsing_equals_the_plain_rule(spark, texts):
+    from loom.sources.text import split_adjacency
+    texts = texts + ["9223372036854775807,-9223372036854775808", "9223372036854775808"]
+    df = spark.createDataFrame(list(enumerate(texts)), GRAPH_LINES)
+    parsed, rejected = split_adjacency(df)
+    got = {r.line_no: [r.id] + list(r.adjacent) for r in parsed.collect()}
+    bad = {r.line_no for r in rejected.collect()}
+    for n, text in enumerate(texts):
+        want = _plain_parse(text)
+        if want is None:
+            assert n in bad and n not in got, text
+        else:
+            assert got.get(n) == want and n not in bad, text
