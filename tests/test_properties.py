@@ -181,3 +181,43 @@ def test_parsing_equals_the_plain_rule(spark, texts):
             assert n in bad and n not in got, text
         else:
             assert got.get(n) == want and n not in bad, text
+
+
+follow_rows = st.lists(
+    st.tuples(st.integers(1, 4), st.one_of(st.none(), st.integers(1, 4)),
+              st.one_of(st.none(), st.integers(0, 5)), st.integers(0, 80)),
+    max_size=40)
+
+
+@SETTINGS
+@given(rows=follow_rows)
+def test_quality_report_and_late_rows_equal_plain_counts(spark, rows):
+    import datetime as dt
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Event times on six days; arrival 0-80 hours after the event (or after
+    # the base time when the event time is missing); rows repeat as drawn.
+    data = []
+    for u, f, day, delay in rows:
+        event = None if day is None else base + dt.timedelta(days=day, hours=day)
+        loaded = (event or base) + dt.timedelta(hours=delay)
+        data.append((u, f, event, loaded))
+    df = spark.createDataFrame(data, FOLLOWS)
+    (report,) = follow_ops.quality_report(df).collect()
+    late = [r for r in data if r[2] is not None and r[3] - r[2] > dt.timedelta(hours=24)]
+    known = [r[:3] for r in data if r[1] is not None and r[2] is not None]
+    assert report.asDict() == {
+        "n_rows": len(data),
+        "null_follower": sum(r[1] is None for r in data),
+        "null_followed_at": sum(r[2] is None for r in data),
+        "self_loops": sum(r[1] is not None and r[0] == r[1] for r in data),
+        "extra_copies": len(data) - len(set(data)),
+        "redelivered": len(known) - len(set(known)),
+        "late": len(late),
+    }
+    by_day = {}
+    for r in late:
+        day = r[2].date()
+        n, worst = by_day.get(day, (0, 0))
+        by_day[day] = (n + 1, max(worst, int((r[3] - r[2]).total_seconds())))
+    got = {r.day: (r.n_late, r.max_delay_seconds) for r in follow_ops.late_rows_by_day(df).collect()}
+    assert got == by_day
