@@ -127,3 +127,13 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     a = ops.two_hop_follows(df).collect()
     b = ops.two_hop_follows(df.repartition(13)).collect()
     assert_same_rows(a, b)
+
+
+def test_top_followed_breaks_ties_by_least_id(spark):
+    # (user_id, follower_id): users 7 and 3 have two distinct followers each,
+    # 9 has one; a self-follow and a repeat do not count.
+    edges = [(7, 1), (7, 2), (7, 2), (3, 1), (3, 2), (9, 9), (9, 4)]
+    df = _rows(spark, [(u, f, T0, T0) for u, f in edges])
+    got = [tuple(r) for r in ops.top_followed(df, 2).collect()]
+    assert sorted(got) == [(1, 3, 2), (2, 7, 2)]
+    assert sorted(tuple(r) for r in ops.top_followed(df, 100).collect()) == [(1, 3, 2), (2, 7, 2), (3, 9, 1)]

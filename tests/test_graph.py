@@ -149,3 +149,11 @@ def test_negative_seed_is_refused(spark):
     texts = ["-5,1", "1,2"]
     with pytest.raises(ValueError):
         plans.partition_lines(spark, _lines(spark, texts), _tmp(spark), k=2)
+
+
+def test_fewer_ids_than_seeds(spark):
+    texts = ["4,5", "4,6", "5"]
+    parsed, _ = split_adjacency(_lines(spark, texts))
+    assert sorted(tuple(r) for r in ops.seed_vertices(parsed, 10).collect()) == [(4, 4, 0), (5, 5, 0)]
+    part = plans.partition_lines(spark, _lines(spark, texts), _tmp(spark), k=10)
+    assert sorted(part.labels.collect()) == [(4, 4, 0), (5, 5, 0), (6, 4, 1)]
