@@ -137,3 +137,19 @@ def test_top_followed_breaks_ties_by_least_id(spark):
     got = [tuple(r) for r in ops.top_followed(df, 2).collect()]
     assert sorted(got) == [(1, 3, 2), (2, 7, 2)]
     assert sorted(tuple(r) for r in ops.top_followed(df, 100).collect()) == [(1, 3, 2), (2, 7, 2), (3, 9, 1)]
+
+
+def test_sample_depends_on_id_and_seed_only(spark, odd_dir):
+    from loom.sources.tables import read_table
+    df = read_table(spark, odd_dir, "follows")
+    a = sorted(ops.sampled_degree_distribution(df, 0.05, 7).collect())
+    b = sorted(ops.sampled_degree_distribution(df.repartition(11), 0.05, 7).collect())
+    c = sorted(ops.sampled_degree_distribution(df, 0.05, 8).collect())
+    assert a == b and a != c
+
+
+def test_distinct_estimates_ignore_null_followers(spark):
+    rows = [(1, 10), (1, 11), (2, 10), (3, None), (3, None)]
+    df = _rows(spark, [(u, f, T0, T0) for u, f in rows])
+    (r,) = ops.approx_distinct_accounts(df).collect()
+    assert (r.n_followers, r.n_users) == (2, 3)
