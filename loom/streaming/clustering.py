@@ -23,7 +23,8 @@ WEIGHTED = T.StructType([T.StructField("cid", T.LongType()),
 def assign_nearest_stream(points: DataFrame, centres: Sequence[ops.Centre], out_dir: str,
                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Assign arriving points to the nearest fixed centre, appended to Parquet
-    under ``out_dir``. The centres are inlined, so this is a stateless map."""
+    under ``out_dir``. The centre set travels with the scoring function, so
+    this is a stateless map."""
     assigned = ops.assign_nearest(points, centres)
     return start(assigned.writeStream.format("parquet").option("path", out_dir)
                  .outputMode("append"), checkpoint, available_now)
