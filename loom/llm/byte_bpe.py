@@ -1,21 +1,24 @@
-"""Byte-level BPE encoding of whole texts, with the words already seen kept.
+"""Byte-level BPE encoding of whole texts.
 
-Most of a corpus is words that occurred before. A text is cut before every space
-that a visible character follows, where such vocabularies always cut, and the ids
-of each part come from a bounded cache that the tokenizers library fills.
+The vocabulary comes from a tokenizer file of the tokenizers library. Texts are
+encoded with the same merges by tiktoken, which is about six times as fast on words
+it has not seen; the library itself takes the rare texts whose white space
+tiktoken's splitter cannot handle, and both are compared once when a file is loaded.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
+from array import array
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-_CUT = re.compile(r" (?=\S)")
-_UNUSUAL = re.compile(r" (?:\s|\Z)")
+#: How byte-level vocabularies of this kind cut a text before merging.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+_SAMPLE = "It's  a test:\n\n\t3 naïve 漢字 words, isn't it? \r\n 12.50€ \x00"
 
 
 def byte_symbols() -> dict[int, str]:
@@ -25,55 +28,40 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class WordIds(dict):
-    """Ids of ``" " + word`` as bytes. Holds the words of late, ``limit`` of them at most."""
-
-    def __init__(self, encode, limit: int):
-        super().__init__()
-        self.encode, self.half, self.older = encode, limit // 2, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            ids = self.encode(" " + word)
-        if len(self) >= self.half:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-
 class TextEncoder:
     """Encodes with the tokenizer file at ``path``; ids are little-endian ``dtype``.
 
     Strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, path: str, cached_words: int = 800_000):
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.model, self.symbols = self.tokenizer.model, byte_symbols()
-        self.words = WordIds(self._encode_part, cached_words)
-
-    def _encode_part(self, part: str) -> bytes:
-        if part[1:].isalpha():  # a single word to the library's splitter, so its model can take it at once
-            ids = [t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(self.symbols))]
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
+        size = self.tokenizer.get_vocab_size()
+        self.dtype, self.code = (np.dtype("<u2"), "H") if size <= 1 << 16 else (np.dtype("<u4"), "I")
+        values = {ord(symbol): byte for byte, symbol in byte_symbols().items()}
+        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        ranks = {bytes(values[ord(c)] for c in token): i for token, i in self.tokenizer.get_vocab().items()
+                 if token not in special}
+        self.merger = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
+                                        special_tokens={})
+        if self.merger.encode_ordinary(_SAMPLE) != self._library_ids(_SAMPLE):
+            raise ValueError(f"{path} is not a byte-level BPE vocabulary whose ids follow its merges")
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """All ids of ``text``; none for a null or empty one."""
-        if not text:
-            return np.empty(0, self.dtype)
-        head, *words = (_CUT.split(text) if _UNUSUAL.search(text) else text.split(" "))
-        first = np.array(self.tokenizer.encode(head, add_special_tokens=False).ids, self.dtype).tobytes()
-        return np.frombuffer(first + b"".join(map(self.words.__getitem__, words)), self.dtype)
+        try:
+            ids = self.merger.encode(text or "", disallowed_special=())
+        except ValueError:  # white space without end
+            ids = self._library_ids(text)
+        return np.frombuffer(array(self.code, ids), self.dtype)
 
 
 @functools.lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
-    """One encoder per Python worker, so its cache serves all tasks there."""
+    """One encoder per Python worker."""
     return TextEncoder(path)

@@ -18,12 +18,28 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loom.llm.byte_bpe import WordIds
-
 SPACE = "▁"
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+class WordIds(dict):
+    """Ids of ``" " + word`` as bytes, for the words seen of late, ``limit`` of them at most."""
+
+    def __init__(self, encode, limit: int):
+        super().__init__()
+        self.encode, self.half, self.older = encode, limit // 2, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(" " + word)
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes like the sentencepiece library with the BPE model file at ``path``."""
 
