@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 
 import numpy as np
@@ -18,6 +19,9 @@ from tokenizers import Tokenizer
 
 #: How byte-level vocabularies of this kind cut a text before merging.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Longer white space overflows the splitter's stack.
+GAP = 10_000
+_GAP = re.compile(rf"\s{{{GAP}}}")
 _SAMPLE = "It's  a test:\n\n\t3 naïve 漢字 words, isn't it? \r\n 12.50€ \x00"
 
 
@@ -54,10 +58,9 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """All ids of ``text``; none for a null or empty one."""
-        try:
-            ids = self.merger.encode(text or "", disallowed_special=())
-        except ValueError:  # white space without end
-            ids = self._library_ids(text)
+        text = text or ""
+        long_gap = len(text) > GAP and _GAP.search(text)
+        ids = self._library_ids(text) if long_gap else self.merger.encode_ordinary(text)
         return np.frombuffer(array(self.code, ids), self.dtype)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+NEVER = float("-inf")
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -69,16 +70,17 @@ class PieceEncoder:
 
     def merge(self, text: str) -> list[str]:
         """The pieces of ``text`` by merging the best pair, leftmost first, until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.score.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        parts, score = list(text), self.score.get
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) != NEVER:
+            at = scores.index(best)
+            joined = parts[at] + parts[at + 1]
+            parts[at:at + 2] = [joined]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + joined, NEVER)
+            if at < len(scores):
+                scores[at] = score(joined + parts[at + 1], NEVER)
         return parts
 
     def _edges(self, piece: str) -> tuple[set[str], set[str]]:
@@ -87,9 +89,9 @@ class PieceEncoder:
         if found is None:
             parts, heads, tails = list(piece), {piece[0]}, {piece[-1]}
             while len(parts) > 1:
-                scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                scores = [self.score.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
                 at = max(range(len(scores)), key=scores.__getitem__)
-                if scores[at] == -np.inf:
+                if scores[at] == NEVER:
                     break
                 parts[at:at + 2] = [parts[at] + parts[at + 1]]
                 heads.add(parts[0])
@@ -99,17 +101,15 @@ class PieceEncoder:
 
     def compatible(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` anew gives these two pieces."""
-        known = self.apart.get((left, right))
-        if known is None:
-            tails, heads, known = self._edges(left)[1], self._edges(right)[0], True
-            for tail in tails:
-                for head in heads:
-                    if tail + head in self.score:
-                        known = False
-            known = known or self.merge(left + right) == [left, right]
-            if len(self.apart) > 1_000_000:
-                self.apart.clear()
-            self.apart[left, right] = known
+        tails, heads, touching = self._edges(left)[1], self._edges(right)[0], False
+        for tail in tails:
+            for head in heads:
+                if tail + head in self.score:
+                    touching = True
+        known = not touching or self.merge(left + right) == [left, right]
+        if len(self.apart) > 1_000_000:
+            self.apart.clear()
+        self.apart[left, right] = known
         return known
 
     def _is_whole(self, piece: str) -> bool:
@@ -137,12 +137,19 @@ class PieceEncoder:
                 longest[start] = length
         pieces, at, failed = [], 0, 0  # bit i of failed: no way leads on from place i
         piece = text[:longest[0]]
+        apart = self.apart
         while at < size:
             while piece is not None:
                 end = at + len(piece)
-                if not failed >> end & 1 and (self.compatible(pieces[-1], piece) if pieces
-                                              else self._is_whole(piece)):
-                    break
+                if not failed >> end & 1:
+                    if pieces:
+                        fits = apart.get((pieces[-1], piece))
+                        if fits is None:
+                            fits = self.compatible(pieces[-1], piece)
+                    else:
+                        fits = self._is_whole(piece)
+                    if fits:
+                        break
                 piece = self._next_shorter(piece)
             if piece is not None:
                 pieces.append(piece)
