@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -24,7 +25,7 @@ _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class WordIds(dict):
-    """Ids of ``" " + word`` as bytes, for the words seen of late, ``limit`` of them at most."""
+    """Ids of words as bytes, for the words seen of late, ``limit`` of them at most."""
 
     def __init__(self, encode, limit: int):
         super().__init__()
@@ -33,7 +34,7 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            ids = self.encode(" " + word)
+            ids = self.encode(word)
         if len(self) >= self.half:
             self.older = dict(self)
             self.clear()
@@ -58,15 +59,19 @@ class PieceEncoder:
             raise ValueError("pieces of this model run across words")
         self.joined = {name[i:i + 2] for name in self.ids for i in range(len(name) - 1)}
         self.matcher = ahocorasick.Automaton()
-        for name in self.ids:
-            self.matcher.add_word(name, len(name))
+        for name, i in self.ids.items():
+            self.matcher.add_word(name, i)
         self.matcher.make_automaton()
-        self.shorter: dict[str, str | None] = {}
+        self.names, self.size = names, [len(name) for name in names]
+        #: For each piece, the longest other one that it starts with, or -1.
+        self.shorter = [next((self.ids[name[:n]] for n in range(len(name) - 1, 0, -1) if name[:n] in self.ids), -1)
+                        for name in names]
         self.edges: dict[str, tuple[set[str], set[str]]] = {}
-        self.whole: dict[str, bool] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.parts = WordIds(lambda part: self._part(part[1:]), cached_words)
-        self.words = WordIds(lambda word: self._segment(SPACE + word[1:]), cached_words)
+        self.whole: dict[int, bool] = {}
+        self.apart: dict[int, bool] = {}
+        self.letters = {name for name in self.ids if len(name) == 1 and name.isalpha()}
+        self.parts = WordIds(self._part, cached_words // 4)
+        self.words = WordIds(self._word, cached_words)
 
     def merge(self, text: str) -> list[str]:
         """The pieces of ``text`` by merging the best pair, leftmost first, until none is left."""
@@ -99,8 +104,9 @@ class PieceEncoder:
             found = self.edges[piece] = (heads, tails)
         return found
 
-    def compatible(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` anew gives these two pieces."""
+    def compatible(self, a: int, b: int) -> bool:
+        """Whether merging the texts of two adjacent pieces anew gives these two."""
+        left, right = self.names[a], self.names[b]
         tails, heads, touching = self._edges(left)[1], self._edges(right)[0], False
         for tail in tails:
             for head in heads:
@@ -109,82 +115,84 @@ class PieceEncoder:
         known = not touching or self.merge(left + right) == [left, right]
         if len(self.apart) > 1_000_000:
             self.apart.clear()
-        self.apart[left, right] = known
+        self.apart[a << 32 | b] = known
         return known
 
-    def _is_whole(self, piece: str) -> bool:
+    def _is_whole(self, piece: int) -> bool:
         """Whether merging the text of a piece gives that piece."""
         known = self.whole.get(piece)
         if known is None:
-            known = self.whole[piece] = self.merge(piece) == [piece]
+            known = self.whole[piece] = self.merge(self.names[piece]) == [self.names[piece]]
         return known
 
-    def _next_shorter(self, piece: str) -> str | None:
-        if piece not in self.shorter:
-            self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 0, -1)
-                                        if piece[:n] in self.ids), None)
-        return self.shorter[piece]
-
-    def backtrack(self, text: str) -> list[str]:
-        """The pieces of ``text``, whose characters are all in the vocabulary."""
-        if text in self.ids and self._is_whole(text):
-            return [text]
-        size = len(text)
-        longest = [0] * size
-        for last, length in self.matcher.iter(text):
-            start = last - length + 1
-            if length > longest[start]:
-                longest[start] = length
+    def _longest(self, text: str) -> int:
+        """The longest piece that ``text`` starts with."""
+        end = self.matcher.longest_prefix(text)  # of a piece, perhaps not a whole one
+        while (piece := self.ids.get(text[:end])) is None:
+            end -= 1
+        return piece
+
+    def backtrack(self, text: str) -> list[int]:
+        """Ids of the pieces of ``text``, whose characters are all in the vocabulary."""
+        length, size, shorter, apart = len(text), self.size, self.shorter, self.apart
         pieces, at, failed = [], 0, 0  # bit i of failed: no way leads on from place i
-        piece = text[:longest[0]]
-        apart = self.apart
-        while at < size:
-            while piece is not None:
-                end = at + len(piece)
+        piece = self._longest(text)
+        while at < length:
+            while piece >= 0:
+                end = at + size[piece]
                 if not failed >> end & 1:
                     if pieces:
-                        fits = apart.get((pieces[-1], piece))
+                        fits = apart.get(pieces[-1] << 32 | piece)
                         if fits is None:
                             fits = self.compatible(pieces[-1], piece)
                     else:
                         fits = self._is_whole(piece)
                     if fits:
                         break
-                piece = self._next_shorter(piece)
-            if piece is not None:
+                piece = shorter[piece]
+            if piece >= 0:
                 pieces.append(piece)
                 at = end
-                piece = text[at:at + longest[at]] if at < size else None
+                piece = self._longest(text[at:]) if at < length else -1
             else:
                 failed |= 1 << at
                 piece = pieces.pop()
-                at -= len(piece)
-                piece = self._next_shorter(piece)
+                at -= size[piece]
+                piece = shorter[piece]
         return pieces
 
     def _part(self, part: str) -> bytes:
         if len(part) == 1 and part not in self.ids:
-            ids = [self.bytes[b] for b in part.encode()]
-        else:
-            ids = [self.ids[p] for p in self.backtrack(part)]
-        return np.array(ids, "<i4").tobytes()
+            return array("i", [self.bytes[b] for b in part.encode()]).tobytes()
+        return array("i", self.backtrack(part)).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word and the space before it."""
+        if word and self.letters.issuperset(word):
+            return self._part(SPACE + word)
+        return self._segment(SPACE + word)
 
     def _segment(self, text: str) -> bytes:
-        """Ids of one word, cut first where no piece ever joins two characters."""
-        cuts = [i for i in range(1, len(text)) if text[i - 1:i + 1] not in self.joined]
-        parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
-        return b"".join(map(self.parts.__getitem__, parts))
+        """Ids of a stretch of text, cut first where no piece ever joins two characters."""
+        joined, start, out = self.joined, 0, []
+        for i in range(1, len(text) + 1):
+            if text[i - 1:i + 1] not in joined:
+                part = text[start:i]
+                plain = part[0] == SPACE and self.letters.issuperset(part[1:]) and i > start + 1
+                out.append(self.words[part[1:]] if plain else self.parts[part])
+                start = i
+        return b"".join(out)
 
     def encode(self, text: str | None) -> np.ndarray:
         """All ids of ``text`` without a start or end id; none for a null or empty one."""
         normal = self.library.normalize(text) if text else ""
         if not normal:
-            return np.empty(0, "<i4")
+            return np.empty(0, np.int32)
         if normal[0] == SPACE and SPACE * 2 not in normal and normal[-1] != SPACE:
             ids = map(self.words.__getitem__, normal[1:].split(SPACE))
         else:
             ids = map(self._segment, _SEGMENT.findall(normal))
-        return np.frombuffer(b"".join(ids), "<i4")
+        return np.frombuffer(b"".join(ids), np.int32)
 
 
 @functools.lru_cache(maxsize=2)
