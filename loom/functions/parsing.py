@@ -2,9 +2,9 @@
 
 A list is valid when, after its trailing commas are dropped, every comma
 separated field is a base-10 integer (optional sign, optional spaces around it)
-that fits in a signed 64-bit integer. The shape is checked by one anchored
-regular expression and the range by a non-failing cast, so a bad line yields
-``valid = false`` instead of an error or a silent NULL.
+that fits in a signed 64-bit integer. Each field is checked on its own, its shape
+by a regular expression and its range by a non-failing cast: a line may be of any
+length, and a bad one yields ``valid = false`` instead of an error or a silent NULL.
 """
 
 from __future__ import annotations
@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: spaces, an optional sign, decimal digits, spaces.
-_FIELD = r" *[-+]?[0-9]+ *"
-# A whole list of such fields, anchored at both ends of the text (\A ... \z,
-# because "$" would also accept a final line break).
-INTEGER_LIST_PATTERN = r"\A" + _FIELD + r"(," + _FIELD + r")*\z"
+# One field: spaces, an optional sign, decimal digits, spaces. Anchored with
+# \A ... \z, because "$" would also accept a final line break.
+FIELD_PATTERN = r"\A *[-+]?[0-9]+ *\z"
 # Trailing commas, which are dropped before validation.
 TRAILING_COMMAS_PATTERN = r",+\z"
 
@@ -31,8 +29,9 @@ def integer_list(text: Column) -> Column:
     ``values`` is NULL when the text is not a valid list.
     """
     stripped = strip_trailing_commas(text)
-    shaped = F.coalesce(stripped.rlike(INTEGER_LIST_PATTERN), F.lit(False))
-    values = F.transform(F.split(stripped, ","),
+    fields = F.split(stripped, ",")
+    shaped = F.coalesce(F.forall(fields, lambda field: field.rlike(FIELD_PATTERN)), F.lit(False))
+    values = F.transform(fields,
                          lambda field: F.trim(field).try_cast("bigint"))
     in_range = ~F.exists(values, lambda v: v.isNull())
     valid = shaped & in_range

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loom.operators.skew import split_join
 from loom.functions.sampling import keep_key
 from loom.functions.timing import MICROS_PER_DAY, MICROS_PER_SECOND, is_late, micros_between, utc_day
 
@@ -114,13 +115,12 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
 
     The edge table is read twice; pass a materialised one (a stage table) so
     the follows are de-duplicated and shuffled once. The join on the middle
-    account is where hubs meet: adaptive execution splits a skewed partition
-    of one side and replicates the matching one. Pairs are de-duplicated
+    account is where hubs meet; the pairs around a hub are split by their number. Pairs are de-duplicated
     (map-side first) before counting per follower.
     """
     first = edges.select(F.col("follower_id").alias("a"), F.col("user_id").alias("b"))
     second = edges.select(F.col("follower_id").alias("b"), F.col("user_id").alias("c"))
-    reach = (first.join(second, "b")
+    reach = (split_join(first, second, "b")
              .filter(F.col("a") != F.col("c"))
              .select("a", "c").distinct())
     return (reach.groupBy(F.col("a").alias("follower_id"))

@@ -7,8 +7,8 @@ row.
 The product joins M's column index to N's row index. When N is small Spark
 broadcasts it (its size is measured at planning time, and again at run time
 by adaptive execution), so M is never shuffled for the join and a hot inner
-index cannot overload one task; otherwise a sort-merge join splits skewed
-partitions. Products are summed per cell map-side before the only shuffle,
+index cannot overload one task; otherwise hot indices are split by the number
+of products they make. Products are summed per cell map-side before the only shuffle,
 on (i, j).
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loom.operators.partitioning import spread
+from loom.operators.skew import split_join
 
 
 def sum_cells(entries: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
     """
     left = spread(m).select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("a"))
     right = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("b"))
-    return left.join(right, "k").select("i", "k", "j", (F.col("a") * F.col("b")).alias("v"))
+    return split_join(left, right, "k").select("i", "k", "j", (F.col("a") * F.col("b")).alias("v"))
 
 
 def sum_products(products: DataFrame) -> DataFrame:

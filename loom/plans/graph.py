@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loom.operators import follows as follow_ops
 from loom.operators import graph as ops
+from loom.operators.components import connected_components
 from loom.operators.partitioning import spread
 from loom.session import fresh_dir
 from loom.sources.stages import reuse_or_build, save_stage
@@ -25,8 +26,10 @@ def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid adjacency lines as ``line_no, id, adjacent``."""
-    return _split(spark, data_dir)[0]
+    """Valid adjacency lines as ``line_no, id, adjacent``; the others are saved as a quarantine."""
+    parsed, rejected = _split(spark, data_dir)
+    save_stage(rejected, f"{fresh_dir(spark, 'rejected-lines')}/quarantine")
+    return parsed
 
 
 def rejected_graph_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +39,12 @@ def rejected_graph_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjacency_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``src, dst`` row per neighbour entry of a valid line."""
-    return ops.adjacency_to_edges(parse_adjacency(spark, data_dir))
+    return ops.adjacency_to_edges(_split(spark, data_dir)[0])
 
 
 def seed_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten distinct ids in line order."""
-    return ops.seed_vertices(parse_adjacency(spark, data_dir), SEEDS)
+    return ops.seed_vertices(_split(spark, data_dir)[0], SEEDS)
 
 
 def bfs_first_round(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +54,14 @@ def bfs_first_round(spark: SparkSession, data_dir: str) -> DataFrame:
     lines are parsed once and the seeds, read twice, are computed once.
     """
     stage_dir = fresh_dir(spark, "bfs-first-round")
-    parsed = save_stage(parse_adjacency(spark, data_dir), f"{stage_dir}/parsed")
+    parsed = save_stage(_split(spark, data_dir)[0], f"{stage_dir}/parsed")
     seeds = save_stage(ops.seed_vertices(parsed, SEEDS), f"{stage_dir}/seeds")
     return ops.expand_frontier(seeds, ops.adjacency_to_edges(parsed), seeds, 1)
 
 
 def adjacency_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices per out-degree (neighbour entries over all of a vertex's lines)."""
-    return ops.out_degree_distribution(parse_adjacency(spark, data_dir))
+    return ops.out_degree_distribution(_split(spark, data_dir)[0])
 
 
 def adjacency_two_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +120,24 @@ def bfs_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _partition(spark, data_dir).labels
 
 
+def graph_partition_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges inside each part and between parts: ``src_seed, dst_seed, n_edges``."""
+    labels = save_stage(bfs_labels(spark, data_dir), f"{fresh_dir(spark, 'partition-cut')}/labels")
+    edges = ops.edge_weights(ops.adjacency_to_edges(_split(spark, data_dir)[0]))
+    for end in ("src", "dst"):
+        seeds = labels.select(F.col("id").alias(end), F.col("seed").alias(f"{end}_seed"))
+        edges = edges.join(seeds, end, "left").fillna(ops.UNREACHED_SEED, [f"{end}_seed"])
+    return edges.groupBy("src_seed", "dst_seed").agg(F.sum("w").alias("n_edges"))
+
+
+def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex with the least id of its connected component."""
+    parsed = _split(spark, data_dir)[0]
+    links = parsed.select(F.col("id").alias("u"), F.explode(F.concat("adjacent", F.array("id"))).alias("v"))
+    found = connected_components(links, fresh_dir(spark, "components"))
+    return found.select(F.col("vertex").alias("id"), "component")
+
+
 def partition_sizes_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reached vertices per seed and hop count."""
     return ops.partition_sizes_by_depth(bfs_labels(spark, data_dir))

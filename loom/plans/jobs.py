@@ -181,7 +181,7 @@ def run_employee_department_join(spark: SparkSession, employees_path: str,
     matches = relational_ops.equi_join(*_join_inputs(spark, employees_path, departments_path))
     line = F.concat_ws("\t", F.col("dno").cast("string"),
                        F.concat(F.col("ename"), F.lit(" "), F.col("dname")))
-    write_lines(matches.select("dno", line.alias("line")), output_dir, "line", order_by=["dno"])
+    write_lines(matches.select("dno", line.alias("line")), output_dir, "line", order_by=["dno", "line"])
     return JobReport(matches, output_dir)
 
 

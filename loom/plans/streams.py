@@ -60,7 +60,7 @@ def dedup_follow_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def catch_up() -> None:
         run_until_caught_up(follow_streams.dedup_follow_events(
-            stream_table(spark, data_dir, "follows"), out, control, checkpoint))
+            stream_table(spark, data_dir, "follows", max_files_per_trigger=None), out, control, checkpoint))
     catch_up()
     follow_streams.declare_input_complete(spark, control)
     catch_up()
@@ -78,7 +78,7 @@ def hourly_follows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def catch_up() -> None:
         run_until_caught_up(follow_streams.hourly_follows_stream(
-            stream_table(spark, data_dir, "follows"), out, control, checkpoint))
+            stream_table(spark, data_dir, "follows", max_files_per_trigger=None), out, control, checkpoint))
     catch_up()
     follow_streams.declare_input_complete(spark, control)
     catch_up()

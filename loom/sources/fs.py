@@ -32,13 +32,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file in one piece, replacing any old one."""
+    """Write a small text file that appears complete or not at all.
+
+    It is written under another name and then renamed; an existing file stays.
+    """
     fs, hpath = _path(spark, path)
-    stream = fs.create(hpath, True)
+    draft = hpath.suffix(".draft")
+    stream = fs.create(draft, True)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if not fs.rename(draft, hpath):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

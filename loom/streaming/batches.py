@@ -35,6 +35,11 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    dropped = sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress
+                  for state in progress["stateOperators"])
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came after the watermark had passed their event time; "
+                           "read the backlog as one batch, or allow for more disorder")
     return query
 
 

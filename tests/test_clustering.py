@@ -78,3 +78,11 @@ def test_fit_is_a_fixed_point(spark, small_dir):
 def test_cost_never_rises(spark, small_dir):
     costs = [r.cost for r in sorted(plans.kmeans_cost_per_round(spark, small_dir).collect())]
     assert all(b <= a * (1 + 1e-12) for a, b in zip(costs, costs[1:]))
+
+
+def test_many_centres(spark):
+    """More centres than are compared at a time, with equal ones in different blocks."""
+    centres = [(i, float(i % 5000), 0.0) for i in range(10_000)]
+    points = _points(spark, [(4999.2, 0.0), (10.4, 3.0), (1023.5, 0.0)])
+    got = {r.point_id: r.cid for r in ops.assign_nearest(points, centres).collect()}
+    assert got == {0: 4999, 1: 10, 2: 1023}

@@ -145,10 +145,33 @@ def test_two_hop_paths_count_entry_combinations(spark):
     assert got == {(1, 3): 2, (1, 1): 2, (2, 2): 2, (2, 3): 1, (3, 3): 1}
 
 
-def test_negative_seed_is_refused(spark):
-    texts = ["-5,1", "1,2"]
-    with pytest.raises(ValueError):
-        plans.partition_lines(spark, _lines(spark, texts), _tmp(spark), k=2)
+def test_negative_ids_are_ordinary(spark):
+    part = plans.partition_lines(spark, _lines(spark, ["-5,1", "1,2", "7"]), _tmp(spark), k=1)
+    assert sorted(part.labels.collect()) == [(-5, -5, 0), (1, -5, 1), (2, -5, 2), (7, -1, None)]
+
+
+def test_line_of_any_length(spark):
+    line = ",".join(map(str, range(300_000)))
+    parsed, rejected = split_adjacency(_lines(spark, [line, line + ",x"]))
+    assert [(r.id, len(r.adjacent)) for r in parsed.collect()] == [(0, 299_999)]
+    assert rejected.count() == 1
+
+
+def test_components_by_hand(spark):
+    from loom.operators.components import connected_components
+    links = [(1, 2), (2, 3), (9, 8), (8, 7), (7, 30), (5, 5), (-4, 6), (2, 1), (None, 3)]
+    links += [(i, i + 1) for i in range(100, 160)]
+    found = dict(connected_components(spark.createDataFrame(links, "u long, v long"), _tmp(spark)).collect())
+    assert found == ({1: 1, 2: 1, 3: 1, 9: 7, 8: 7, 7: 7, 30: 7, 5: 5, -4: -4, 6: -4}
+                     | {i: 100 for i in range(100, 161)})
+
+
+def test_split_join_keeps_all_pairs(spark):
+    from loom.operators.skew import split_join
+    left = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 0)], "k long, a long")
+    right = spark.createDataFrame([(1, i) for i in range(40)] + [(2, 0), (2, 0), (4, 1)], "k long, b long")
+    got = sorted(split_join(left, right, "k", rows_per_part=100).select("k", "a", "b").collect())
+    assert got == sorted(left.join(right, "k").select("k", "a", "b").collect())
 
 
 def test_fewer_ids_than_seeds(spark):
