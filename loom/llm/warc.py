@@ -170,6 +170,9 @@ def read_records(selected: DataFrame, with_payload: bool = False, max_gap: int =
         if handle:
             handle.close()
 
+    # Index rows are tiny, so tasks are counted by the bytes that they will fetch.
+    total = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = max(selected.sparkSession.sparkContext.defaultParallelism, total // (4 * max_read))
     return (selected.select("file", "offset", "length")
-            .repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+            .repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
             .mapInArrow(read, schema))
