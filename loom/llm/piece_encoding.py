@@ -45,7 +45,7 @@ class WordIds(dict):
 class PieceEncoder:
     """Encodes like the sentencepiece library with the BPE model file at ``path``."""
 
-    def __init__(self, path: str, cached_words: int = 800_000):
+    def __init__(self, path: str, cached_words: int = 1_200_000):
         self.library = model = sentencepiece.SentencePieceProcessor(model_file=path)
         count = model.get_piece_size()
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
