@@ -39,7 +39,7 @@ def kmeans_of_text(spark: SparkSession, points_path: str, centroids_path: str, o
 
 def group_mean_of_text(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """``key, mean`` over lines ``key,value``, also written as ``key<TAB>mean`` in key order."""
-    means = save_stage(relational.group_mean(read_delimited(spark, path, KEYED_VALUES)), f"{output_dir}-table")
+    means = save_stage(relational.group_mean(read_delimited(spark, path, KEYED_VALUES)).select("key", "mean"), f"{output_dir}-table")
     write_lines(means.select("key", tab_separated(F.col("key"), F.col("mean")).alias("line")), output_dir, "line", order_by=["key"])
     return means
 
