@@ -20,9 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loom.operators.skew import split_join
 from loom.functions.sampling import keep_key
 from loom.functions.timing import MICROS_PER_DAY, MICROS_PER_SECOND, is_late, micros_between, utc_day
+from loom.operators.skew import split_join
 
 
 def usable_rows(follows: DataFrame) -> DataFrame:
@@ -127,6 +127,37 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_two_hop")))
 
 
+def recommendations(edges: DataFrame, n: int = 10) -> DataFrame:
+    """``follower_id, rank, user_id, n_common``: up to ``n`` accounts to follow next.
+
+    A candidate is followed by ``n_common`` of the accounts that the follower
+    follows, and not yet by the follower. Ties go to the smaller id. ``edges`` are
+    distinct and read several times; pass a materialised table. The follower's
+    own edges join the count as marks, so candidates are shuffled once, and each
+    task keeps its ``n`` best per follower before they are ranked.
+    """
+    first = edges.select(F.col("follower_id").alias("a"), F.col("user_id").alias("b"))
+    second = edges.select(F.col("follower_id").alias("b"), F.col("user_id").alias("c"))
+    reached = split_join(first, second, "b").where("a <> c").select("a", "c", F.lit(1).alias("common"))
+    known = first.select("a", F.col("b").alias("c"), F.lit(None).cast("int").alias("common"))
+    candidates = (reached.unionByName(known).groupBy("a", "c")
+                  .agg(F.count("common").alias("n_common"), F.count(F.lit(1)).alias("n_rows"))
+                  .where("n_common = n_rows"))
+    order = Window.partitionBy("a").orderBy(F.desc("n_common"), "c")
+    return (candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select(F.col("a").alias("follower_id"), "rank", F.col("c").alias("user_id"), "n_common"))
+
+
+def joining_days(follows: DataFrame) -> DataFrame:
+    """``user_id, follower_id, day``: the UTC day of each edge's first event.
+
+    Self-follows and rows without a follower or an event time are left out.
+    """
+    dated = usable_rows(follows).where("followed_at is not null and user_id <> follower_id")
+    return (dated.groupBy("user_id", "follower_id").agg(F.min("followed_at").alias("first"))
+            .select("user_id", "follower_id", utc_day(F.col("first")).alias("day")))
+
+
 def edge_summary(follows: DataFrame) -> DataFrame:
     """``user_id, follower_id, first_followed_at, n_rows`` per distinct edge,
     self-follows included; the merge unit of the distinct-edge table."""

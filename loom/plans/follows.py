@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loom.operators import follows as ops
+from loom.operators import influence
 from loom.session import fresh_dir
 from loom.sources.stages import save_stage
 from loom.sources.tables import read_table
@@ -55,6 +56,19 @@ def two_hop_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.two_hop_reach(edges)
 
 
+def follow_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten accounts to follow next for every follower, by common follows."""
+    edges = save_stage(ops.distinct_edges(_follows(spark, data_dir)), fresh_dir(spark, "recommendation-edges"))
+    return ops.recommendations(edges)
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every account, where follows by influential accounts count more."""
+    work_dir = fresh_dir(spark, "influence")
+    edges = save_stage(ops.distinct_edges(_follows(spark, data_dir)), f"{work_dir}/edges")
+    return influence.account_influence(edges, work_dir)
+
+
 def clean_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follower degree distribution over distinct edges without self-follows."""
     return ops.clean_degree_distribution(_follows(spark, data_dir))
@@ -177,3 +191,27 @@ SELECT user_id, follower_id, timezone('UTC', min(followed_at)) AS first_followed
        CAST(count(*) AS BIGINT) AS n_rows
 FROM follows WHERE {_USABLE} GROUP BY user_id, follower_id
 """
+
+FOLLOW_RECOMMENDATIONS_SQL = f"""
+WITH edges AS ({_EDGES}),
+candidates AS (
+  SELECT a.follower_id, b.user_id, count(*) AS n_common
+  FROM edges a JOIN edges b ON b.follower_id = a.user_id
+  WHERE b.user_id <> a.follower_id
+  GROUP BY ALL)
+SELECT follower_id,
+       CAST(row_number() OVER (PARTITION BY follower_id ORDER BY n_common DESC, user_id) AS INTEGER) AS rank,
+       user_id, CAST(n_common AS BIGINT) AS n_common
+FROM candidates ANTI JOIN edges USING (follower_id, user_id)
+QUALIFY rank <= 10
+"""
+
+FOLLOWER_GROWTH_SQL = f"""
+WITH joined AS (
+  SELECT user_id, follower_id, CAST(timezone('UTC', min(followed_at)) AS DATE) AS day
+  FROM follows WHERE {_USABLE} AND follower_id <> user_id AND followed_at IS NOT NULL
+  GROUP BY ALL)
+SELECT user_id, day, CAST(count(*) AS BIGINT) AS n_new,
+       CAST(sum(count(*)) OVER (PARTITION BY user_id ORDER BY day) AS BIGINT) AS n_total
+FROM joined GROUP BY user_id, day
+"""

@@ -49,6 +49,14 @@ def degree_distribution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_streams.degree_store(spark, state).read("histogram")
 
 
+def follower_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and total followers of every account, for each day on which it won any."""
+    checkpoint, state, _ = _dirs(spark, "follower-growth")
+    run_until_caught_up(follow_streams.follower_growth_stream(
+        stream_table(spark, data_dir, "follows"), state, checkpoint))
+    return follow_streams.growth_store(spark, state).read("history")
+
+
 def dedup_follow_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each follow event once, without redeliveries, copies or late rows.
 

@@ -36,9 +36,10 @@ MERGE_RULES = ("sum", "min", "max", "replace")
 
 class Snapshots:
     def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, T.StructType],
-                 keep_versions: int = 2):
+                 keep_versions: int = 2, partition_by: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partition_by = dict(partition_by or {})    # dataset -> column its folders are split by
         self.schemas = dict(schemas)
         self.keep_versions = max(1, keep_versions)
         self._written: list[int] = []    # versions this object wrote in this run
@@ -70,7 +71,8 @@ class Snapshots:
         version = self.version()
         if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self._version_dir(version)}/{name}")
+        return (self.spark.read.schema(schema).parquet(f"{self._version_dir(version)}/{name}")
+                .select(*schema.names))
 
     def commit(self, frames: Mapping[str, DataFrame], batch_id: str | None = None,
                meta: Mapping | None = None) -> bool:
@@ -86,7 +88,10 @@ class Snapshots:
         version = 0 if current["version"] is None else current["version"] + 1
         for name, df in frames.items():
             columns = [F.col(f.name).cast(f.dataType) for f in self.schemas[name].fields]
-            df.select(*columns).write.mode("overwrite").parquet(f"{self._version_dir(version)}/{name}")
+            writer = df.select(*columns).write.mode("overwrite")
+            if name in self.partition_by:
+                writer = writer.partitionBy(self.partition_by[name])
+            writer.parquet(f"{self._version_dir(version)}/{name}")
         batches = list(current["batches"]) + ([str(batch_id)] if batch_id is not None else [])
         merged_meta = dict(current["meta"])
         merged_meta.update(meta or {})

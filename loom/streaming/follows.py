@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -116,6 +116,51 @@ def degree_distribution_stream(source: DataFrame, state_dir: str, checkpoint: st
     return start(source.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+# -- daily follower growth ---------------------------------------------------
+
+JOINED = T.StructType([T.StructField("user_id", T.LongType()),
+                       T.StructField("follower_id", T.LongType()),
+                       T.StructField("day", T.DateType())])
+GROWTH = T.StructType([T.StructField("user_id", T.LongType()),
+                       T.StructField("day", T.DateType()),
+                       T.StructField("n_new", T.LongType()),
+                       T.StructField("n_total", T.LongType())])
+
+
+def growth_store(spark: SparkSession, state_dir: str) -> Snapshots:
+    """Each follower's joining day, and the history made from them, stored by day."""
+    return Snapshots(spark, state_dir, {"joined": JOINED, "history": GROWTH}, partition_by={"history": "day"})
+
+
+def add_to_growth(store: Snapshots, rows: DataFrame, batch_id: str) -> bool:
+    """Bring the stored history up to date with a batch of follow rows.
+
+    A follower joins on the day of its earliest event, however late that arrives:
+    it then moves to the earlier day, and the totals from there on rise. A batch
+    id that was added before is ignored, and so is a row seen before.
+    """
+    if store.is_applied(batch_id):
+        return False
+    joined = merge_by_key(store.read("joined"), ops.joining_days(rows), ["user_id", "follower_id"],
+                          {"day": "min"}).persist()
+    try:
+        # An account has one row per day at most, so no window is large.
+        so_far = Window.partitionBy("user_id").orderBy("day")
+        history = (joined.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n_new"))
+                   .withColumn("n_total", F.sum("n_new").over(so_far)).hint("rebalance", "day"))
+        return store.commit({"joined": joined, "history": history}, batch_id)
+    finally:
+        joined.unpersist()
+
+
+def follower_growth_stream(source: DataFrame, state_dir: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Keep each account's daily new and total followers current."""
+    store = growth_store(source.sparkSession, state_dir)
+    return start(source.writeStream.foreachBatch(
+        lambda batch, batch_id: add_to_growth(store, batch, str(batch_id)) and None), checkpoint, available_now)
+
+
 # -- de-duplicated events ----------------------------------------------------
 #
 # Both streams use Spark's event-time watermark on followed_at. Rows more than

@@ -8,7 +8,9 @@ import datetime as dt
 import pytest
 
 from loom.operators import follows as ops
+from loom.operators.influence import account_influence
 from loom.plans import follows as plans
+from loom.session import fresh_dir
 from loom.sources.tables import FOLLOWS
 from tests.compare import assert_same_rows, check_query, duck
 
@@ -20,6 +22,7 @@ EXACT = [
     (plans.top_followed_users, plans.TOP_FOLLOWED_USERS_SQL),
     (plans.mutual_follows, plans.MUTUAL_FOLLOWS_SQL),
     (plans.two_hop_follows, plans.TWO_HOP_FOLLOWS_SQL),
+    (plans.follow_recommendations, plans.FOLLOW_RECOMMENDATIONS_SQL),
     (plans.clean_degree_distribution, plans.CLEAN_DEGREE_DISTRIBUTION_SQL),
     (plans.late_follow_rows, plans.LATE_FOLLOW_ROWS_SQL),
     (plans.follows_quality_report, plans.FOLLOWS_QUALITY_REPORT_SQL),
@@ -153,3 +156,33 @@ def test_distinct_estimates_ignore_null_followers(spark):
     df = _rows(spark, [(u, f, T0, T0) for u, f in rows])
     (r,) = ops.approx_distinct_accounts(df).collect()
     assert (r.n_followers, r.n_users) == (2, 3)
+
+
+def test_recommendations_by_hand(spark):
+    # 1 follows 2 and 3; both follow 4; 3 also follows 5, 2 and 1.
+    edges = [(2, 1), (3, 1), (4, 2), (4, 3), (5, 3), (2, 3), (1, 3)]
+    df = spark.createDataFrame(edges, "user_id long, follower_id long")
+    assert sorted(map(tuple, ops.recommendations(df, 1).collect())) == [(1, 1, 4, 2)]
+    assert sorted(map(tuple, ops.recommendations(df).collect())) == [(1, 1, 4, 2), (1, 2, 5, 1)]
+
+
+def _influence(edges: list[tuple[int, int]]) -> dict[int, float]:
+    """Influence by plain repetition over a dictionary."""
+    ids = {i for edge in edges for i in edge}
+    follows = {i: [u for u, f in edges if f == i] or list(ids) for i in ids}
+    value = {i: 1 / len(ids) for i in ids}
+    for _ in range(300 if ids else 0):
+        new = dict.fromkeys(ids, 0.15 / len(ids))
+        for i, targets in follows.items():
+            for t in targets:
+                new[t] += 0.85 * value[i] / len(targets)
+        value = new
+    return value
+
+
+@pytest.mark.parametrize("edges", [
+    [(2, 1), (3, 1), (3, 2), (4, 3), (1, 5), (6, 5), (5, 6)], [(1, 2)], []], ids=["mixed", "one-link", "empty"])
+def test_influence_solves_its_equations(spark, edges):
+    df = spark.createDataFrame(edges, "user_id long, follower_id long")
+    got = dict(map(tuple, account_influence(df, fresh_dir(spark, "test-influence")).collect()))
+    assert got == pytest.approx(_influence(edges), rel=1e-6)

@@ -6,8 +6,10 @@ from __future__ import annotations
 from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from loom.operators import graph as ops
+from loom.operators.skew import deal_edges, split_join
 from loom.plans import graph as plans
 from loom.sources.tables import GRAPH_LINES
 from loom.sources.text import split_adjacency
@@ -167,10 +169,9 @@ def test_components_by_hand(spark):
 
 
 def test_split_join_keeps_all_pairs(spark):
-    from loom.operators.skew import split_join
     left = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 0)], "k long, a long")
     right = spark.createDataFrame([(1, i) for i in range(40)] + [(2, 0), (2, 0), (4, 1)], "k long, b long")
-    got = sorted(split_join(left, right, "k", rows_per_part=100).select("k", "a", "b").collect())
+    got = sorted(split_join(left, right, "k", rows_per_side=10).select("k", "a", "b").collect())
     assert got == sorted(left.join(right, "k").select("k", "a", "b").collect())
 
 
@@ -180,3 +181,28 @@ def test_fewer_ids_than_seeds(spark):
     assert sorted(tuple(r) for r in ops.seed_vertices(parsed, 10).collect()) == [(4, 4, 0), (5, 5, 0)]
     part = plans.partition_lines(spark, _lines(spark, texts), _tmp(spark), k=10)
     assert sorted(part.labels.collect()) == [(4, 4, 0), (5, 5, 0), (6, 4, 1)]
+
+
+def test_later_rounds_do_not_shuffle_the_edges(spark):
+    edges = spark.createDataFrame([(1, d) for d in range(50)] + [(2, 1), (2, 3)], "src long, dst long")
+    dealt = deal_edges(edges, rows_per_part=10)
+    try:
+        assert [tuple(r) for r in dealt.hubs.collect()] == [(1, 5)]
+        found = dealt.join(spark.createDataFrame([(1, 7), (2, 8), (9, 9)], "src long, seed long"))
+        assert sorted((r.src, r.dst, r.seed) for r in found.collect()) == sorted(
+            [(1, d, 7) for d in range(50)] + [(2, 1, 8), (2, 3, 8)])
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")    # as for large tables
+        many = dealt.join(spark.range(1 << 20).select(F.col("id").alias("src")))
+        plan = many._jdf.queryExecution().executedPlan().toString().splitlines()
+        at = next(i for i, line in enumerate(plan) if "InMemoryTableScan" in line and "dst" in line)
+        depth, above = len(plan[at]), []
+        for line in reversed(plan[:at + 1]):
+            indent = len(line) - len(line.lstrip(" :+-"))
+            if indent < depth:
+                depth = indent
+                above.append(line)
+        assert any("Join" in line for line in above)
+        assert not any("Exchange" in line for line in above)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        dealt.release()

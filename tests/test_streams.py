@@ -3,6 +3,7 @@ replayed micro-batch) neither lose nor repeat rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -28,6 +29,7 @@ EXACT = [
     (streams.degree_distribution_stream, follow_plans.DEGREE_DISTRIBUTION_SQL, 1e-9),
     (streams.dedup_follow_events_stream, streams.DEDUP_FOLLOW_EVENTS_SQL, 1e-9),
     (streams.hourly_follows_stream, streams.HOURLY_FOLLOWS_SQL, 1e-9),
+    (streams.follower_growth_daily, follow_plans.FOLLOWER_GROWTH_SQL, 1e-9),
     (streams.group_mean_stream, relational_plans.GROUP_MEAN_SQL, 1e-9),
     (streams.employee_department_join_stream, relational_plans.EMPLOYEE_DEPARTMENT_JOIN_SQL, 1e-9),
     (streams.distinct_follow_edges, follow_plans.DISTINCT_FOLLOW_EDGES_SQL, 1e-9),
@@ -201,3 +203,15 @@ def test_streaming_kmeans_matches_a_plain_simulation(spark, small_dir):
         assert got[cid][2] == w
         assert abs(got[cid][0] - x) <= 1e-9 * max(1.0, abs(x))
         assert abs(got[cid][1] - y) <= 1e-9 * max(1.0, abs(y))
+
+
+def test_late_rows_correct_the_growth_history(spark):
+    def rows(*events):
+        return spark.createDataFrame(
+            [(u, f, dt.datetime(2026, 1, day, 12, tzinfo=dt.timezone.utc), None) for u, f, day in events], FOLLOWS)
+    store = follow_streams.growth_store(spark, fresh_dir(spark, "test-growth"))
+    assert follow_streams.add_to_growth(store, rows((1, 10, 5), (1, 11, 6), (1, 1, 2)), "a")
+    assert follow_streams.add_to_growth(store, rows((1, 11, 3), (1, 10, 7), (1, 12, 6)), "b")
+    assert not follow_streams.add_to_growth(store, rows((1, 13, 1)), "a")
+    assert sorted((r.user_id, r.day.day, r.n_new, r.n_total) for r in store.read("history").collect()) == [
+        (1, 3, 1, 1), (1, 5, 1, 2), (1, 6, 1, 3)]
