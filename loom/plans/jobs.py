@@ -22,7 +22,7 @@ from loom.operators import matrix as matrix_ops
 from loom.operators import relational as relational_ops
 from loom.sources import fs
 from loom.sources.sinks import write_lines, write_sorted_tsv
-from loom.sources.stages import reuse_or_build, save_stage, stage_complete
+from loom.sources.stages import reuse_or_build, save_stage
 from loom.sources.tables import (CENTROIDS, DEPARTMENTS, EMPLOYEES, FOLLOWS, GRAPH_LINES,
                                  KEYED_VALUES, MATRIX_ENTRIES, POINTS, read_parquet)
 
@@ -37,40 +37,22 @@ class JobReport:
     stopped: bool = False
 
 
-def _stage_with_count(spark: SparkSession, stage_path: str, count_path: str,
-                      source, keep, build) -> tuple[DataFrame, int, bool]:
-    """Build the stage at ``stage_path`` from ``source()`` and count the rows
-    ``keep`` drops, in the same scan.
-
-    ``build(filtered)`` makes the stage from the kept rows. The count is saved
-    beside the stage as a one-row table, so a restart that reuses the stage
-    still reports it. Returns (stage, dropped rows, stage reused).
-    """
-    if stage_complete(spark, stage_path) and stage_complete(spark, count_path):
-        dropped = spark.read.parquet(count_path).first()["n"]
-        return spark.read.parquet(stage_path), int(dropped), True
-    seen = Observation("dropped-rows")
-    rows = source().observe(seen, F.sum((~keep).cast("long")).alias("n"))
-    stage = save_stage(build(rows.filter(keep)), stage_path)
-    dropped = int(seen.get["n"] or 0)
-    spark.createDataFrame([(dropped,)], "n long").write.mode("overwrite").parquet(count_path)
-    return stage, dropped, False
-
-
 def run_degree_distribution(spark: SparkSession, follows_path: str, temp_dir: str,
                             output_dir: str, stop_after_counts: bool = False) -> JobReport:
     """Follower degree distribution: ``degree<TAB>n_users`` in ascending degree.
 
-    Stages: ``counts`` (follower_id, degree) and ``rejected_count``, the
-    number of rows set aside for having no follower, counted in the same
-    scan. With a complete counts stage the follows table is not read again.
+    Stage: ``counts`` (follower_id, degree). Rows without a follower are set aside
+    as its one row with a NULL id, so with that stage complete the follows table
+    is not read again.
     """
     report = JobReport(None, None)
-    has_follower = F.col("follower_id").isNotNull()
-    counts, report.rejected_rows, reused = _stage_with_count(
-        spark, f"{temp_dir}/counts", f"{temp_dir}/rejected_count",
-        lambda: read_parquet(spark, follows_path, FOLLOWS).select("follower_id"),
-        has_follower, follow_ops.follow_counts)
+    stage, reused = reuse_or_build(
+        spark, f"{temp_dir}/counts",
+        lambda: read_parquet(spark, follows_path, FOLLOWS).groupBy("follower_id").agg(
+            F.count(F.lit(1)).alias("degree")))
+    nobody = stage.where("follower_id is null").first()
+    report.rejected_rows = nobody["degree"] if nobody else 0
+    counts = stage.where("follower_id is not null")
     if reused:
         report.reused.append("counts")
     if stop_after_counts:
@@ -88,8 +70,8 @@ def run_matrix_product(spark: SparkSession, m_path: str, n_path: str, temp_dir:
                        output_dir: str, stop_after_products: bool = False) -> JobReport:
     """Sparse product M x N: ``(i,j)<TAB>v`` lines ordered by i, then j.
 
-    Stage: ``products`` (i, j, v), one row per matching pair; with it complete
-    the matrices are not read again.
+    Stages: ``products`` (i, j, v), one row per matching pair, with which the
+    matrices are not read again; and ``product``, their sums per cell.
     """
     report = JobReport(None, None)
     products_path = f"{temp_dir}/products"
@@ -105,7 +87,7 @@ def run_matrix_product(spark: SparkSession, m_path: str, n_path: str, temp_dir:
     if stop_after_products:
         report.stopped = True
         return report
-    product = matrix_ops.sum_products(products)
+    product, _ = reuse_or_build(spark, f"{temp_dir}/product", lambda: matrix_ops.sum_products(products))
     lines = matrix_ops.product_lines(product)
     write_lines(lines, output_dir, "line", order_by=["i", "j"])
     report.result, report.output_dir = product, output_dir
@@ -132,7 +114,7 @@ def run_graph_partition(spark: SparkSession, lines_path: str, temp_dir: str, out
             and part.run.last_round < max_depth:
         report.stopped = True
         return report
-    sizes = graph_ops.partition_sizes(part.labels)
+    sizes = save_stage(graph_ops.partition_sizes(part.labels), f"{temp_dir}/sizes")
     # One line per seed plus the unreached part: at most k + 1 lines.
     write_sorted_tsv(sizes, output_dir, ["seed"], ["n_vertices"], small=True)
     report.result, report.output_dir = sizes, output_dir
@@ -161,13 +143,14 @@ def run_group_mean(spark: SparkSession, values_path: str, temp_dir: str,
                    output_dir: str) -> JobReport:
     """Mean per key: ``key<TAB>mean`` in ascending key. Rows with a NULL value
     are set aside and counted in the same scan that computes the means."""
-    sums, rejected, _ = _stage_with_count(
-        spark, f"{temp_dir}/means", f"{temp_dir}/rejected_count",
-        lambda: read_parquet(spark, values_path, KEYED_VALUES),
-        F.col("value").isNotNull(),
-        lambda kept: relational_ops.group_mean(kept).select("key", "mean"))
-    write_sorted_tsv(sums, output_dir, ["key"], ["mean"])
-    return JobReport(sums, output_dir, rejected_rows=rejected)
+    stage, _ = reuse_or_build(
+        spark, f"{temp_dir}/means",
+        lambda: read_parquet(spark, values_path, KEYED_VALUES).groupBy("key").agg(
+            F.avg("value").alias("mean"), F.count_if(F.col("value").isNull()).alias("rejected")))
+    rejected = stage.agg(F.sum("rejected")).first()[0] or 0
+    means = stage.where("mean is not null").select("key", "mean")
+    write_sorted_tsv(means, output_dir, ["key"], ["mean"])
+    return JobReport(means, output_dir, rejected_rows=rejected)
 
 
 def _join_inputs(spark: SparkSession, employees_path: str, departments_path: str):

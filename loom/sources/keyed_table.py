@@ -2,10 +2,11 @@
 
 A snapshot store keeps one or more named Parquet datasets. Every change
 writes a complete new version of all of them and then commits it by writing
-one small commit file listing every batch id applied so far plus free-form
-metadata. Readers use the newest committed version, so a crash during a
-write is invisible; a batch whose id is listed is skipped, so replaying a
-batch (a restarted stream, a rerun load) changes nothing; and datasets that
+one small commit file that says which batches are in, plus free-form metadata.
+A stream numbers its batches in order, so the last number stands for all of
+them; loads have names, which are listed. Readers use the newest committed
+version, so a crash during a write is invisible; a batch that is in already is
+skipped, so replaying it (a restarted stream, a rerun load) changes nothing; and datasets that
 must change together (running counts and their histogram, a de-duplication
 state and the counts it feeds) change in one commit.
 
@@ -57,11 +58,12 @@ class Snapshots:
     def record(self) -> dict:
         version = self.version()
         if version is None:
-            return {"version": None, "batches": [], "meta": {}}
+            return {"version": None, "last_batch": -1, "loads": [], "meta": {}}
         return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{version:010d}.json"))
 
-    def is_applied(self, batch_id: str) -> bool:
-        return str(batch_id) in set(self.record()["batches"])
+    def is_applied(self, batch_id: int | str) -> bool:
+        record = self.record()
+        return batch_id <= record["last_batch"] if isinstance(batch_id, int) else batch_id in record["loads"]
 
     def meta(self) -> dict:
         return dict(self.record()["meta"])
@@ -74,7 +76,7 @@ class Snapshots:
         return (self.spark.read.schema(schema).parquet(f"{self._version_dir(version)}/{name}")
                 .select(*schema.names))
 
-    def commit(self, frames: Mapping[str, DataFrame], batch_id: str | None = None,
+    def commit(self, frames: Mapping[str, DataFrame], batch_id: int | str | None = None,
                meta: Mapping | None = None) -> bool:
         """Write ``frames`` (every dataset) as the next version and commit it.
 
@@ -83,7 +85,7 @@ class Snapshots:
         if set(frames) != set(self.schemas):
             raise ValueError(f"a commit writes every dataset: {sorted(self.schemas)}")
         current = self.record()
-        if batch_id is not None and str(batch_id) in set(current["batches"]):
+        if batch_id is not None and self.is_applied(batch_id):
             return False
         version = 0 if current["version"] is None else current["version"] + 1
         for name, df in frames.items():
@@ -92,10 +94,11 @@ class Snapshots:
             if name in self.partition_by:
                 writer = writer.partitionBy(self.partition_by[name])
             writer.parquet(f"{self._version_dir(version)}/{name}")
-        batches = list(current["batches"]) + ([str(batch_id)] if batch_id is not None else [])
         merged_meta = dict(current["meta"])
         merged_meta.update(meta or {})
-        record = {"version": version, "batches": batches, "meta": merged_meta}
+        record = {"version": version, "meta": merged_meta,
+                  "last_batch": batch_id if isinstance(batch_id, int) else current["last_batch"],
+                  "loads": current["loads"] + ([batch_id] if isinstance(batch_id, str) else [])}
         fs.write_text(self.spark, f"{self._commit_dir()}/{version:010d}.json", json.dumps(record))
         self._written.append(version)
         self._drop_old(version)
@@ -123,7 +126,7 @@ class KeyedTable(Snapshots):
     def read(self, name: str = DATASET) -> DataFrame:
         return super().read(name)
 
-    def replace(self, df: DataFrame, batch_id: str | None = None, meta: Mapping | None = None) -> bool:
+    def replace(self, df: DataFrame, batch_id: int | str | None = None, meta: Mapping | None = None) -> bool:
         """Commit ``df`` as the whole new content."""
         return self.commit({self.DATASET: df}, batch_id, meta)
 
@@ -132,7 +135,7 @@ class KeyedTable(Snapshots):
         return merge_by_key(self.read(), updates, self.keys, rules)
 
     def upsert(self, updates: DataFrame, rules: Mapping[str, str],
-               batch_id: str | None = None, meta: Mapping | None = None) -> bool:
+               batch_id: int | str | None = None, meta: Mapping | None = None) -> bool:
         """Merge ``updates`` into the table; skipped if the batch was applied.
 
         ``rules`` maps each value column to sum, min, max or replace.

@@ -52,7 +52,7 @@ def streaming_kmeans(points: DataFrame, start_centres: Sequence[ops.Centre], sta
         table.replace(spark.createDataFrame([(c, x, y, 0.0) for c, x, y in start_centres], WEIGHTED))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.is_applied(str(batch_id)):
+        if table.is_applied(batch_id):
             return
         current = {r.cid: (r.x, r.y, r.weight) for r in table.read().collect()}
         centres = sorted((cid, v[0], v[1]) for cid, v in current.items())
@@ -69,5 +69,5 @@ def streaming_kmeans(points: DataFrame, start_centres: Sequence[ops.Centre], sta
                 rows.append((cid, (x * kept + sx) / (kept + m), (y * kept + sy) / (kept + m), kept + m))
             else:
                 rows.append((cid, x, y, kept))
-        table.replace(spark.createDataFrame(rows, WEIGHTED), batch_id=str(batch_id))
+        table.replace(spark.createDataFrame(rows, WEIGHTED), batch_id=batch_id)
     return start(points.writeStream.foreachBatch(apply), checkpoint, available_now)

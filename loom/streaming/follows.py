@@ -73,7 +73,7 @@ def follow_counts_stream(source: DataFrame, state_dir: str, checkpoint: str,
     table = counts_table(source.sparkSession, state_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(ops.follow_counts(batch), {"degree": "sum"}, batch_id=str(batch_id))
+        table.upsert(ops.follow_counts(batch), {"degree": "sum"}, batch_id=batch_id)
     return start(source.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
@@ -93,7 +93,7 @@ def degree_distribution_stream(source: DataFrame, state_dir: str, checkpoint: st
     store = degree_store(source.sparkSession, state_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.is_applied(str(batch_id)):
+        if store.is_applied(batch_id):
             return
         delta = ops.follow_counts(batch).withColumnRenamed("degree", "added")
         old = store.read("counts").withColumnRenamed("degree", "before")
@@ -110,7 +110,7 @@ def degree_distribution_stream(source: DataFrame, state_dir: str, checkpoint: st
             histogram = (merge_by_key(store.read("histogram"), changes, ["degree"], {"n_users": "sum"})
                          .filter(F.col("n_users") != 0))
             store.commit({"counts": joined.select("follower_id", "degree"), "histogram": histogram},
-                         batch_id=str(batch_id))
+                         batch_id=batch_id)
         finally:
             joined.unpersist()
     return start(source.writeStream.foreachBatch(apply), checkpoint, available_now)
@@ -132,7 +132,7 @@ def growth_store(spark: SparkSession, state_dir: str) -> Snapshots:
     return Snapshots(spark, state_dir, {"joined": JOINED, "history": GROWTH}, partition_by={"history": "day"})
 
 
-def add_to_growth(store: Snapshots, rows: DataFrame, batch_id: str) -> bool:
+def add_to_growth(store: Snapshots, rows: DataFrame, batch_id: int | str) -> bool:
     """Bring the stored history up to date with a batch of follow rows.
 
     A follower joins on the day of its earliest event, however late that arrives:
@@ -157,8 +157,10 @@ def follower_growth_stream(source: DataFrame, state_dir: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep each account's daily new and total followers current."""
     store = growth_store(source.sparkSession, state_dir)
-    return start(source.writeStream.foreachBatch(
-        lambda batch, batch_id: add_to_growth(store, batch, str(batch_id)) and None), checkpoint, available_now)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        add_to_growth(store, batch, batch_id)
+    return start(source.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 # -- de-duplicated events ----------------------------------------------------

@@ -15,7 +15,7 @@ def product_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["i", "j"], MATRIX_ENTRIES)
 
 
-def apply_m_batch(table: KeyedTable, m_batch: DataFrame, n: DataFrame, batch_id: str) -> bool:
+def apply_m_batch(table: KeyedTable, m_batch: DataFrame, n: DataFrame, batch_id: int | str) -> bool:
     """Add a batch of M entries to the stored product M x N.
 
     The batch's products with N are summed per cell and merged into the
@@ -32,7 +32,7 @@ def matrix_product_stream(m_entries: DataFrame, n: DataFrame, table_dir: str, ch
     table = product_table(m_entries.sparkSession, table_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_m_batch(table, batch, n, str(batch_id))
+        apply_m_batch(table, batch, n, batch_id)
     return start(m_entries.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 

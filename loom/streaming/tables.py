@@ -30,7 +30,7 @@ def group_mean_stream(source: DataFrame, state_dir: str, checkpoint: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         sums = (batch.filter(F.col("value").isNotNull()).groupBy("key")
                 .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_values")))
-        table.upsert(sums, {"total": "sum", "n_values": "sum"}, batch_id=str(batch_id))
+        table.upsert(sums, {"total": "sum", "n_values": "sum"}, batch_id=batch_id)
     return start(source.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 

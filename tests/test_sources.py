@@ -85,4 +85,14 @@ def test_keyed_table_rules_and_batch_ledger(spark):
     assert table.upsert(spark.createDataFrame([(1, 2, 2, 2), (3, 9, 9, 9)], schema), rules, "b2")
     assert not table.upsert(spark.createDataFrame([(1, 2, 2, 2)], schema), rules, "b2")
     assert sorted(table.read().collect()) == [(1, 7, 2, 2), (2, 1, 1, 1), (3, 9, 9, 9)]
-    assert table.record()["batches"] == ["b1", "b2"]
+    assert table.record()["loads"] == ["b1", "b2"]
+
+
+def test_keyed_table_keeps_only_the_last_number_of_a_stream(spark):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+    table = KeyedTable(spark, fresh_dir(spark, "test-numbered"), ["k"], schema)
+    one = spark.createDataFrame([(1, 1)], schema)
+    assert [table.upsert(one, {"n": "sum"}, batch) for batch in (0, 1, 1, 0, 2, "load")] == [
+        True, True, False, False, True, True]
+    assert table.read().collect() == [(1, 4)]
+    assert (table.record()["last_batch"], table.record()["loads"]) == (2, ["load"])
