@@ -45,18 +45,21 @@ class DealtEdges:
     share is built again from the edges' own files. ``release`` frees the cache.
     """
 
-    edges: DataFrame    # src, _part and the other columns
-    hubs: DataFrame     # src, _parts: sources whose edges lie in several parts
+    edges: DataFrame            # src, _part and the other columns; without hubs, no _part
+    hubs: DataFrame | None      # src, _parts: sources whose edges lie in several parts
 
     def join(self, vertices: DataFrame) -> DataFrame:
         """The edges that start at ``vertices (src, ...)``, with the columns of both."""
+        if self.hubs is None:
+            return vertices.join(self.edges, "src")
         sent = vertices.join(self.hubs, "src", "left").select(
             *vertices.columns, _up_to(F.coalesce("_parts", F.lit(1))).alias("_part"))
         return sent.join(self.edges, ["src", "_part"]).drop("_part")
 
     def release(self) -> None:
         self.edges.unpersist()
-        self.hubs.unpersist()
+        if self.hubs is not None:
+            self.hubs.unpersist()
 
 
 def deal_edges(edges: DataFrame, rows_per_part: int = 1_000_000) -> DealtEdges:
@@ -64,6 +67,9 @@ def deal_edges(edges: DataFrame, rows_per_part: int = 1_000_000) -> DealtEdges:
     hubs = (edges.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / rows_per_part).alias("_parts"))
             .where("_parts > 1").persist())
     tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hubs.isEmpty():
+        hubs.unpersist()
+        return DealtEdges(edges.repartition(tasks, "src").persist(), None)
     dealt = (edges.join(hubs, "src", "left")
              .withColumn("_part", F.pmod(F.xxhash64("dst"), F.coalesce("_parts", F.lit(1)))).drop("_parts")
              .repartition(tasks, "src", "_part").persist())
