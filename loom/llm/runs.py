@@ -1,27 +1,31 @@
 """Exchange of sorted keys between runs of documents.
 
-A run is a stretch of consecutive documents that fits in a task. Each run sends
-its keys once, sorted, cut into slices of the key space and packed; whoever
-merges a slice answers every run with a few bits per key. So a key that occurs
-millions of times costs one entry per run, and no text is shuffled. The answers
-lie in the shared folder, where the task that reads the run again finds them.
+A run is a stretch of consecutive documents that fits in a task. It is written
+once, to a file of its own under a number of its own, and a small table lists the
+files. So each pass sees the same runs, however Spark deals them to tasks. Each
+run sends its keys once, sorted, cut into slices of the key space and packed;
+whoever merges a slice answers every run with a few bits per key. So a key that
+occurs millions of times costs one entry per run, and no text is shuffled. The
+answers lie in the shared folder, under the number of their run.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as pads
-import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loom.llm import files
+from loom.sources.stages import save_stage
 
 MESSAGE = "run long, slice int, payload binary"
 _MESSAGE = pa.schema([("run", pa.int64()), ("slice", pa.int32()), ("payload", pa.binary())])
@@ -34,37 +38,69 @@ class Run:
 
     number: int
     ids: np.ndarray
-    present: np.ndarray
     texts: list[bytes]
+    rows: pa.RecordBatch  # doc_id, text and the carried columns
 
 
-def stage_documents(docs: DataFrame, path: str) -> DataFrame:
-    """A stable copy of ``(doc_id, text)``: every later pass sees the same runs."""
-    docs.select(F.col("doc_id").cast("long"), "text").write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
-def read_runs(batches, run_bytes: int) -> Iterator[Run]:
-    """The task's documents in runs of about ``run_bytes`` of text."""
-    first = TaskContext.get().partitionId() << _RUN_BITS
-    ids, texts, held, count = [], [], 0, 0
-
-    def close():
-        raw = np.array([np.iinfo(np.int64).max if i is None else i for i in ids], np.int64)
-        order = np.argsort(raw, kind="stable")
-        present = np.array([i is not None for i in ids])
-        return Run(first + count, raw[order], present[order], [texts[i] for i in order])
-
+@dataclass
+class StagedRuns:
+    """The runs of a table: ``table (run, file, n_bytes)`` has a row for each."""
+
+    table: DataFrame
+    count: int
+    n_bytes: int
+
+    def dealt(self) -> DataFrame:
+        """The table with about one run to a task."""
+        return self.table.repartitionByRange(max(self.count, 1), "run")
+
+
+def stage_documents(docs: DataFrame, path: str, run_bytes: int, carry: Sequence[str] = ()) -> StagedRuns:
+    """Write ``doc_id``, ``text`` and the columns ``carry`` in runs of about ``run_bytes`` of text."""
+    def write(batches):
+        first = TaskContext.get().partitionId() << _RUN_BITS
+        held, size, count = [], 0, 0
+
+        def close():
+            rows = pa.Table.from_batches(held).combine_chunks()
+            order = pc.sort_indices(rows, sort_keys=[("doc_id", "ascending")], null_placement="at_end")
+            rows = rows.take(order).combine_chunks().to_batches()[0]
+            # A repeated task writes files of its own; the table lists those of the one that counts.
+            name = f"{path}/runs/{first + count}-{uuid.uuid4().hex[:12]}"
+            with files.create(name) as out, pa.ipc.new_file(
+                    out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as sink:
+                sink.write_batch(rows)
+            return pa.RecordBatch.from_pydict({"run": [first + count], "file": [name], "n_bytes": [size]})
+
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+            at = done = 0
+            while at < len(batch):
+                stop = min(int(np.searchsorted(ends, done + run_bytes - size)) + 1, len(batch))
+                held.append(batch.slice(at, stop - at))
+                size += int(ends[stop - 1]) - done
+                at, done = stop, int(ends[stop - 1])
+                if size >= run_bytes:
+                    yield close()
+                    held, size, count = [], 0, count + 1
+        if held:
+            yield close()
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carry)
+    table = save_stage(rows.mapInArrow(write, "run long, file string, n_bytes long"), f"{path}/table")
+    count, n_bytes = table.agg(F.count("*"), F.sum("n_bytes")).first()
+    return StagedRuns(table, count, n_bytes or 0)
+
+
+def read_runs(batches) -> Iterator[Run]:
+    """The runs that rows of a staged table name."""
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids.append(doc_id)
-            texts.append((text.as_py() or "").encode())
-            held += len(texts[-1])
-            if held >= run_bytes:
-                yield close()
-                ids, texts, held, count = [], [], 0, count + 1
-    if ids:
-        yield close()
+        for number, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            with files.open_random(name) as stored:
+                rows = pa.ipc.open_file(stored).get_batch(0)
+            ids = pc.fill_null(rows.column(0), np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
+            texts = [text or b"" for text in rows.column(1).cast(pa.binary()).to_pylist()]
+            yield Run(number, ids, texts, rows)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -78,14 +114,14 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def exchange(staged: DataFrame, run_bytes: int, send: Callable, answer: Callable, path: str) -> None:
+def exchange(staged: StagedRuns, send: Callable, answer: Callable, path: str) -> None:
     """Let runs send slices of keys, and store the answers to them under ``path``.
 
-    ``send(run)`` yields ``(slice, payload)``; ``answer(payloads)`` gets all payloads
-    of one slice, in the order of their runs, and yields a reply to each.
+    ``send(run)`` yields ``(slice, payload)``, at least one; ``answer(payloads)`` gets all
+    payloads of one slice, in the order of their runs, and yields a reply to each.
     """
     def scatter(batches):
-        for run in read_runs(batches, run_bytes):
+        for run in read_runs(batches):
             for part, payload in send(run):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([run.number]), pa.array([part], pa.int32()), pa.array([payload], pa.binary())],
@@ -96,22 +132,12 @@ def exchange(staged: DataFrame, run_bytes: int, send: Callable, answer: Callable
         replies = pa.array(list(answer(table["payload"].to_pylist())), pa.binary())
         return pa.Table.from_arrays([table["run"], table["slice"], replies], schema=_MESSAGE)
 
-    replies = staged.mapInArrow(scatter, MESSAGE).groupBy("slice").applyInArrow(gather, MESSAGE)
-    (replies.withColumn("part", F.shiftright("run", _RUN_BITS)).repartition("part")
-     .write.partitionBy("part").parquet(path))
-
-
-class Answers:
-    """The replies to the runs of the current task, by run and slice."""
+    replies = staged.dealt().mapInArrow(scatter, MESSAGE).groupBy("slice").applyInArrow(gather, MESSAGE)
+    replies.repartition("run").write.partitionBy("run").parquet(path)
 
-    def __init__(self, path: str):
-        fs, name = files.resolve(path)
-        folder = f"{name}/part={TaskContext.get().partitionId()}"
-        self.replies: dict[int, list[tuple[int, bytes]]] = {}
-        if fs.get_file_info(folder).type != pafs.FileType.NotFound:
-            table = pads.dataset(folder, format="parquet", filesystem=fs).to_table()
-            for row in table.sort_by("slice").to_pylist():
-                self.replies.setdefault(row["run"], []).append((row["slice"], row["payload"]))
 
-    def of(self, run: Run) -> list[tuple[int, bytes]]:
-        return self.replies.get(run.number, [])
+def answers(path: str, run: Run) -> list[tuple[int, bytes]]:
+    """The replies to a run as ``(slice, reply)``, by slice. A run without any is an error."""
+    fs, name = files.resolve(path)
+    table = pads.dataset(f"{name}/run={run.number}", format="parquet", filesystem=fs).to_table()
+    return [(row["slice"], row["payload"]) for row in table.sort_by("slice").to_pylist()]

@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loom.llm import files
-from loom.llm.runs import Answers, exchange, read_runs, stage_documents
+from loom.llm.runs import answers, exchange, read_runs, stage_documents
 from loom.llm.sketch import Sketch, stir
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -76,20 +75,15 @@ def remove_repeated_windows(docs: DataFrame, work_dir: str, window_words: int =
     id count in some fixed order. Other columns are ignored. Windows are compared
     by 128-bit hashes of their words; intermediate tables go under ``work_dir``.
     """
-    staged = stage_documents(docs, f"{work_dir}/documents")
-    total = staged.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = max(1, total // (4 * run_bytes))
-    sketch = Sketch.sized(total // 6, slices)  # a word and its space take about six bytes
+    staged = stage_documents(docs, f"{work_dir}/documents", run_bytes)
+    slices = max(1, staged.n_bytes // (4 * run_bytes))
+    sketch = Sketch.sized(staged.n_bytes // 6, slices)  # a word and its space take about six bytes
 
-    exchange(staged, run_bytes, lambda run: sketch.send(_run_windows(run, window_words)[1]), sketch.merge,
-             f"{work_dir}/sketch")
-    state = {}
+    exchange(staged, lambda run: sketch.send(_run_windows(run, window_words)[1]), sketch.merge, f"{work_dir}/sketch")
 
     def keys(run):
-        if "sketch" not in state:
-            state["sketch"] = Answers(f"{work_dir}/sketch")
         words, hashes, places = _run_windows(run, window_words)
-        places = places[sketch.repeated(hashes, state["sketch"].of(run))]
+        places = places[sketch.repeated(hashes, answers(f"{work_dir}/sketch", run))]
         starts = np.cumsum([0, *map(len, words)])
         owner = np.searchsorted(starts, places, side="right") - 1
         digest, join = xxhash.xxh3_128_digest, b" ".join
@@ -114,29 +108,27 @@ def remove_repeated_windows(docs: DataFrame, work_dir: str, window_words: int =
         for name, body, reply in zip(names, bodies, first_owners(list(bodies))):
             yield name + b"\0" + (len(body) // 24).to_bytes(8, "little") + reply
 
-    exchange(staged, run_bytes, keys, own, f"{work_dir}/owners")
+    exchange(staged, keys, own, f"{work_dir}/owners")
 
     def clean(batches):
-        owners = Answers(f"{work_dir}/owners")
-        for run in read_runs(batches, run_bytes):
+        for run in read_runs(batches):
             words = [text.split() for text in run.texts]
             starts = np.cumsum([0, *map(len, words)])
             change = np.zeros(starts[-1] + 1, np.int64)
-            name, bits = None, []
-            for _, reply in owners.of(run):
+            bits = []
+            for _, reply in answers(f"{work_dir}/owners", run):
                 name, body = reply.split(b"\0", 1)
                 bits.append(np.unpackbits(np.frombuffer(body[8:], np.uint8), count=int.from_bytes(body[:8], "little")))
-            if name:
-                with files.open_random(name.decode()) as stored:
-                    raw = stored.read()
-                count = len(raw) * 8 // 33
-                places = np.frombuffer(raw[:4 * count], "<u4").astype(np.int64)
-                fresh = np.unpackbits(np.frombuffer(raw[4 * count:], np.uint8), count=count).astype(bool)
-                stays = np.zeros(count, bool)
-                stays[fresh] = np.concatenate(bits).astype(bool)
-                later = places[~stays]
-                np.add.at(change, later, 1)
-                np.add.at(change, later + window_words, -1)
+            with files.open_random(name.decode()) as stored:
+                raw = stored.read()
+            count = len(raw) * 8 // 33
+            places = np.frombuffer(raw[:4 * count], "<u4").astype(np.int64)
+            fresh = np.unpackbits(np.frombuffer(raw[4 * count:], np.uint8), count=count).astype(bool)
+            stays = np.zeros(count, bool)
+            stays[fresh] = np.concatenate(bits).astype(bool)
+            later = places[~stays]
+            np.add.at(change, later, 1)
+            np.add.at(change, later + window_words, -1)
             gone = np.cumsum(change[:-1]) > 0
             rows = []
             for at, mine in zip(starts, words):
@@ -146,8 +138,8 @@ def remove_repeated_windows(docs: DataFrame, work_dir: str, window_words: int =
             for at in range(0, len(rows), 1000):
                 text, count, removed = zip(*rows[at:at + 1000])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(run.ids[at:at + 1000], mask=~run.present[at:at + 1000]), pa.array(text, pa.string()),
+                    [run.rows.column(0).slice(at, 1000), pa.array(text, pa.string()),
                      pa.array(count, pa.int64()), pa.array(removed, pa.int64())],
                     names=["doc_id", "text", "n_words", "n_removed"])
 
-    return staged.mapInArrow(clean, "doc_id long, text string, n_words long, n_removed long")
+    return staged.dealt().mapInArrow(clean, "doc_id long, text string, n_words long, n_removed long")

@@ -21,10 +21,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loom.llm import files
-from loom.llm.runs import Answers, exchange, read_runs, stage_documents
+from loom.llm.runs import answers, exchange, read_runs, stage_documents
 from loom.llm.sketch import Sketch, stir
 
 ANCHOR = 32
@@ -217,24 +216,20 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
     are ignored. ``window`` is between ``2 * ANCHOR`` and 128. Intermediate tables
     go under ``work_dir``.
     """
-    staged = stage_documents(docs, f"{work_dir}/documents")
-    total = staged.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = max(1, total // (2 * run_bytes))
-    sketch = Sketch.sized(2 * total // (window - ANCHOR), slices)
+    staged = stage_documents(docs, f"{work_dir}/documents", run_bytes)
+    slices = max(1, staged.n_bytes // (2 * run_bytes))
+    sketch = Sketch.sized(2 * staged.n_bytes // (window - ANCHOR), slices)
 
     def scan(run):
         return [(first, at, texts, anchors(texts, window)) for first, at, texts in _text_batches(run.texts)]
 
-    exchange(staged, run_bytes,
+    exchange(staged,
              lambda run: sketch.send(np.concatenate([found[1] for _, _, _, found in scan(run)])),
              sketch.merge, f"{work_dir}/anchors")
-    state = {}
 
     def suffixes(run):
-        if "anchors" not in state:
-            state["anchors"] = Answers(f"{work_dir}/anchors")
         scanned = scan(run)
-        again = sketch.repeated(np.concatenate([s[3][1] for s in scanned]), state["anchors"].of(run))
+        again = sketch.repeated(np.concatenate([s[3][1] for s in scanned]), answers(f"{work_dir}/anchors", run))
         known: dict[tuple[bytes, int], int] = {}
         owners, starts, counts, homes, which, where = [], [], [], [], [], []
         done = 0
@@ -275,14 +270,13 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
                     + front_code([entries[e][0][entries[e][1]:] for e in mine]))
             yield part, name.encode() + b"\0" + zlib.compress(body, 1)
 
-    exchange(staged, run_bytes, suffixes, lambda p: first_occurrences(p, window), f"{work_dir}/first")
+    exchange(staged, suffixes, lambda p: first_occurrences(p, window), f"{work_dir}/first")
 
     def clean(batches):
-        first = Answers(f"{work_dir}/first")
-        for run in read_runs(batches, run_bytes):
+        for run in read_runs(batches):
             ends = np.cumsum([0, *map(len, run.texts)])
             change = np.zeros(ends[-1] + 1, np.int32)
-            replies = [reply.split(b"\0", 1) for _, reply in first.of(run)]
+            replies = [reply.split(b"\0", 1) for _, reply in answers(f"{work_dir}/first", run)]
             with files.open_random(replies[0][0].decode()) as stored:
                 raw = stored.read()
             size = int.from_bytes(raw[:8], "little")
@@ -312,8 +306,8 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
             for at in range(0, len(rows), 1000):
                 kept, n_bytes, n_removed, n_spans = zip(*rows[at:at + 1000])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(run.ids[at:at + 1000], mask=~run.present[at:at + 1000]), pa.array(kept, pa.binary()),
+                    [run.rows.column(0).slice(at, 1000), pa.array(kept, pa.binary()),
                      pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64())],
                     names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return staged.mapInArrow(clean, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return staged.dealt().mapInArrow(clean, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -92,6 +92,16 @@ def test_rows_without_an_id_come_last(spark):
     assert {r.doc_id: r.n_removed for r in got.collect()}[None] == 250
 
 
+@pytest.mark.parametrize("remove", [suffix_dedup.remove_repeated_passages, substring_dedup.remove_repeated_windows])
+def test_removal_does_not_depend_on_how_tasks_are_dealt(spark, docs, remove):
+    """Answers belong to texts, not to tasks: neither other splits nor a union may move them."""
+    got = remove(docs.repartition(5), fresh_dir(spark, "t"), run_bytes=3000)
+    want = sorted(map(str, got.collect()))
+    shifted = spark.createDataFrame([], got.schema).union(got.coalesce(2))
+    assert sorted(map(str, shifted.collect())) == want
+    assert sorted(map(str, got.limit(0).union(got).collect())) == want
+
+
 def test_near_duplicates(spark, docs, empty):
     got = simhash.near_duplicate_groups(docs, fresh_dir(spark, "t"), radius=6).collect()
     marks = {r.doc_id: r.fingerprint & (1 << 64) - 1 for r in got}
