@@ -34,11 +34,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of 100 bytes that an earlier document holds. Characters cut
-    at the edge of a passage go with it; a text of nothing else stays as an empty one."""
-    kept = suffix_dedup.remove_repeated_passages(docs, fresh_dir(spark, "passages"), window=100)
-    changed = kept.where("n_removed > 0").select(
-        "doc_id", F.arrow_udf(_whole_characters, "string")("kept").alias("_kept"))
-    return _with_text(docs.join(changed, "doc_id", "left"), F.coalesce("_kept", "text")).select(docs.columns)
+    at the edge of a passage go with it; a text of nothing else stays as an empty one.
+    Each row travels with its text, so rows may share an id or have none."""
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("_others")
+    kept = suffix_dedup.remove_repeated_passages(
+        docs.select("doc_id", "text", others, F.isnull("text").alias("_no_text")),
+        fresh_dir(spark, "passages"), window=100, carry=["_others", "_no_text"])
+    text = F.when(~F.col("_no_text"), F.arrow_udf(_whole_characters, "string")("kept"))
+    return _with_text(kept.select("_others.*", text.alias("text")), F.col("text")).select(docs.columns)
 
 
 def _whole_characters(kept):

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from loom.llm import files
 from loom.llm.runs import answers, exchange, read_runs, stage_documents
@@ -205,18 +206,18 @@ def first_occurrences(payloads: list[bytes], window: int) -> Iterator[bytes]:
 
 
 def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
-                             run_bytes: int = 1 << 24) -> DataFrame:
+                             run_bytes: int = 1 << 24, carry: Sequence[str] = ()) -> DataFrame:
     """``(doc_id, kept, n_bytes, n_removed, n_spans)`` without bytes that repeat earlier text.
 
     Texts are UTF-8 bytes. A byte is removed if it lies in a string of ``window``
     bytes that also starts earlier: in a document with a smaller id, or before in
     the same one. ``kept`` holds the other bytes, which may cut a character;
     ``n_spans`` counts the stretches removed. Null texts are empty. Rows without an
-    id come last; rows that repeat an id count in some fixed order. Other columns
-    are ignored. ``window`` is between ``2 * ANCHOR`` and 128. Intermediate tables
+    id come last; rows that repeat an id count in some fixed order. The columns
+    ``carry`` follow each row's result, others are ignored. ``window`` is between ``2 * ANCHOR`` and 128. Intermediate tables
     go under ``work_dir``.
     """
-    staged = stage_documents(docs, f"{work_dir}/documents", run_bytes)
+    staged = stage_documents(docs, f"{work_dir}/documents", run_bytes, carry)
     slices = max(1, staged.n_bytes // (2 * run_bytes))
     sketch = Sketch.sized(2 * staged.n_bytes // (window - ANCHOR), slices)
 
@@ -307,7 +308,9 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
                 kept, n_bytes, n_removed, n_spans = zip(*rows[at:at + 1000])
                 yield pa.RecordBatch.from_arrays(
                     [run.rows.column(0).slice(at, 1000), pa.array(kept, pa.binary()),
-                     pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64())],
-                    names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                     pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()),
+                     *(column.slice(at, 1000) for column in run.rows.columns[2:])],
+                    names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", *carry])
 
-    return staged.dealt().mapInArrow(clean, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    result = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return staged.dealt().mapInArrow(clean, StructType([*result, *docs.select(*carry).schema]))

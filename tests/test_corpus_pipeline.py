@@ -1,0 +1,31 @@
+"""Stages of the corpus pipeline on rows that share an id or have none. All texts are made up for the tests."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, n_chars long"
+
+
+def _text(seed: int, words: int = 60) -> str:
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choice("abcdefghiklmnoprstuvé") for _ in range(7)) for _ in range(words))
+
+
+def _rows(spark, texts):
+    return spark.createDataFrame([(i, t, f"l{n}", t and len(t)) for n, (i, t) in enumerate(texts)], SCHEMA)
+
+
+def test_passages_leave_each_row_its_own_text(spark):
+    passage, one, two = _text(1), _text(2), _text(3)
+    docs = _rows(spark, [(1, passage), (1, passage), (2, one), (2, passage + two), (None, two + one), (3, None)])
+    got = corpus_pipeline.remove_repeated_passages(spark, docs, "")
+    assert got.columns == docs.columns
+    rows = {r.lang: r for r in got.collect()}
+    assert got.count() == len(rows) == 6
+    assert sorted([rows["l0"].text, rows["l1"].text]) == ["", passage]
+    assert (rows["l2"].text, rows["l3"].text, rows["l4"].text, rows["l5"].text) == (one, two, "", None)
+    assert [rows[f"l{i}"].doc_id for i in range(6)] == [1, 1, 2, 2, None, 3]
+    assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in rows.values())
