@@ -27,9 +27,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the least id."""
-    groups = simhash.near_duplicate_groups(docs, fresh_dir(spark, "simhash"), shingle_words=3, radius=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Of each group of near-duplicates, one row: that with the least id, and rows without
+    an id come last. Rows that share an id are judged by their texts like all others."""
+    work_dir = fresh_dir(spark, "simhash")
+    # Row numbers hold only once they are written.
+    rows = save_stage(docs.withColumn("_row", F.monotonically_increasing_id()), f"{work_dir}/rows")
+    groups = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), work_dir,
+                                           shingle_words=3, radius=2)
+    first = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+             .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("least")))
+    return rows.join(first.select("least._row"), "_row", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

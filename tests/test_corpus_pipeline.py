@@ -29,3 +29,12 @@ def test_passages_leave_each_row_its_own_text(spark):
     assert (rows["l2"].text, rows["l3"].text, rows["l4"].text, rows["l5"].text) == (one, two, "", None)
     assert [rows[f"l{i}"].doc_id for i in range(6)] == [1, 1, 2, 2, None, 3]
     assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in rows.values())
+
+
+def test_near_duplicates_keep_rows_without_an_id(spark):
+    one, two, three = _text(4), _text(5), _text(6)
+    docs = _rows(spark, [(None, one), (None, two), (7, two), (7, three), (5, three), (None, one), (8, None)])
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in got.collect())) == sorted(
+        [(0, one), (7, two), (5, three), (8, "")])
