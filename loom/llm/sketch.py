@@ -1,12 +1,14 @@
 """A count-min sketch in slices, built from runs and merged without the driver.
 
 Each row of the sketch has ``width`` cells. A run sends its occupied cells, and
-whether it filled them more than once; merged counters are never below the true
-counts, so what they put at one is unique.
+how often it filled those that it filled more than once; merged counters are never
+below the true counts, so what they put at one is unique. Runs learn which of a few
+limits their cells are above.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,10 +30,12 @@ class Sketch:
     slices: int
     slice_width: int
     depth: int = 2
+    limits: tuple[int, ...] = (1,)  # ascending; counters stop right above the last
 
     @classmethod
-    def sized(cls, expected: int, slices: int, cells_per_value: int = 6, depth: int = 2) -> Sketch:
-        return cls(slices, max(1 << 12, -(-expected * cells_per_value // slices)), depth)
+    def sized(cls, expected: int, slices: int, cells_per_value: int = 6, depth: int = 2,
+              limits: tuple[int, ...] = (1,)) -> Sketch:
+        return cls(slices, max(1 << 12, -(-expected * cells_per_value // slices)), depth, limits)
 
     def _cells(self, hashes: np.ndarray, row: int) -> np.ndarray:
         return stir(hashes + np.uint64(row + 1)) % np.uint64(self.slices * self.slice_width)
@@ -44,34 +48,42 @@ class Sketch:
         for row in range(self.depth):
             cells = np.sort(self._cells(hashes, row))
             fresh = np.flatnonzero(np.diff(cells, prepend=~np.uint64(0)))
-            again = np.diff(fresh, append=len(cells)) > 1
+            times = np.minimum(np.diff(fresh, append=len(cells)), self.limits[-1] + 1)
+            again = times > 1
             cells = cells[fresh]
             cuts = self._cuts(cells)
             for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 packed = pack(cells[a:b] - np.uint64(part * self.slice_width)) if b > a else b""
                 yield (row * self.slices + part, len(packed).to_bytes(8, "little") + packed
-                       + np.packbits(again[a:b]).tobytes())
+                       + np.packbits(again[a:b]).tobytes()
+                       + zlib.compress(times[a:b][again[a:b]].astype("<u4").tobytes(), 1))
 
     def merge(self, payloads: list[bytes]) -> Iterator[bytes]:
-        """Add up one slice of all runs; tell each run which of its cells are above one."""
-        counts = np.zeros(self.slice_width, np.uint8)
+        """Add up one slice of all runs; tell each run which of its cells are above each limit."""
+        most = self.limits[-1] + 1
+        counts = np.zeros(self.slice_width, np.min_scalar_type(2 * most))
         cells = []
         for payload in payloads:
             size = int.from_bytes(payload[:8], "little")
             mine = unpack(payload[8:8 + size]) if size else np.empty(0, np.uint64)
-            again = np.unpackbits(np.frombuffer(payload[8 + size:], np.uint8), count=len(mine))
-            counts[mine] = np.minimum(counts[mine] + 1 + again, 2)
+            rest = 8 + size + -(-len(mine) // 8)
+            times = np.ones(len(mine), counts.dtype)
+            again = np.unpackbits(np.frombuffer(payload[8 + size:rest], np.uint8), count=len(mine)).astype(bool)
+            times[again] = np.frombuffer(zlib.decompress(payload[rest:]), "<u4")
+            counts[mine] = np.minimum(counts[mine] + times, most)
             cells.append(mine)
         for mine in cells:
-            yield np.packbits(counts[mine] > 1).tobytes()
+            yield b"".join([np.packbits(counts[mine] > limit).tobytes() for limit in self.limits])
 
-    def repeated(self, hashes: np.ndarray, replies: list[tuple[int, bytes]]) -> np.ndarray:
-        """Which values of a run no row of the merged sketch puts at one."""
-        found = np.ones(len(hashes), bool)
+    def limits_passed(self, hashes: np.ndarray, replies: list[tuple[int, bytes]]) -> np.ndarray:
+        """How many of the limits each value of a run is above in every row of the merged sketch."""
+        found = np.full(len(hashes), len(self.limits), np.uint8)
         for row in range(self.depth):
             cells, inverse = np.unique(self._cells(hashes, row), return_inverse=True)
             cuts = self._cuts(cells)
-            bits = [np.unpackbits(np.frombuffer(reply, np.uint8), count=b - a) for (_, reply), a, b
-                    in zip(replies[row * self.slices:(row + 1) * self.slices], cuts, cuts[1:])]
-            found &= np.concatenate(bits).astype(bool)[inverse]
+            passed = [np.unpackbits(np.frombuffer(reply, np.uint8).reshape(len(self.limits), -1), axis=1,
+                                    count=b - a).sum(axis=0, dtype=np.uint8) if b > a else np.empty(0, np.uint8)
+                      for (_, reply), a, b
+                      in zip(replies[row * self.slices:(row + 1) * self.slices], cuts, cuts[1:])]
+            found = np.minimum(found, np.concatenate(passed)[inverse])
         return found

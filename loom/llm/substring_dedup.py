@@ -83,7 +83,7 @@ def remove_repeated_windows(docs: DataFrame, work_dir: str, window_words: int =
 
     def keys(run):
         words, hashes, places = _run_windows(run, window_words)
-        places = places[sketch.repeated(hashes, answers(f"{work_dir}/sketch", run))]
+        places = places[sketch.limits_passed(hashes, answers(f"{work_dir}/sketch", run)) > 0]
         starts = np.cumsum([0, *map(len, words)])
         owner = np.searchsorted(starts, places, side="right") - 1
         digest, join = xxhash.xxh3_128_digest, b" ".join

@@ -10,6 +10,9 @@ and send them front-coded: each one without the prefix it shares with the one
 before. Loser trees merge the runs and carry the known common prefixes along, so
 no byte of them is compared again. Among suffixes that agree on an anchor, each
 window's first occurrence is found, and the runs learn which of theirs are later.
+
+An anchor that very many places share would bring all their surroundings to one
+task. Its windows are sent one by one instead, dealt by their own content.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from loom.llm.sketch import Sketch, stir
 
 ANCHOR = 32
 _BATCH = 1 << 20
+_COMMON = 1 << 12  # anchors at more places than this have their windows dealt one by one
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -163,11 +167,14 @@ def merge_runs(runs: list[tuple[list[bytes], bytes]]) -> Iterator[tuple[int, int
 
 
 def first_occurrences(payloads: list[bytes], window: int) -> Iterator[bytes]:
-    """Merge one slice of all runs; tell each run which of its windows occur nowhere before."""
+    """Merge one slice of all runs; tell each run which of its windows occur nowhere before.
+
+    Each payload says how many equal first bytes make suffixes a group.
+    """
     names, runs, lefts, facts, flags = [], [], [], [], []
     for payload in payloads:
         name, body = payload.split(b"\0", 1)
-        body = zlib.decompress(body)
+        alike, body = body[0], zlib.decompress(body[1:])
         count = int.from_bytes(body[:8], "little")
         fact = np.frombuffer(body[8:8 + 20 * count], "<i8,<i8,<i4")
         left_at = np.cumsum(np.concatenate([[0], fact["f2"] >> 8])).tolist()
@@ -193,7 +200,7 @@ def first_occurrences(payloads: list[bytes], window: int) -> Iterator[bytes]:
 
     group: list[tuple[int, int]] = []
     for run, i, common in merge_runs(runs):
-        if common < ANCHOR:
+        if common < alike:
             if len(group) > 1:
                 settle(group)
             group = []
@@ -219,7 +226,7 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
     """
     staged = stage_documents(docs, f"{work_dir}/documents", run_bytes, carry)
     slices = max(1, staged.n_bytes // (2 * run_bytes))
-    sketch = Sketch.sized(2 * staged.n_bytes // (window - ANCHOR), slices)
+    sketch = Sketch.sized(2 * staged.n_bytes // (window - ANCHOR), slices, limits=(1, _COMMON))
 
     def scan(run):
         return [(first, at, texts, anchors(texts, window)) for first, at, texts in _text_batches(run.texts)]
@@ -230,46 +237,64 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
 
     def suffixes(run):
         scanned = scan(run)
-        again = sketch.repeated(np.concatenate([s[3][1] for s in scanned]), answers(f"{work_dir}/anchors", run))
-        known: dict[tuple[bytes, int], int] = {}
-        owners, starts, counts, homes, which, where = [], [], [], [], [], []
+        passed = sketch.limits_passed(np.concatenate([s[3][1] for s in scanned]), answers(f"{work_dir}/anchors", run))
+        known: set[tuple[bytes, int]] = set()
+        entries, owners, starts, counts, homes, where = [], [], [], [], [], []
+        copies, copied = [], []  # later copies within the run: place and number of windows
         done = 0
+
+        def add(key, doc, start, count, home, place):
+            if key in known:
+                copies.append(place)
+                copied.append(count)
+                return
+            known.add(key)
+            entries.append(key)
+            owners.append(doc)
+            starts.append(start)
+            counts.append(count)
+            homes.append(home)
+            where.append(place)
+
+        dealt: set[tuple[bytes, int]] = set()
         for first_text, at, texts, (places, marks, first, last) in scanned:
-            use = np.flatnonzero(again[done:done + len(places)] & (first <= last))
+            limits = passed[done:done + len(places)]
+            use = np.flatnonzero((limits > 0) & (first <= last))
             done += len(places)
             data = b"".join(texts)
             begins = np.cumsum([0, *map(len, texts)])
             text = np.searchsorted(begins, places[use], side="right") - 1
-            for place, a, b, doc, start, home in zip(
+            for place, a, b, doc, start, home, common in zip(
                     places[use].tolist(), first[use].tolist(), last[use].tolist(),
                     run.ids[first_text + text].tolist(), (first[use] - begins[text]).tolist(),
-                    (marks[use] % np.uint64(slices)).tolist()):
+                    (marks[use] % np.uint64(slices)).tolist(), (limits[use] > 1).tolist()):
                 key = (data[a:b + window], place - a)
-                entry = known.setdefault(key, len(known))
-                if entry == len(owners):
-                    owners.append(doc)
-                    starts.append(start)
-                    counts.append(b - a + 1)
-                    homes.append(home)
-                which.append(entry)
-                where.append(at + a)
-        entries = list(known)
+                if not common:
+                    add(key, doc, start, b - a + 1, home, at + a)
+                elif key in dealt:
+                    copies.append(at + a)
+                    copied.append(b - a + 1)
+                else:
+                    dealt.add(key)
+                    for i in range(b - a + 1):
+                        single = key[0][i:i + window]
+                        add((single, 0), doc, start + i, 1, slices + zlib.crc32(single) % slices, at + a + i)
         order = sorted(range(len(entries)), key=lambda e: (homes[e], entries[e][0][entries[e][1]:]))
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
         # Where the windows are stays behind in a file; each slice carries its name.
         name = f"{work_dir}/places/{run.number}-{uuid.uuid4().hex[:12]}"
         with files.create(name) as out:
-            out.write(len(which).to_bytes(8, "little") + rank[which].astype("<u4").tobytes()
-                      + np.array(where, "<u4").tobytes() + bytes([counts[e] for e in order]))
-        cuts = np.searchsorted(np.array(homes, np.int64)[order], np.arange(slices + 1))
+            out.write(len(copies).to_bytes(8, "little") + np.array(copies, "<u4").tobytes() + bytes(copied)
+                      + np.array([where[e] for e in order], "<u4").tobytes() + bytes([counts[e] for e in order]))
+        cuts = np.searchsorted(np.array(homes, np.int64)[order], np.arange(2 * slices + 1))
         for part, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
+            if part >= slices and a == b:
+                continue
             mine = order[a:b]
             facts = np.array([(owners[e], starts[e], entries[e][1] << 8 | counts[e]) for e in mine], "<i8,<i8,<i4")
             body = (len(mine).to_bytes(8, "little") + facts.tobytes()
                     + b"".join([entries[e][0][:entries[e][1]] for e in mine])
                     + front_code([entries[e][0][entries[e][1]:] for e in mine]))
-            yield part, name.encode() + b"\0" + zlib.compress(body, 1)
+            yield part, name.encode() + b"\0" + bytes([ANCHOR if part < slices else window]) + zlib.compress(body, 1)
 
     exchange(staged, suffixes, lambda p: first_occurrences(p, window), f"{work_dir}/first")
 
@@ -281,20 +306,18 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
             with files.open_random(replies[0][0].decode()) as stored:
                 raw = stored.read()
             size = int.from_bytes(raw[:8], "little")
-            rank = np.frombuffer(raw[8:8 + 4 * size], "<u4")
-            where = np.frombuffer(raw[8 + 4 * size:8 + 8 * size], "<u4").astype(np.int64)
-            counts = np.frombuffer(raw[8 + 8 * size:], np.uint8).astype(np.int64)
+            copies = np.frombuffer(raw[8:8 + 4 * size], "<u4").astype(np.int64)
+            copied = np.frombuffer(raw[8 + 4 * size:8 + 5 * size], np.uint8)
+            rest = raw[8 + 5 * size:]
+            where = np.frombuffer(rest[:len(rest) // 5 * 4], "<u4").astype(np.int64)
+            counts = np.frombuffer(rest[len(rest) // 5 * 4:], np.uint8).astype(np.int64)
             is_first = np.concatenate([
                 np.unpackbits(np.frombuffer(bits[8:], np.uint8), count=int.from_bytes(bits[:8], "little"))
                 for _, bits in replies]).astype(bool)
             # Later copies within the run go whole; of the first one, the windows that stand earlier elsewhere.
-            leading = np.unique(rank, return_index=True)[1]
-            copies = np.ones(size, bool)
-            copies[leading] = False
-            np.add.at(change, where[copies], 1)
-            np.add.at(change, where[copies] + counts[rank[copies]] - 1 + window, -1)
-            begins = np.cumsum(counts) - counts
-            windows = np.repeat(where[leading] - begins, counts) + np.arange(len(is_first))
+            np.add.at(change, copies, 1)
+            np.add.at(change, copies + copied - 1 + window, -1)
+            windows = np.repeat(where - np.cumsum(counts) + counts, counts) + np.arange(len(is_first))
             np.add.at(change, windows[~is_first], 1)
             np.add.at(change, windows[~is_first] + window, -1)
             gone = np.cumsum(change[:-1]) > 0

@@ -92,6 +92,23 @@ def test_rows_without_an_id_come_last(spark):
     assert {r.doc_id: r.n_removed for r in got.collect()}[None] == 250
 
 
+def test_a_very_common_passage_is_spread_over_slices(spark):
+    rng = random.Random(8)
+    passage, *ends = ("".join(rng.choices("abcdefghijklmnop", k=120)) for _ in range(9001))
+    texts = [ends[2 * i][:90] + passage + ends[2 * i + 1][:90] for i in range(4500)]
+    work_dir = fresh_dir(spark, "t")
+    got = suffix_dedup.remove_repeated_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), work_dir, run_bytes=1 << 16)
+    want = _first_seen(texts, 100)
+    assert {r.doc_id: r.kept.decode() for r in got.collect()} == {
+        i: "".join(c for c, gone in zip(t, flags) if not gone) for i, (t, flags) in enumerate(zip(texts, want))}
+    judged = {}
+    for r in spark.read.parquet(f"{work_dir}/first").collect():
+        count = int.from_bytes(r.payload.split(b"\0", 1)[1][:8], "little")
+        judged[r.slice] = judged.get(r.slice, 0) + count
+    assert max(judged.values()) < sum(judged.values()) / 4
+
+
 @pytest.mark.parametrize("remove", [suffix_dedup.remove_repeated_passages, substring_dedup.remove_repeated_windows])
 def test_removal_does_not_depend_on_how_tasks_are_dealt(spark, docs, remove):
     """Answers belong to texts, not to tasks: neither other splits nor a union may move them."""
