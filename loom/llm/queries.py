@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.llm import (knn_join, packing, pii, piece_encoding, quality, simhash, substring_dedup,
-                      suffix_dedup, token_files, warc)
+from loom.llm import (knn_join, licenses, packing, pii, piece_encoding, quality, ranked_search,
+                      simhash, substring_dedup, suffix_dedup, token_files, warc)
 from loom.session import fresh_dir
 from loom.sources.stages import save_stage
 
@@ -100,3 +100,24 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = substring_dedup.remove_repeated_windows(_read(spark, data_dir, "documents"),
                                                    fresh_dir(spark, "windows"), window_words=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), k=50)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document. ``score`` is the greatest share of a
+    known notice that a block of the text holds, or 0 if none holds enough."""
+    found = licenses.scan_licenses(_read(spark, data_dir, "documents"), fresh_dir(spark, "licenses"))
+    starts = F.col("places.start")
+    base, added = F.col("places.label"), F.coalesce("notices.label", F.array().cast("array<string>"))
+
+    def listed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        listed(base).alias("base_labels"), listed(F.concat(base, added)).alias("labels"),
+                        F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"))
