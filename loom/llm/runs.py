@@ -103,6 +103,11 @@ def read_runs(batches) -> Iterator[Run]:
             yield Run(number, ids, texts, rows)
 
 
+def filled(cuts: np.ndarray) -> list[int]:
+    """The slices that hold something between their cuts, and the first one, so that every run sends some."""
+    return np.union1d(np.flatnonzero(cuts[1:] > cuts[:-1]), [0]).astype(int).tolist()
+
+
 def pack(values: np.ndarray) -> bytes:
     """Ascending unsigned integers as compressed byte planes of their differences."""
     steps = np.diff(values.astype("<u8"), prepend=np.uint64(0))
@@ -114,8 +119,8 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def exchange(staged: StagedRuns, send: Callable, answer: Callable, path: str) -> None:
-    """Let runs send slices of keys, and store the answers to them under ``path``.
+def exchange(staged: StagedRuns, send: Callable, answer: Callable, path: str, slices: int) -> None:
+    """Let runs send ``slices`` slices of keys, and store the answers to them under ``path``.
 
     ``send(run)`` yields ``(slice, payload)``, at least one; ``answer(payloads)`` gets all
     payloads of one slice, in the order of their runs, and yields a reply to each.
@@ -132,8 +137,10 @@ def exchange(staged: StagedRuns, send: Callable, answer: Callable, path: str) ->
         replies = pa.array(list(answer(table["payload"].to_pylist())), pa.binary())
         return pa.Table.from_arrays([table["run"], table["slice"], replies], schema=_MESSAGE)
 
-    replies = staged.dealt().mapInArrow(scatter, MESSAGE).groupBy("slice").applyInArrow(gather, MESSAGE)
-    replies.repartition("run").write.partitionBy("run").parquet(path)
+    # As many tasks as slices, so that none grows with the table.
+    dealt = staged.dealt().mapInArrow(scatter, MESSAGE).repartition(slices, "slice")
+    replies = dealt.groupBy("slice").applyInArrow(gather, MESSAGE)
+    replies.repartition(max(staged.count, 1), "run").write.partitionBy("run").parquet(path)
 
 
 def answers(path: str, run: Run) -> list[tuple[int, bytes]]:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from loom.llm.runs import pack, unpack
+from loom.llm.runs import filled, pack, unpack
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,7 +52,8 @@ class Sketch:
             again = times > 1
             cells = cells[fresh]
             cuts = self._cuts(cells)
-            for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            for part in filled(cuts):
+                a, b = cuts[part:part + 2]
                 packed = pack(cells[a:b] - np.uint64(part * self.slice_width)) if b > a else b""
                 yield (row * self.slices + part, len(packed).to_bytes(8, "little") + packed
                        + np.packbits(again[a:b]).tobytes()
@@ -77,13 +78,14 @@ class Sketch:
 
     def limits_passed(self, hashes: np.ndarray, replies: list[tuple[int, bytes]]) -> np.ndarray:
         """How many of the limits each value of a run is above in every row of the merged sketch."""
+        answered = dict(replies)
         found = np.full(len(hashes), len(self.limits), np.uint8)
         for row in range(self.depth):
             cells, inverse = np.unique(self._cells(hashes, row), return_inverse=True)
             cuts = self._cuts(cells)
-            passed = [np.unpackbits(np.frombuffer(reply, np.uint8).reshape(len(self.limits), -1), axis=1,
-                                    count=b - a).sum(axis=0, dtype=np.uint8) if b > a else np.empty(0, np.uint8)
-                      for (_, reply), a, b
-                      in zip(replies[row * self.slices:(row + 1) * self.slices], cuts, cuts[1:])]
+            passed = [np.unpackbits(np.frombuffer(answered[row * self.slices + part], np.uint8)
+                                    .reshape(len(self.limits), -1), axis=1, count=cuts[part + 1] - cuts[part])
+                      .sum(axis=0, dtype=np.uint8) for part in filled(cuts) if cuts[part + 1] > cuts[part]]
+            passed.append(np.empty(0, np.uint8))
             found = np.minimum(found, np.concatenate(passed)[inverse])
         return found

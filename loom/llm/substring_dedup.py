@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from loom.llm import files
-from loom.llm.runs import answers, exchange, read_runs, stage_documents
+from loom.llm.runs import answers, exchange, filled, read_runs, stage_documents
 from loom.llm.sketch import Sketch, stir
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -39,13 +39,14 @@ def window_hashes(words: list[bytes], size: int) -> np.ndarray:
         level = stir(level[:-(span // 2)] * _MIX + level[span // 2:])
 
 
-def _run_windows(run, size: int) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    """The words of each text, all window hashes, and the place of each window's first word in the run."""
-    words = [text.split() for text in run.texts]
-    hashes = [window_hashes(w, size) for w in words]
-    starts = np.cumsum([0, *map(len, words)])
-    places = [np.arange(s, s + len(h)) for s, h in zip(starts, hashes)]
-    return words, np.concatenate(hashes), np.concatenate(places)
+def _run_hashes(run, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """All window hashes of a run, and how many words each text has. Words are held for one text at a time."""
+    hashes, counts = [np.empty(0, np.uint64)], []
+    for text in run.texts:
+        words = text.split()
+        counts.append(len(words))
+        hashes.append(window_hashes(words, size))
+    return np.concatenate(hashes), np.array(counts)
 
 
 def first_owners(payloads: list[bytes]):
@@ -65,7 +66,7 @@ def first_owners(payloads: list[bytes]):
 
 
 def remove_repeated_windows(docs: DataFrame, work_dir: str, window_words: int = 20,
-                            run_bytes: int = 1 << 25) -> DataFrame:
+                            run_bytes: int = 1 << 24) -> DataFrame:
     """``(doc_id, text, n_words, n_removed)`` without words that repeat earlier text.
 
     Words are cut at ASCII white space. A word is removed if it lies in a window of
@@ -76,19 +77,28 @@ def remove_repeated_windows(docs: DataFrame, work_dir: str, window_words: int =
     by 128-bit hashes of their words; intermediate tables go under ``work_dir``.
     """
     staged = stage_documents(docs, f"{work_dir}/documents", run_bytes)
-    slices = max(1, staged.n_bytes // (4 * run_bytes))
+    slices = max(1, staged.n_bytes // (2 * run_bytes))
     sketch = Sketch.sized(staged.n_bytes // 6, slices)  # a word and its space take about six bytes
 
-    exchange(staged, lambda run: sketch.send(_run_windows(run, window_words)[1]), sketch.merge, f"{work_dir}/sketch")
+    exchange(staged, lambda run: sketch.send(_run_hashes(run, window_words)[0]), sketch.merge, f"{work_dir}/sketch",
+             sketch.depth * slices)
 
     def keys(run):
-        words, hashes, places = _run_windows(run, window_words)
-        places = places[sketch.limits_passed(hashes, answers(f"{work_dir}/sketch", run)) > 0]
-        starts = np.cumsum([0, *map(len, words)])
-        owner = np.searchsorted(starts, places, side="right") - 1
+        hashes, counts = _run_hashes(run, window_words)
+        repeated = sketch.limits_passed(hashes, answers(f"{work_dir}/sketch", run)) > 0
         digest, join = xxhash.xxh3_128_digest, b" ".join
-        raw = b"".join([digest(join(words[d][i:i + window_words]))
-                        for d, i in zip(owner.tolist(), (places - starts[owner]).tolist())])
+        raw, places, owner, done, at = bytearray(), [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0, 0
+        for number, (text, count) in enumerate(zip(run.texts, counts.tolist())):
+            windows = max(count - window_words + 1, 0)
+            mine = np.flatnonzero(repeated[done:done + windows])
+            if len(mine):
+                words = text.split()
+                for i in mine.tolist():
+                    raw += digest(join(words[i:i + window_words]))
+                places.append(mine + at)
+                owner.append(np.full(len(mine), number))
+            done, at = done + windows, at + count
+        places, owner = np.concatenate(places), np.concatenate(owner)
         high, low = np.frombuffer(raw, "<u8").reshape(-1, 2).T
         order = np.lexsort((places, low, high))
         high, low, places, owner = high[order], low[order], places[order], owner[order]
@@ -98,23 +108,25 @@ def remove_repeated_windows(docs: DataFrame, work_dir: str, window_words: int =
         name = f"{work_dir}/places/{run.number}-{uuid.uuid4().hex[:12]}"
         with files.create(name) as out:
             out.write(places.astype("<u4").tobytes() + np.packbits(fresh).tobytes())
-        entries = np.stack([high[fresh], low[fresh], run.ids[owner[fresh]].view(np.uint64)])
+        # With the sign bit turned, unsigned numbers sort like the ids.
+        owners = run.ids[owner[fresh]].view(np.uint64) ^ np.uint64(1 << 63)
+        entries = np.stack([high[fresh], low[fresh], owners])
         cuts = np.searchsorted(entries[0], np.array([(i << 64) // slices for i in range(slices)], np.uint64))
-        for part, (a, b) in enumerate(zip(cuts, [*cuts[1:], entries.shape[1]])):
-            yield part, name.encode() + b"\0" + entries[:, a:b].tobytes()
+        cuts = np.append(cuts, entries.shape[1])
+        for part in filled(cuts):
+            yield part, name.encode() + b"\0" + entries[:, cuts[part]:cuts[part + 1]].tobytes()
 
     def own(payloads):
         names, bodies = zip(*(p.split(b"\0", 1) for p in payloads))
         for name, body, reply in zip(names, bodies, first_owners(list(bodies))):
             yield name + b"\0" + (len(body) // 24).to_bytes(8, "little") + reply
 
-    exchange(staged, keys, own, f"{work_dir}/owners")
+    exchange(staged, keys, own, f"{work_dir}/owners", slices)
 
     def clean(batches):
         for run in read_runs(batches):
-            words = [text.split() for text in run.texts]
-            starts = np.cumsum([0, *map(len, words)])
-            change = np.zeros(starts[-1] + 1, np.int64)
+            counts = [len(text.split()) for text in run.texts]
+            change = np.zeros(sum(counts) + 1, np.int32)
             bits = []
             for _, reply in answers(f"{work_dir}/owners", run):
                 name, body = reply.split(b"\0", 1)
@@ -130,15 +142,17 @@ def remove_repeated_windows(docs: DataFrame, work_dir: str, window_words: int =
             np.add.at(change, later, 1)
             np.add.at(change, later + window_words, -1)
             gone = np.cumsum(change[:-1]) > 0
-            rows = []
-            for at, mine in zip(starts, words):
-                flags = gone[at:at + len(mine)]
-                kept = [w for w, drop in zip(mine, flags.tolist()) if not drop] if flags.any() else mine
-                rows.append((b" ".join(kept).decode(), len(mine), len(mine) - len(kept)))
-            for at in range(0, len(rows), 1000):
-                text, count, removed = zip(*rows[at:at + 1000])
+            at = 0
+            for first in range(0, len(counts), 1000):
+                rows = []
+                for text, count in zip(run.texts[first:first + 1000], counts[first:first + 1000]):
+                    flags, words = gone[at:at + count], text.split()
+                    at += count
+                    kept = [w for w, drop in zip(words, flags.tolist()) if not drop] if flags.any() else words
+                    rows.append((b" ".join(kept).decode(), count, count - len(kept)))
+                text, count, removed = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [run.rows.column(0).slice(at, 1000), pa.array(text, pa.string()),
+                    [run.rows.column(0).slice(first, 1000), pa.array(text, pa.string()),
                      pa.array(count, pa.int64()), pa.array(removed, pa.int64())],
                     names=["doc_id", "text", "n_words", "n_removed"])
 

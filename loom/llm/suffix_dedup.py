@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from loom.llm import files
-from loom.llm.runs import answers, exchange, read_runs, stage_documents
+from loom.llm.runs import answers, exchange, filled, read_runs, stage_documents
 from loom.llm.sketch import Sketch, stir
 
 ANCHOR = 32
@@ -113,28 +113,26 @@ def front_code(suffixes: list[bytes]) -> bytes:
     return bytes(shared) + bytes(map(len, suffixes)) + tails
 
 
-def front_decode(coded: bytes, count: int) -> tuple[list[bytes], bytes]:
-    """The suffixes, and the length each shares with the one before."""
-    shared, sizes, at = coded[:count], coded[count:2 * count], 2 * count
-    suffixes, last = [], b""
-    for common, size in zip(shared, sizes):
+def front_decode(coded: bytes, start: int, count: int) -> Iterator[tuple[bytes, int]]:
+    """The suffixes coded from ``start`` on, one by one, each with the length it shares with the one before."""
+    sizes, at, last = start + count, start + 2 * count, b""
+    for common, size in zip(coded[start:sizes], coded[sizes:at]):
         last = last[:common] + coded[at:at + size - common]
         at += size - common
-        suffixes.append(last)
-    return suffixes, shared
+        yield last, common
 
 
-def merge_runs(runs: list[tuple[list[bytes], bytes]]) -> Iterator[tuple[int, int, int]]:
-    """Merge sorted runs: ``(run, index, prefix shared with the suffix before)``.
+def merge_runs(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[int, bytes, int]]:
+    """Merge sorted runs: ``(run, suffix, prefix shared with the suffix before)``.
 
     A loser tree over the runs. Each waiting suffix knows the prefix it shares with
     the last winner; the longer one wins unseen, and equal ones are compared only
-    from there on.
+    from there on. Of each run, only the waiting suffix is held.
     """
     count = 1 << max(len(runs) - 1, 0).bit_length()
-    heads: list[bytes | None] = [r[0][0] if r[0] else None for r in runs] + [None] * (count - len(runs))
-    index, common = [0] * count, [0] * count
-    losers = [0] * count
+    over = (None, 0)
+    heads: list[bytes | None] = [next(run, over)[0] for run in runs] + [None] * (count - len(runs))
+    common, losers = [0] * count, [0] * count
 
     def play(a: int, b: int) -> tuple[int, int]:
         """Winner and loser; the loser learns what it shares with the winner."""
@@ -156,73 +154,84 @@ def merge_runs(runs: list[tuple[list[bytes], bytes]]) -> Iterator[tuple[int, int
         winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
     winner = winners[1]
     while heads[winner] is not None:
-        yield winner, index[winner], common[winner]
-        suffixes, shared = runs[winner]
-        at = index[winner] = index[winner] + 1
-        heads[winner], common[winner] = (suffixes[at], shared[at]) if at < len(suffixes) else (None, 0)
+        yield winner, heads[winner], common[winner]
+        heads[winner], common[winner] = next(runs[winner], over)
         node = (winner + count) // 2
         while node:
             winner, losers[node] = play(winner, losers[node])
             node //= 2
 
 
+class _Slice:
+    """What one run sent of a slice of suffixes; windows start out as first occurrences."""
+
+    def __init__(self, payload: bytes):
+        self.name, body = payload.split(b"\0", 1)
+        self.alike, body = body[0], zlib.decompress(body[1:])
+        count = int.from_bytes(body[:8], "little")
+        self.facts = np.frombuffer(body[8:8 + 20 * count], "<i8,<i8,<i4")
+        sizes = self.facts["f2"].astype(np.int64)
+        self.left_at = np.cumsum(np.concatenate([[0], sizes >> 8])) + 8 + 20 * count
+        self.flag_at = np.cumsum(np.concatenate([[0], sizes & 255]))
+        self.body, self.read = body, 0
+        self.first = bytearray(b"\1") * int(self.flag_at[-1])
+        self.suffixes = front_decode(body, int(self.left_at[-1]), count)
+
+    def next(self) -> int:
+        self.read += 1
+        return self.read - 1
+
+
 def first_occurrences(payloads: list[bytes], window: int) -> Iterator[bytes]:
     """Merge one slice of all runs; tell each run which of its windows occur nowhere before.
 
     Each payload says how many equal first bytes make suffixes a group.
     """
-    names, runs, lefts, facts, flags = [], [], [], [], []
-    for payload in payloads:
-        name, body = payload.split(b"\0", 1)
-        alike, body = body[0], zlib.decompress(body[1:])
-        count = int.from_bytes(body[:8], "little")
-        fact = np.frombuffer(body[8:8 + 20 * count], "<i8,<i8,<i4")
-        left_at = np.cumsum(np.concatenate([[0], fact["f2"] >> 8])).tolist()
-        left = body[8 + 20 * count:8 + 20 * count + left_at[-1]]
-        runs.append(front_decode(body[8 + 20 * count + left_at[-1]:], count))
-        lefts.append([left[a:b] for a, b in zip(left_at, left_at[1:])])
-        facts.append((fact["f0"].tolist(), fact["f1"].tolist(), (fact["f2"] & 255).tolist()))
-        flags.append([b"\1" * n for n in facts[-1][2]])
-        names.append(name)
-
-    def settle(group: list[tuple[int, int]]) -> None:
+    slices = [_Slice(payload) for payload in payloads]
+
+    def settle(group: list[tuple[int, int, bytes]]) -> None:
         """Windows of suffixes that share an anchor: the earliest of equal ones is first."""
-        seen: dict[bytes, tuple] = {}
+        seen: set[bytes] = set()
         places = []
-        for run, i in group:
-            doc, start, count = (f[i] for f in facts[run])
-            text = lefts[run][i] + runs[run][0][i]
-            places.append((doc, run, start, i, count, text))
+        for run, i, suffix in group:
+            mine = slices[run]
+            doc, start, _ = mine.facts[i].item()
+            places.append((doc, run, start, i, mine.body[mine.left_at[i]:mine.left_at[i + 1]] + suffix))
         places.sort()
-        for _, run, _, i, count, text in places:
-            flags[run][i] = bytes([seen.setdefault(text[k:k + window], (run, i, k)) == (run, i, k)
-                                   for k in range(count)])
+        for _, run, _, i, text in places:
+            mine = slices[run]
+            for k, flag in enumerate(range(mine.flag_at[i], mine.flag_at[i + 1])):
+                part = text[k:k + window]
+                if part in seen:
+                    mine.first[flag] = 0
+                else:
+                    seen.add(part)
 
-    group: list[tuple[int, int]] = []
-    for run, i, common in merge_runs(runs):
-        if common < alike:
+    group: list[tuple[int, int, bytes]] = []
+    for run, suffix, common in merge_runs([mine.suffixes for mine in slices]):
+        if common < slices[0].alike:
             if len(group) > 1:
                 settle(group)
             group = []
-        group.append((run, i))
+        group.append((run, slices[run].next(), suffix))
     if len(group) > 1:
         settle(group)
-    for name, mine in zip(names, flags):
-        bits = np.frombuffer(b"".join(mine), np.uint8)
-        yield name + b"\0" + len(bits).to_bytes(8, "little") + np.packbits(bits).tobytes()
+    for mine in slices:
+        yield (mine.name + b"\0" + len(mine.first).to_bytes(8, "little")
+               + np.packbits(np.frombuffer(mine.first, np.uint8)).tobytes())
 
 
 def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
-                             run_bytes: int = 1 << 24, carry: Sequence[str] = ()) -> DataFrame:
+                             run_bytes: int = 1 << 23, carry: Sequence[str] = (), as_text: bool = False) -> DataFrame:
     """``(doc_id, kept, n_bytes, n_removed, n_spans)`` without bytes that repeat earlier text.
 
     Texts are UTF-8 bytes. A byte is removed if it lies in a string of ``window``
     bytes that also starts earlier: in a document with a smaller id, or before in
-    the same one. ``kept`` holds the other bytes, which may cut a character;
-    ``n_spans`` counts the stretches removed. Null texts are empty. Rows without an
+    the same one. ``kept`` holds the other bytes, which may cut a character; with
+    ``as_text`` it is a string, without the characters that were cut. ``n_spans`` counts the stretches removed. Null texts are empty. Rows without an
     id come last; rows that repeat an id count in some fixed order. The columns
-    ``carry`` follow each row's result, others are ignored. ``window`` is between ``2 * ANCHOR`` and 128. Intermediate tables
-    go under ``work_dir``.
+    ``carry`` follow each row's result, others are ignored. ``window`` is between
+    ``2 * ANCHOR`` and 128. Intermediate tables go under ``work_dir``.
     """
     staged = stage_documents(docs, f"{work_dir}/documents", run_bytes, carry)
     slices = max(1, staged.n_bytes // (2 * run_bytes))
@@ -233,7 +242,7 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
 
     exchange(staged,
              lambda run: sketch.send(np.concatenate([found[1] for _, _, _, found in scan(run)])),
-             sketch.merge, f"{work_dir}/anchors")
+             sketch.merge, f"{work_dir}/anchors", sketch.depth * slices)
 
     def suffixes(run):
         scanned = scan(run)
@@ -286,17 +295,16 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
             out.write(len(copies).to_bytes(8, "little") + np.array(copies, "<u4").tobytes() + bytes(copied)
                       + np.array([where[e] for e in order], "<u4").tobytes() + bytes([counts[e] for e in order]))
         cuts = np.searchsorted(np.array(homes, np.int64)[order], np.arange(2 * slices + 1))
-        for part, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
-            if part >= slices and a == b:
-                continue
-            mine = order[a:b]
+        for part in filled(cuts):
+            mine = order[cuts[part]:cuts[part + 1]]
             facts = np.array([(owners[e], starts[e], entries[e][1] << 8 | counts[e]) for e in mine], "<i8,<i8,<i4")
             body = (len(mine).to_bytes(8, "little") + facts.tobytes()
                     + b"".join([entries[e][0][:entries[e][1]] for e in mine])
                     + front_code([entries[e][0][entries[e][1]:] for e in mine]))
             yield part, name.encode() + b"\0" + bytes([ANCHOR if part < slices else window]) + zlib.compress(body, 1)
 
-    exchange(staged, suffixes, lambda p: first_occurrences(p, window), f"{work_dir}/first")
+    exchange(staged, suffixes, lambda p: first_occurrences(p, window), f"{work_dir}/first",
+             2 * slices)
 
     def clean(batches):
         for run in read_runs(batches):
@@ -310,30 +318,36 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str, window: int = 100,
             copied = np.frombuffer(raw[8 + 4 * size:8 + 5 * size], np.uint8)
             rest = raw[8 + 5 * size:]
             where = np.frombuffer(rest[:len(rest) // 5 * 4], "<u4").astype(np.int64)
-            counts = np.frombuffer(rest[len(rest) // 5 * 4:], np.uint8).astype(np.int64)
+            ends_of = np.cumsum(np.frombuffer(rest[len(rest) // 5 * 4:], np.uint8), dtype=np.int64)
             is_first = np.concatenate([
                 np.unpackbits(np.frombuffer(bits[8:], np.uint8), count=int.from_bytes(bits[:8], "little"))
-                for _, bits in replies]).astype(bool)
+                for _, bits in replies])
             # Later copies within the run go whole; of the first one, the windows that stand earlier elsewhere.
             np.add.at(change, copies, 1)
             np.add.at(change, copies + copied - 1 + window, -1)
-            windows = np.repeat(where - np.cumsum(counts) + counts, counts) + np.arange(len(is_first))
-            np.add.at(change, windows[~is_first], 1)
-            np.add.at(change, windows[~is_first] + window, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            rows = []
-            for text, a, b in zip(run.texts, ends, ends[1:]):
-                mine = gone[a:b]
-                removed = int(mine.sum())
-                kept = np.frombuffer(text, np.uint8)[~mine].tobytes() if removed else text
-                rows.append((kept, len(text), removed, int(np.diff(mine, prepend=False)[mine].sum())))
-            for at in range(0, len(rows), 1000):
-                kept, n_bytes, n_removed, n_spans = zip(*rows[at:at + 1000])
+            for first in range(0, len(is_first), _BATCH):
+                later = np.flatnonzero(is_first[first:first + _BATCH] == 0) + first
+                entry = np.searchsorted(ends_of, later, side="right")
+                later += where[entry] - np.where(entry, ends_of[entry - 1], 0)
+                np.add.at(change, later, 1)
+                np.add.at(change, later + window, -1)
+            gone = np.cumsum(change[:-1], out=change[:-1]) > 0
+            del change
+            for at in range(0, len(run.texts), 1000):
+                rows = []
+                for text, a, b in zip(run.texts[at:at + 1000], ends[at:], ends[at + 1:]):
+                    mine = gone[a:b]
+                    removed = int(mine.sum())
+                    kept = np.frombuffer(text, np.uint8)[~mine].tobytes() if removed else text
+                    rows.append((kept.decode(errors="ignore") if as_text else kept, len(text), removed,
+                                 int(np.diff(mine, prepend=False)[mine].sum())))
+                kept, n_bytes, n_removed, n_spans = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [run.rows.column(0).slice(at, 1000), pa.array(kept, pa.binary()),
+                    [run.rows.column(0).slice(at, 1000), pa.array(kept, pa.string() if as_text else pa.binary()),
                      pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()),
                      *(column.slice(at, 1000) for column in run.rows.columns[2:])],
                     names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", *carry])
 
-    result = StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    kind = "string" if as_text else "binary"
+    result = StructType.fromDDL(f"doc_id long, kept {kind}, n_bytes long, n_removed long, n_spans long")
     return staged.dealt().mapInArrow(clean, StructType([*result, *docs.select(*carry).schema]))
