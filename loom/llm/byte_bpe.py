@@ -2,8 +2,9 @@
 
 The vocabulary comes from a tokenizer file of the tokenizers library. Texts are
 encoded with the same merges by tiktoken, which is about six times as fast on words
-it has not seen; the library itself takes the rare texts whose white space
-tiktoken's splitter cannot handle, and both are compared once when a file is loaded.
+it has not seen; the library itself takes the rare texts with special tokens or with
+white space that tiktoken's splitter cannot handle, and both are compared once when a
+file is loaded.
 """
 
 from __future__ import annotations
@@ -35,17 +36,16 @@ def byte_symbols() -> dict[int, str]:
 class TextEncoder:
     """Encodes with the tokenizer file at ``path``; ids are little-endian ``dtype``.
 
-    Strings of special tokens inside a text are ordinary text.
+    A special token's string inside a text becomes that token, as the library has it.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         self.dtype, self.code = (np.dtype("<u2"), "H") if size <= 1 << 16 else (np.dtype("<u4"), "I")
         values = {ord(symbol): byte for byte, symbol in byte_symbols().items()}
-        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        self.special = special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
         ranks = {bytes(values[ord(c)] for c in token): i for token, i in self.tokenizer.get_vocab().items()
                  if token not in special}
         self.merger = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
@@ -59,8 +59,8 @@ class TextEncoder:
     def encode(self, text: str | None) -> np.ndarray:
         """All ids of ``text``; none for a null or empty one."""
         text = text or ""
-        long_gap = len(text) > GAP and _GAP.search(text)
-        ids = self._library_ids(text) if long_gap else self.merger.encode_ordinary(text)
+        hard = len(text) > GAP and _GAP.search(text) or any(name in text for name in self.special)
+        ids = self._library_ids(text) if hard else self.merger.encode_ordinary(text)
         return np.frombuffer(array(self.code, ids), self.dtype)
 
 

@@ -1,7 +1,7 @@
 """Byte access from Spark tasks to the shared folder, for formats Spark does not write.
 
-Paths are URIs or plain local paths; PyArrow's file systems serve local mounts,
-HDFS and object stores alike.
+Paths are URIs, as the session's scratch folder gives them; PyArrow's file systems
+serve local mounts, HDFS and object stores alike.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ import pyarrow.fs as pafs
 
 def resolve(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system of ``path``, and its name there."""
-    if re.match(r"[a-z][a-z0-9+.-]*://", path):
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path.removeprefix("file:")
+    if re.match(r"(?!file:)[a-z][a-z0-9+.-]*://", path):
+        return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+    return pafs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
 
 
 def create(path: str):

@@ -12,7 +12,6 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +75,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, limit: int
     repeated id are documents of their own; other columns are ignored.
     """
     def pack(batches):
-        encoder, sequence = text_encoder(tokenizer_path), TaskContext.get().partitionId() << 40
+        encoder, sequence = text_encoder(tokenizer_path), None
 
         def flush(ids, tokens):
             nonlocal sequence
@@ -93,6 +92,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, limit: int
 
         ids, tokens, held = [], [], 0
         for batch in batches:
+            if sequence is None and len(batch):
+                sequence = batch.column(2)[0].as_py() << 40
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids.append(doc_id)
                 tokens.append(np.append(encoder.encode(text.as_py()), np.array(end_id, encoder.dtype)))
@@ -103,4 +104,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, limit: int
         if ids:
             yield from flush(ids, tokens)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECE_SCHEMA)
+    # Numbers start from the partition that was read; the task may hold several of these.
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().cast("long").alias("part"))
+    return rows.mapInArrow(pack, PIECE_SCHEMA)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 NEVER = float("-inf")
+_LONG_WORD = 200  # longer words are not remembered
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -35,6 +36,8 @@ class WordIds(dict):
         ids = self.older.get(word)
         if ids is None:
             ids = self.encode(word)
+        if len(word) > _LONG_WORD:
+            return ids
         if len(self) >= self.half:
             self.older = dict(self)
             self.clear()
@@ -63,6 +66,7 @@ class PieceEncoder:
             self.matcher.add_word(name, i)
         self.matcher.make_automaton()
         self.names, self.size = names, [len(name) for name in names]
+        self.reach = max(self.size)
         #: For each piece, the longest other one that it starts with, or -1.
         self.shorter = [next((self.ids[name[:n]] for n in range(len(name) - 1, 0, -1) if name[:n] in self.ids), -1)
                         for name in names]
@@ -134,13 +138,13 @@ class PieceEncoder:
 
     def backtrack(self, text: str) -> list[int]:
         """Ids of the pieces of ``text``, whose characters are all in the vocabulary."""
-        length, size, shorter, apart = len(text), self.size, self.shorter, self.apart
-        pieces, at, failed = [], 0, 0  # bit i of failed: no way leads on from place i
-        piece = self._longest(text)
+        length, size, shorter, apart, reach = len(text), self.size, self.shorter, self.apart, self.reach
+        pieces, at, failed = [], 0, bytearray((length >> 3) + 1)  # a bit for each place from which no way leads on
+        piece = self._longest(text[:reach])
         while at < length:
             while piece >= 0:
                 end = at + size[piece]
-                if not failed >> end & 1:
+                if not failed[end >> 3] >> (end & 7) & 1:
                     if pieces:
                         fits = apart.get(pieces[-1] << 32 | piece)
                         if fits is None:
@@ -153,9 +157,9 @@ class PieceEncoder:
             if piece >= 0:
                 pieces.append(piece)
                 at = end
-                piece = self._longest(text[at:]) if at < length else -1
+                piece = self._longest(text[at:at + reach]) if at < length else -1
             else:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 piece = pieces.pop()
                 at -= size[piece]
                 piece = shorter[piece]

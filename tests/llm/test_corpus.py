@@ -86,6 +86,31 @@ def test_repeated_windows(spark, docs, empty):
     assert substring_dedup.remove_repeated_windows(empty, fresh_dir(spark, "t")).count() == 0
 
 
+def test_negative_ids_come_first(spark):
+    rows = spark.createDataFrame([(3, "word " * 50), (-5, "word " * 50), (0, "word " * 50)], "doc_id long, text string")
+    got = substring_dedup.remove_repeated_windows(rows.repartition(3), fresh_dir(spark, "t"), run_bytes=100)
+    assert {r.doc_id: r.n_words - r.n_removed for r in got.collect()} == {-5: 1, 0: 0, 3: 0}
+
+
+def test_special_tokens_in_a_text():
+    library, own = Tokenizer.from_file(BPE), byte_bpe.TextEncoder(BPE)
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "<|endoftext| >", "x<|endoftext|><|endoftext|>\n"):
+        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_sequence_numbers_outlast_coalesce(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat('some words ', 40) as text").repartition(4)
+    for pieces in (packing.pack_documents(docs, BPE, end_id=1), packing.pack_documents(docs, BPE, end_id=1).coalesce(1)):
+        assert pieces.groupBy("sequence_id", "offset").count().where("count > 1").count() == 0
+
+
+def test_pieces_of_a_very_long_word():
+    rng = random.Random(9)
+    word = "".join(rng.choices("abcdefgéö", k=1_000_000))
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    assert piece_encoding.PieceEncoder(PIECES).encode(word).tolist() == library.encode(word)
+
+
 def test_rows_without_an_id_come_last(spark):
     rows = spark.createDataFrame([(None, "word " * 50), (7, "word " * 50)], "doc_id long, text string")
     got = suffix_dedup.remove_repeated_passages(rows, fresh_dir(spark, "t"))
