@@ -21,9 +21,15 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _spare(docs: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``docs`` has."""
+    return _spare(docs, f"_{name}") if name.lower() in map(str.lower, docs.columns) else name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge(docs, into="_quality").where("_quality.kept").drop("_quality")
+    verdict = _spare(docs, "quality")
+    return quality.judge(docs, into=verdict).where(f"{verdict}.kept").drop(verdict)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +37,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     an id come last. Rows that share an id are judged by their texts like all others."""
     work_dir = fresh_dir(spark, "simhash")
     # Row numbers hold only once they are written.
-    rows = save_stage(docs.withColumn("_row", F.monotonically_increasing_id()), f"{work_dir}/rows")
-    groups = simhash.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), work_dir,
+    row = _spare(docs, "row")
+    rows = save_stage(docs.withColumn(row, F.monotonically_increasing_id()), f"{work_dir}/rows")
+    groups = simhash.near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text"), work_dir,
                                            shingle_words=3, radius=2)
-    first = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-             .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("least")))
-    return rows.join(first.select("least._row"), "_row", "left_semi").select(docs.columns)
+    first = (groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row)
+             .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", row)).alias("least")))
+    return rows.join(first.select(f"least.{row}"), row, "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,19 +53,15 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("_others")
     kept = suffix_dedup.remove_repeated_passages(
         docs.select("doc_id", "text", others, F.isnull("text").alias("_no_text")),
-        fresh_dir(spark, "passages"), window=100, carry=["_others", "_no_text"])
-    text = F.when(~F.col("_no_text"), F.arrow_udf(_whole_characters, "string")("kept"))
+        fresh_dir(spark, "passages"), window=100, carry=["_others", "_no_text"], as_text=True)
+    text = F.when(~F.col("_no_text"), F.col("kept"))
     return _with_text(kept.select("_others.*", text.alias("text")), F.col("text")).select(docs.columns)
 
 
-def _whole_characters(kept):
-    import pyarrow as pa
-    return pa.array([value.as_py().decode(errors="ignore") for value in kept], pa.string())
-
-
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts with each piece of personal data replaced by its kind."""
-    return _with_text(pii.redact_documents(docs, into="_private"), F.col("_private.text")).drop("_private")
+    found = _spare(docs, "private")
+    return _with_text(pii.redact_documents(docs, into=found), F.col(f"{found}.text")).drop(found)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

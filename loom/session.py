@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from loom.sources import fs
+
 # Settings every job in this package relies on: adaptive execution re-plans
 # joins and coalesces shuffle partitions from runtime sizes, splits skewed join
 # partitions, and timestamps are rendered in UTC.
@@ -45,7 +47,8 @@ def scratch_root(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``. Only when that is unset and
     Spark runs in local mode does this fall back to a fresh local folder, which
-    it also registers as the checkpoint folder.
+    it also registers as the checkpoint folder. The result names its file system,
+    so that code which does not ask Spark finds the same folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -59,7 +62,7 @@ def scratch_root(spark: SparkSession) -> str:
                 "executor can reach (HDFS, S3, a shared mount)")
         root = tempfile.mkdtemp(prefix="loom-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return fs.qualified(spark, root).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

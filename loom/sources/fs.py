@@ -13,6 +13,12 @@ def _path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host: those of the cluster's default file system if it has none."""
+    fs, hpath = _path(spark, path)
+    return str(fs.makeQualified(hpath).toString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _path(spark, path)
     return bool(fs.exists(hpath))
