@@ -1,10 +1,13 @@
-"""Queries over the sparse matrices M (``m_entries``) and N (``n_entries``)."""
+"""Queries over the sparse matrices M (``m_entries``) and N (``n_entries``), and over
+the dense ones (``dense_m``, ``dense_n``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loom.operators import blocks
 from loom.operators import matrix as ops
+from loom.session import fresh_dir
 from loom.sources.tables import read_table
 
 
@@ -41,6 +44,18 @@ def matrix_row_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.row_fanout(_m(spark, data_dir), _n(spark, data_dir))
 
 
+def dense_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product of the dense matrices, multiplied block by block."""
+    return blocks.block_matmul(read_table(spark, data_dir, "dense_m"), read_table(spark, data_dir, "dense_n"),
+                               fresh_dir(spark, "dense-product"))
+
+
+def row_best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each row of the dense M, the ten columns of the dense N that score highest with it."""
+    return blocks.best_columns(read_table(spark, data_dir, "dense_m"), read_table(spark, data_dir, "dense_n"),
+                               fresh_dir(spark, "best-matches"), k=10)
+
+
 # DuckDB statements of the same results.
 
 SUM_CELLS_SQL = "SELECT i, j, sum(v) AS v FROM m_entries GROUP BY i, j"
@@ -57,3 +72,10 @@ SELECT m.k, m.m_rows, n.n_rows, m.m_rows * n.n_rows AS products
 FROM (SELECT j AS k, CAST(count(*) AS BIGINT) AS m_rows FROM m_entries GROUP BY j) m
 JOIN (SELECT i AS k, CAST(count(*) AS BIGINT) AS n_rows FROM n_entries GROUP BY i) n ON m.k = n.k
 """
+
+DENSE_MATRIX_PRODUCT_SQL = "SELECT m.i, n.j, sum(m.v * n.v) AS v FROM dense_m m JOIN dense_n n ON m.j = n.i GROUP BY m.i, n.j"
+
+ROW_BEST_MATCHES_SQL = f"""
+SELECT i, CAST(row_number() OVER (PARTITION BY i ORDER BY v DESC, j) AS INTEGER) AS rank, j, v AS score
+FROM ({DENSE_MATRIX_PRODUCT_SQL}) QUALIFY rank <= 10
+"""

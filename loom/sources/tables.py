@@ -60,6 +60,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "graph_lines": GRAPH_LINES,
     "m_entries": MATRIX_ENTRIES,
     "n_entries": MATRIX_ENTRIES,
+    "dense_m": MATRIX_ENTRIES,
+    "dense_n": MATRIX_ENTRIES,
     "points": POINTS,
     "centroids": CENTROIDS,
     "keyed_values": KEYED_VALUES,

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["follows", "graph_lines", "m_entries", "n_entries", "points", "centroids",
-          "keyed_values", "employees", "departments"]
+          "keyed_values", "employees", "departments", "dense_m", "dense_n", "staff_changes"]
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from loom.operators import blocks
 from loom.operators import matrix as ops
 from loom.plans import matrix as plans
+from loom.session import fresh_dir
 from loom.sources.tables import MATRIX_ENTRIES
 from tests.compare import check_query
 
@@ -15,6 +17,8 @@ EXACT = [
     (plans.partial_products, plans.PARTIAL_PRODUCTS_SQL),
     (plans.matrix_product, plans.MATRIX_PRODUCT_SQL),
     (plans.matrix_row_fanout, plans.MATRIX_ROW_FANOUT_SQL),
+    (plans.dense_matrix_product, plans.DENSE_MATRIX_PRODUCT_SQL),
+    (plans.row_best_matches, plans.ROW_BEST_MATCHES_SQL),
 ]
 
 
@@ -52,3 +56,27 @@ def test_lines_layout(spark):
     n = _m(spark, [(1, 3, 2.5)])
     (row,) = ops.product_lines(ops.matmul(m, n)).collect()
     assert row.line == "(0,3)\t5.0"
+
+
+def test_blocks_give_the_same_product(spark, odd_dir):
+    """Sparse entries with repeats, cancelled cells, negative indices and nulls, in blocks of all shapes."""
+    rng = np.random.default_rng(6)
+    rows = lambda n: [(int(i), int(j), float(v)) for i, j, v in rng.integers(-9, 10, (n, 3))]
+    m, n = _m(spark, rows(150) + [(0, 1, 2.0), (0, 1, -2.0), (None, 1, 1.0), (50, 1, None)]), _m(spark, rows(150))
+    want = sorted(ops.matmul(m.na.drop(), n).collect())
+    for sizes in (blocks.Sizes(), blocks.Sizes(4, 3, 5), blocks.Sizes(1, 1, 1)):
+        assert sorted(blocks.block_matmul(m, n, fresh_dir(spark, "t"), sizes).collect()) == want
+    best = {}
+    for i, j, v in sorted(want, key=lambda c: (c[0], -c[2], c[1])):
+        best.setdefault(i, []).append((i, len(best.get(i, [])) + 1, j, v))
+    got = blocks.best_columns(m, n, fresh_dir(spark, "t"), 3, blocks.Sizes(4, 3, 5)).collect()
+    assert sorted(map(tuple, got)) == sorted(row for rows in best.values() for row in rows[:3])
+    assert blocks.block_matmul(m.where("false"), n, fresh_dir(spark, "t")).count() == 0
+
+
+def test_a_shared_inner_index_shuffles_one_sum_for_each_cell(spark):
+    m = spark.range(40_000).selectExpr("id div 200 as i", "id % 200 as j", "id % 7 / 2 as v")
+    work_dir, sizes = fresh_dir(spark, "t"), blocks.Sizes()
+    sums = blocks.block_sums(blocks.store_blocks(m, sizes.rows, sizes.inner, f"{work_dir}/m"),
+                             blocks.store_blocks(m, sizes.inner, sizes.cols, f"{work_dir}/n"))
+    assert sums.selectExpr("sum(size(at))").first()[0] == 200 * 200  # 8 million products
