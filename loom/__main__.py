@@ -50,11 +50,6 @@ def _counts(src, d, once):
     return follows.follow_counts_stream(src, f"{d}/state", f"{d}/checkpoint", once)
 
 
-def _histogram(src, d, once):
-    from loom.streaming import follows
-    return follows.degree_distribution_stream(src, f"{d}/state", f"{d}/checkpoint", once)
-
-
 def _dedup(src, d, once):
     from loom.streaming import follows
     return follows.dedup_follow_events(src, f"{d}/events", f"{d}/control", f"{d}/checkpoint", once)
@@ -75,7 +70,7 @@ def _group_mean(spark, source, d, once):
 STREAMS = {
     "ingest-follows": _follows_stream(_ingest),
     "follow-counts": _follows_stream(_counts),
-    "degree-histogram": _follows_stream(_histogram),
+    "degree-histogram": _follows_stream(_counts),
     "dedup-follows": _follows_stream(_dedup),
     "hourly-follows": _follows_stream(_hourly),
     "group-mean": _group_mean,

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loom.plans import clustering, follows, graph, job_queries, matrix, relational, streams
+from loom.plans import clustering, follows, graph, histories, job_queries, matrix, relational, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -25,6 +25,6 @@ NOT_QUERIES = {"partition_lines", "five_round_kmeans", "Partition"}
 
 def queries() -> dict[str, Query]:
     found: dict[str, Query] = {}
-    for module in (follows, graph, matrix, clustering, relational, job_queries, streams):
+    for module in (follows, graph, matrix, clustering, relational, job_queries, streams, histories):
         found.update(_public(module))
     return dict(sorted(found.items()))

@@ -44,9 +44,9 @@ def follow_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def degree_distribution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follower degree histogram kept by a stream."""
     checkpoint, state, _ = _dirs(spark, "degree-distribution-stream")
-    run_until_caught_up(follow_streams.degree_distribution_stream(
+    run_until_caught_up(follow_streams.follow_counts_stream(
         stream_table(spark, data_dir, "follows"), state, checkpoint))
-    return follow_streams.degree_store(spark, state).read("histogram")
+    return follow_streams.current_histogram(spark, state)
 
 
 def follower_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,8 @@ Layout::
     <path>/v0000000003/<dataset>/   Parquet files of version 3
     <path>/_commits/0000000003.json
 
-A change rewrites the datasets in full. That keeps the format plain Parquet;
-with a table format that supports MERGE on the cluster, the same rules map
-onto it and rewrite only the touched files.
+A change rewrites the datasets in full. Tables whose changes can be combined later
+are kept as a ``loom.sources.change_log.ChangeLog`` instead.
 """
 
 from __future__ import annotations
@@ -35,28 +34,23 @@ from loom.sources import fs
 MERGE_RULES = ("sum", "min", "max", "replace")
 
 
-class Snapshots:
-    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, T.StructType],
-                 keep_versions: int = 2, partition_by: Mapping[str, str] | None = None):
+class Commits:
+    """Numbered commit files under ``path``. Each says which batches are in so far; the
+    newest one counts. A stream numbers its batches in order, a load has a name."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = dict(partition_by or {})    # dataset -> column its folders are split by
-        self.schemas = dict(schemas)
-        self.keep_versions = max(1, keep_versions)
-        self._written: list[int] = []    # versions this object wrote in this run
 
     def _commit_dir(self) -> str:
         return f"{self.path}/_commits"
 
-    def _version_dir(self, version: int) -> str:
-        return f"{self.path}/v{version:010d}"
-
     def version(self) -> int | None:
         names = [n for n in fs.list_names(self.spark, self._commit_dir()) if n.endswith(".json")]
         return max((int(n[:-5]) for n in names), default=None)
 
-    def record(self) -> dict:
-        version = self.version()
+    def record(self, version: int | None = None) -> dict:
+        version = self.version() if version is None else version
         if version is None:
             return {"version": None, "last_batch": -1, "loads": [], "meta": {}}
         return json.loads(fs.read_text(self.spark, f"{self._commit_dir()}/{version:010d}.json"))
@@ -65,6 +59,31 @@ class Snapshots:
         record = self.record()
         return batch_id <= record["last_batch"] if isinstance(batch_id, int) else batch_id in record["loads"]
 
+    def _next_version(self) -> int:
+        version = self.version()
+        return 0 if version is None else version + 1
+
+    def _commit(self, changes: Mapping, batch_id: int | str | None = None) -> None:
+        """Write the next commit file: the last one with ``changes`` and the batch added."""
+        version, current = self._next_version(), self.record()
+        record = {**current, "version": version, **changes,
+                  "last_batch": batch_id if isinstance(batch_id, int) else current["last_batch"],
+                  "loads": current["loads"] + ([batch_id] if isinstance(batch_id, str) else [])}
+        fs.write_text(self.spark, f"{self._commit_dir()}/{version:010d}.json", json.dumps(record))
+
+
+class Snapshots(Commits):
+    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, T.StructType],
+                 keep_versions: int = 2, partition_by: Mapping[str, str] | None = None):
+        super().__init__(spark, path)
+        self.partition_by = dict(partition_by or {})    # dataset -> column its folders are split by
+        self.schemas = dict(schemas)
+        self.keep_versions = max(1, keep_versions)
+        self._written: list[int] = []    # versions this object wrote in this run
+
+    def _version_dir(self, version: int) -> str:
+        return f"{self.path}/v{version:010d}"
+
     def meta(self) -> dict:
         return dict(self.record()["meta"])
 
@@ -84,22 +103,16 @@ class Snapshots:
         """
         if set(frames) != set(self.schemas):
             raise ValueError(f"a commit writes every dataset: {sorted(self.schemas)}")
-        current = self.record()
         if batch_id is not None and self.is_applied(batch_id):
             return False
-        version = 0 if current["version"] is None else current["version"] + 1
+        version = self._next_version()
         for name, df in frames.items():
             columns = [F.col(f.name).cast(f.dataType) for f in self.schemas[name].fields]
             writer = df.select(*columns).write.mode("overwrite")
             if name in self.partition_by:
                 writer = writer.partitionBy(self.partition_by[name])
             writer.parquet(f"{self._version_dir(version)}/{name}")
-        merged_meta = dict(current["meta"])
-        merged_meta.update(meta or {})
-        record = {"version": version, "meta": merged_meta,
-                  "last_batch": batch_id if isinstance(batch_id, int) else current["last_batch"],
-                  "loads": current["loads"] + ([batch_id] if isinstance(batch_id, str) else [])}
-        fs.write_text(self.spark, f"{self._commit_dir()}/{version:010d}.json", json.dumps(record))
+        self._commit({"meta": {**self.meta(), **(meta or {})}}, batch_id)
         self._written.append(version)
         self._drop_old(version)
         return True

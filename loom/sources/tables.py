@@ -55,6 +55,14 @@ DEPARTMENTS = T.StructType([
     T.StructField("dno", T.LongType()),
 ])
 
+STAFF_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("employee_id", T.LongType()),
+    T.StructField("dno", T.LongType()),
+    T.StructField("effective_at", T.TimestampType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "follows": FOLLOWS,
     "graph_lines": GRAPH_LINES,
@@ -67,6 +75,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "keyed_values": KEYED_VALUES,
     "employees": EMPLOYEES,
     "departments": DEPARTMENTS,
+    "staff_changes": STAFF_CHANGES,
 }
 
 

@@ -18,14 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from loom.functions.timing import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, is_late
 from loom.operators import follows as ops
 from loom.sources import fs
-from loom.sources.keyed_table import KeyedTable, Snapshots, merge_by_key
+from loom.sources.change_log import ChangeLog
+from loom.sources.keyed_table import Snapshots, merge_by_key
 from loom.sources.tables import FOLLOWS, stream_parquet
 from loom.streaming.batches import read_batches, start, write_batch
 
 COUNTS = T.StructType([T.StructField("follower_id", T.LongType()),
                        T.StructField("degree", T.LongType())])
-HISTOGRAM = T.StructType([T.StructField("degree", T.LongType()),
-                          T.StructField("n_users", T.LongType())])
 EVENT_KEY = ["user_id", "follower_id", "followed_at"]
 EVENTS = T.StructType([T.StructField("user_id", T.LongType()),
                        T.StructField("follower_id", T.LongType()),
@@ -62,58 +61,25 @@ def quarantined(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # -- running counts ----------------------------------------------------------
 
-def counts_table(spark: SparkSession, state_dir: str) -> KeyedTable:
-    return KeyedTable(spark, state_dir, ["follower_id"], COUNTS)
+def counts_table(spark: SparkSession, state_dir: str) -> ChangeLog:
+    return ChangeLog(spark, state_dir, ["follower_id"], COUNTS, {"degree": "sum"})
 
 
 def follow_counts_stream(source: DataFrame, state_dir: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep ``follower_id, degree`` current: each micro-batch's counts are
-    added to the stored table by an upsert tagged with the batch id."""
+    """Keep ``follower_id, degree`` current: each micro-batch's counts are stored as
+    changes, which add up when the table is read. The degree histogram follows from it
+    (``current_histogram``)."""
     table = counts_table(source.sparkSession, state_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(ops.follow_counts(batch), {"degree": "sum"}, batch_id=batch_id)
+        table.append(ops.follow_counts(batch), batch_id)
     return start(source.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
-def degree_store(spark: SparkSession, state_dir: str) -> Snapshots:
-    return Snapshots(spark, state_dir, {"counts": COUNTS, "histogram": HISTOGRAM})
-
-
-def degree_distribution_stream(source: DataFrame, state_dir: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Keep the follower degree histogram current.
-
-    The state is the per-follower counts. For each micro-batch, the followers
-    it touches move from their old degree to the new one: the histogram gets
-    -1 at the old and +1 at the new degree, and counts and histogram are
-    committed together.
-    """
-    store = degree_store(source.sparkSession, state_dir)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if store.is_applied(batch_id):
-            return
-        delta = ops.follow_counts(batch).withColumnRenamed("degree", "added")
-        old = store.read("counts").withColumnRenamed("degree", "before")
-        joined = (old.join(delta, "follower_id", "full_outer")
-                  .select("follower_id", "before", "added",
-                          (F.coalesce("before", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("degree"))
-                  .persist())
-        try:
-            moved = joined.filter(F.col("added").isNotNull())
-            changes = (moved.filter(F.col("before").isNotNull())
-                       .select(F.col("before").alias("degree"), F.lit(-1).cast("long").alias("n_users"))
-                       .unionByName(moved.select("degree", F.lit(1).cast("long").alias("n_users")))
-                       .groupBy("degree").agg(F.sum("n_users").alias("n_users")))
-            histogram = (merge_by_key(store.read("histogram"), changes, ["degree"], {"n_users": "sum"})
-                         .filter(F.col("n_users") != 0))
-            store.commit({"counts": joined.select("follower_id", "degree"), "histogram": histogram},
-                         batch_id=batch_id)
-        finally:
-            joined.unpersist()
-    return start(source.writeStream.foreachBatch(apply), checkpoint, available_now)
+def current_histogram(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``degree, n_users`` of the counts stored by ``follow_counts_stream``."""
+    return ops.degree_histogram(counts_table(spark, state_dir).read())
 
 
 # -- daily follower growth ---------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loom.operators import follows as follow_ops
 from loom.operators import relational as relational_ops
-from loom.sources.keyed_table import KeyedTable
+from loom.sources.change_log import ChangeLog
 from loom.streaming.batches import start
 
 SUMS = T.StructType([T.StructField("key", T.LongType()),
@@ -18,8 +18,8 @@ SUMS = T.StructType([T.StructField("key", T.LongType()),
                      T.StructField("n_values", T.LongType())])
 
 
-def mean_table(spark: SparkSession, state_dir: str) -> KeyedTable:
-    return KeyedTable(spark, state_dir, ["key"], SUMS)
+def mean_table(spark: SparkSession, state_dir: str) -> ChangeLog:
+    return ChangeLog(spark, state_dir, ["key"], SUMS, {"total": "sum", "n_values": "sum"})
 
 
 def group_mean_stream(source: DataFrame, state_dir: str, checkpoint: str,
@@ -30,11 +30,11 @@ def group_mean_stream(source: DataFrame, state_dir: str, checkpoint: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         sums = (batch.filter(F.col("value").isNotNull()).groupBy("key")
                 .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_values")))
-        table.upsert(sums, {"total": "sum", "n_values": "sum"}, batch_id=batch_id)
+        table.append(sums, batch_id)
     return start(source.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
-def current_means(table: KeyedTable) -> DataFrame:
+def current_means(table: ChangeLog) -> DataFrame:
     return table.read().select("key", (F.col("total") / F.col("n_values")).alias("mean"), "n_values")
 
 
@@ -53,14 +53,12 @@ EDGES = T.StructType([T.StructField("user_id", T.LongType()),
                       T.StructField("n_rows", T.LongType())])
 
 
-def edge_table(spark: SparkSession, path: str) -> KeyedTable:
+def edge_table(spark: SparkSession, path: str) -> ChangeLog:
     """The distinct follow-edge table keyed by (user_id, follower_id)."""
-    return KeyedTable(spark, path, ["user_id", "follower_id"], EDGES)
+    return ChangeLog(spark, path, ["user_id", "follower_id"], EDGES, {"first_followed_at": "min", "n_rows": "sum"})
 
 
-def merge_follow_batch(table: KeyedTable, follows: DataFrame, batch_id: str) -> bool:
-    """Merge a batch of follow rows into the edge table by upsert on the key:
-    earliest event time and row counts add up. A batch id merged before is
-    ignored, so reloading a batch changes nothing."""
-    summary = follow_ops.edge_summary(follows)
-    return table.upsert(summary, {"first_followed_at": "min", "n_rows": "sum"}, batch_id=batch_id)
+def merge_follow_batch(table: ChangeLog, follows: DataFrame, batch_id: str) -> bool:
+    """Add a batch of follow rows to the edge table: the earliest event time counts and
+    row counts add up. A batch id merged before is ignored, so reloading a batch changes nothing."""
+    return table.append(follow_ops.edge_summary(follows), batch_id)

@@ -7,6 +7,8 @@ import os
 
 import duckdb
 
+from loom.session import fresh_dir
+
 TABLES = ["follows", "graph_lines", "m_entries", "n_entries", "points", "centroids",
           "keyed_values", "employees", "departments", "dense_m", "dense_n", "staff_changes"]
 
@@ -58,3 +60,8 @@ def check_query(spark, query, sql: str, data_dir: str, rel: float = 1e-9):
     rows = df.collect()
     assert_same_rows(rows, duck(data_dir, sql), rel)
     return df
+
+
+def local_dir(spark, purpose: str) -> str:
+    """A new scratch folder as a path for Python's own file functions; the tests run on one machine."""
+    return fresh_dir(spark, purpose).removeprefix("file:")

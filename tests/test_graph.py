@@ -118,8 +118,8 @@ def test_resume_continues_after_last_complete_round(spark, small_dir):
 
 
 def _tmp(spark):
-    from loom.session import fresh_dir
-    return fresh_dir(spark, "test")
+    from tests.compare import local_dir
+    return local_dir(spark, "test")
 
 
 def test_incomplete_round_is_redone(spark, small_dir):

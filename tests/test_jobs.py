@@ -9,13 +9,12 @@ from loom.plans import follows as follow_plans
 from loom.plans import jobs
 from loom.plans import matrix as matrix_plans
 from loom.plans import relational as relational_plans
-from loom.session import fresh_dir
 from loom.sources.tables import table_path
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_rows, duck, local_dir
 
 
 def _dirs(spark):
-    base = fresh_dir(spark, "test-job")
+    base = local_dir(spark, "test-job")
     return f"{base}/temp", f"{base}/out"
 
 

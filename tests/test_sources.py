@@ -9,17 +9,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
 from loom.operators import graph as graph_ops
-from loom.session import fresh_dir
 from loom.sources.keyed_table import KeyedTable
 from loom.sources.sinks import write_sorted_tsv
 from loom.sources.stages import reuse_or_build, save_stage
 from loom.sources.text import read_adjacency_text, read_delimited, split_adjacency
+from tests.compare import local_dir
 
 PAIR = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
 
 def _text(spark, lines, name="in.txt"):
-    folder = fresh_dir(spark, "test-text")
+    folder = local_dir(spark, "test-text")
     os.makedirs(folder)
     path = os.path.join(folder, name)
     with open(path, "w", encoding="utf-8") as fh:
@@ -65,11 +65,11 @@ def test_adjacency_text_keeps_file_order_across_splits(spark):
 
 def test_sorted_tsv_and_stage_round_trip(spark):
     df = spark.createDataFrame([(3, 1), (1, 7), (20, 2), (2, 5)], PAIR)
-    out = fresh_dir(spark, "test-tsv")
+    out = local_dir(spark, "test-tsv")
     write_sorted_tsv(df, out, ["a"], ["b"])
     back = read_delimited(spark, out, PAIR, sep="\t")
     assert back.collect() == [(1, 7), (2, 5), (3, 1), (20, 2)]
-    stage = fresh_dir(spark, "test-stage")
+    stage = local_dir(spark, "test-stage")
     assert sorted(save_stage(df, stage).collect()) == sorted(df.collect())
     calls = []
     again, reused = reuse_or_build(spark, stage, lambda: calls.append(1) or df)
@@ -79,7 +79,7 @@ def test_sorted_tsv_and_stage_round_trip(spark):
 def test_keyed_table_rules_and_batch_ledger(spark):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("total", T.LongType()),
                            T.StructField("low", T.LongType()), T.StructField("last", T.LongType())])
-    table = KeyedTable(spark, fresh_dir(spark, "test-keyed"), ["k"], schema)
+    table = KeyedTable(spark, local_dir(spark, "test-keyed"), ["k"], schema)
     rules = {"total": "sum", "low": "min", "last": "replace"}
     assert table.upsert(spark.createDataFrame([(1, 5, 5, 5), (2, 1, 1, 1)], schema), rules, "b1")
     assert table.upsert(spark.createDataFrame([(1, 2, 2, 2), (3, 9, 9, 9)], schema), rules, "b2")
@@ -90,7 +90,7 @@ def test_keyed_table_rules_and_batch_ledger(spark):
 
 def test_keyed_table_keeps_only_the_last_number_of_a_stream(spark):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
-    table = KeyedTable(spark, fresh_dir(spark, "test-numbered"), ["k"], schema)
+    table = KeyedTable(spark, local_dir(spark, "test-numbered"), ["k"], schema)
     one = spark.createDataFrame([(1, 1)], schema)
     assert [table.upsert(one, {"n": "sum"}, batch) for batch in (0, 1, 1, 0, 2, "load")] == [
         True, True, False, False, True, True]

@@ -15,13 +15,12 @@ from loom.plans import follows as follow_plans
 from loom.plans import matrix as matrix_plans
 from loom.plans import relational as relational_plans
 from loom.plans import streams
-from loom.session import fresh_dir
 from loom.sources.tables import FOLLOWS, read_table, stream_parquet
 from loom.streaming import follows as follow_streams
 from loom.streaming import matrix as matrix_streams
 from loom.streaming import tables as table_streams
 from loom.streaming.batches import run_until_caught_up
-from tests.compare import assert_same_rows, check_query, duck
+from tests.compare import assert_same_rows, check_query, duck, local_dir
 
 EXACT = [
     (streams.follows_ingest_stream, streams.FOLLOWS_INGEST_SQL, 1e-9),
@@ -79,7 +78,7 @@ def _forget_last_commit(checkpoint: str) -> None:
 
 
 def _staged_run(spark, odd_dir, start_query):
-    base = fresh_dir(spark, "test-stream")
+    base = local_dir(spark, "test-stream")
     landing = f"{base}/landing"
     hidden = f"{base}/later"
     os.makedirs(landing)
@@ -99,9 +98,9 @@ def _staged_run(spark, odd_dir, start_query):
 
 
 def test_counts_survive_restart_and_replay(spark, odd_dir):
-    base = _staged_run(spark, odd_dir, lambda src, b, ck: follow_streams.degree_distribution_stream(
+    base = _staged_run(spark, odd_dir, lambda src, b, ck: follow_streams.follow_counts_stream(
         src, f"{b}/state", ck))
-    got = follow_streams.degree_store(spark, f"{base}/state").read("histogram").collect()
+    got = follow_streams.current_histogram(spark, f"{base}/state").collect()
     assert_same_rows(got, duck(odd_dir, follow_plans.DEGREE_DISTRIBUTION_SQL))
 
 
@@ -148,13 +147,13 @@ def _finish(spark, base, start_query):
 def test_upserts_ignore_repeated_batches(spark, odd_dir):
     m = read_table(spark, odd_dir, "m_entries")
     n = read_table(spark, odd_dir, "n_entries")
-    table = matrix_streams.product_table(spark, fresh_dir(spark, "test-upsert"))
+    table = matrix_streams.product_table(spark, local_dir(spark, "test-upsert"))
     assert matrix_streams.apply_m_batch(table, m.filter("i < 10000500"), n, "low")
     assert matrix_streams.apply_m_batch(table, m.filter("i >= 10000500"), n, "high")
     assert not matrix_streams.apply_m_batch(table, m.filter("i < 10000500"), n, "low")
     assert_same_rows(table.read().collect(), duck(odd_dir, matrix_plans.MATRIX_PRODUCT_SQL))
 
-    edges = table_streams.edge_table(spark, fresh_dir(spark, "test-edges"))
+    edges = table_streams.edge_table(spark, local_dir(spark, "test-edges"))
     follows = read_table(spark, odd_dir, "follows")
     cut = "loaded_at < timestamp'2026-03-15 00:00:00'"
     table_streams.merge_follow_batch(edges, follows.filter(cut), "early")
@@ -167,7 +166,7 @@ def test_streaming_kmeans_matches_a_plain_simulation(spark, small_dir):
     from loom.operators import clustering as cluster_ops
     from loom.sources.tables import POINTS
     from loom.streaming import clustering as cluster_streams
-    base = fresh_dir(spark, "test-skm")
+    base = local_dir(spark, "test-skm")
     landing = f"{base}/landing"
     os.makedirs(landing)
     table = pq.read_table(os.path.join(small_dir, "points.parquet")).sort_by("point_id")
@@ -209,7 +208,7 @@ def test_late_rows_correct_the_growth_history(spark):
     def rows(*events):
         return spark.createDataFrame(
             [(u, f, dt.datetime(2026, 1, day, 12, tzinfo=dt.timezone.utc), None) for u, f, day in events], FOLLOWS)
-    store = follow_streams.growth_store(spark, fresh_dir(spark, "test-growth"))
+    store = follow_streams.growth_store(spark, local_dir(spark, "test-growth"))
     assert follow_streams.add_to_growth(store, rows((1, 10, 5), (1, 11, 6), (1, 1, 2)), "a")
     assert follow_streams.add_to_growth(store, rows((1, 11, 3), (1, 10, 7), (1, 12, 6)), "b")
     assert not follow_streams.add_to_growth(store, rows((1, 13, 1)), "a")
