@@ -56,7 +56,7 @@ def bfs_first_round(spark: SparkSession, data_dir: str) -> DataFrame:
     stage_dir = fresh_dir(spark, "bfs-first-round")
     parsed = save_stage(_split(spark, data_dir)[0], f"{stage_dir}/parsed")
     seeds = save_stage(ops.seed_vertices(parsed, SEEDS), f"{stage_dir}/seeds")
-    return ops.expand_frontier(seeds, ops.adjacency_to_edges(parsed), seeds, 1)
+    return ops.expand_frontier(seeds, ops.adjacency_to_edges(parsed), [seeds], 1)
 
 
 def adjacency_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

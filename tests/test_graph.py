@@ -3,6 +3,7 @@ for the parsing rules and the tie rules, and a plain BFS as a second oracle."""
 
 from __future__ import annotations
 
+import random
 from collections import deque
 
 import pytest
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from loom.operators import graph as ops
 from loom.operators.skew import deal_edges, split_join
 from loom.plans import graph as plans
+from loom.sources.buckets import bucketed_stages
 from loom.sources.tables import GRAPH_LINES
 from loom.sources.text import split_adjacency
-from tests.compare import assert_same_rows, check_query
+from tests.compare import assert_same_rows, check_query, local_dir
 
 EXACT = [
     (plans.parse_adjacency, plans.PARSE_ADJACENCY_SQL),
@@ -118,7 +120,6 @@ def test_resume_continues_after_last_complete_round(spark, small_dir):
 
 
 def _tmp(spark):
-    from tests.compare import local_dir
     return local_dir(spark, "test")
 
 
@@ -206,3 +207,33 @@ def test_later_rounds_do_not_shuffle_the_edges(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         dealt.release()
+
+
+def test_a_round_shuffles_only_its_offers(spark):
+    work_dir = local_dir(spark, "test-buckets")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with bucketed_stages(spark) as save:
+            edges = save(spark.range(5000).selectExpr("id % 97 as src", "id as dst"), f"{work_dir}/edges", "src")
+            labelled = [save(spark.range(n, 90, 3).selectExpr("id", "id as seed"), f"{work_dir}/{n}", "id")
+                        for n in range(3)]
+            reached = ops.expand_frontier(labelled[2], edges, labelled, 3)
+            plan = reached._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange") == 1 and "partial_min(seed" in plan
+            assert reached.count() == sum(1 for i in range(90, 5000) if i % 97 < 90 and i % 97 % 3 == 2)
+        assert not [t for t in spark.catalog.listTables() if t.name.startswith("loom_")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_hubs_give_the_same_labels(spark):
+    rng = random.Random(12)
+    pairs = [(rng.choice([1, 2, rng.randrange(300)]), rng.randrange(300)) for _ in range(1500)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    seeds = spark.createDataFrame([(1, 1, 0), (50, 50, 0), (7, 7, 0)], ops.ROUND_SCHEMA)
+    labels = []
+    for hub_edges in (10, 1_000_000):
+        run = ops.grow_partitions(spark, edges, seeds, local_dir(spark, "test-hubs"), hub_edges=hub_edges)
+        labels.append(sorted(ops.read_rounds(spark, run.stage_dir, run.last_round).collect()))
+    assert labels[0] == labels[1] and len(labels[0]) > 100
