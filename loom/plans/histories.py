@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loom.operators.activity import activity_over_days
 from loom.operators.histories import degree_history
 from loom.session import fresh_dir
 from loom.sources.tables import read_table
@@ -27,6 +28,14 @@ def degree_distribution_history(spark: SparkSession, data_dir: str) -> DataFrame
     return degree_history(log.read())
 
 
+def follower_activity_28_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the accounts that followed or were followed in the last 28 days, and how late rows arrive."""
+    log = stores.activity_log(spark, fresh_dir(spark, "follower-activity"))
+    for load, rows in _loads(read_table(spark, data_dir, "follows"), "loaded_at").items():
+        stores.add_activity(log, rows, load)
+    return activity_over_days(log.read(), days=28)
+
+
 def staff_department_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who worked in which department and when, from the feed of staff changes."""
     base = fresh_dir(spark, "staff-history")

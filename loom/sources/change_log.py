@@ -23,19 +23,20 @@ from pyspark.sql import types as T
 from loom.sources import fs
 from loom.sources.keyed_table import Commits
 
-_RULES = {"sum": F.sum, "min": F.min, "max": F.max}
+#: How the changes of a column combine. The last two are for sketches of distinct values and of quantiles.
+_RULES = {"sum": F.sum, "min": F.min, "max": F.max, "distinct": F.hll_union_agg, "quantiles": F.kll_merge_agg_double}
 
 
 class ChangeLog(Commits):
     """A table with one row per ``keys``; ``rules`` says how each other column of
-    ``schema`` combines its changes: sum, min or max."""
+    ``schema`` combines its changes: sum, min, max, distinct or quantiles."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType,
                  rules: Mapping[str, str], fold_after: int = 8):
         super().__init__(spark, path)
         self.keys, self.schema, self.rules, self.fold_after = list(keys), schema, dict(rules), fold_after
         if {*self.keys, *self.rules} != set(schema.names) or not set(self.rules.values()) <= set(_RULES):
-            raise ValueError("every column is a key or has a rule out of sum, min and max")
+            raise ValueError(f"every column is a key or has one of the rules {sorted(_RULES)}")
 
     def _combined(self, changes: DataFrame) -> DataFrame:
         found = changes.groupBy(*self.keys).agg(*(_RULES[rule](c).alias(c) for c, rule in self.rules.items()))

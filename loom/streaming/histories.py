@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loom.operators import histories as ops
+from loom.operators.activity import daily_summaries
 from loom.sources.change_log import ChangeLog
 from loom.sources.stages import save_stage
 from loom.sources.tables import STAFF_CHANGES
@@ -19,6 +20,18 @@ ENTRIES = T.StructType([
     T.StructField("employee_id", T.LongType()), T.StructField("effective_at", T.TimestampType()),
     T.StructField("entry", T.StructType([STAFF_CHANGES["change_id"], STAFF_CHANGES["loaded_at"], STAFF_CHANGES["dno"]]))])
 
+DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("followers", T.BinaryType()),
+                      T.StructField("followed", T.BinaryType()), T.StructField("delays", T.BinaryType())])
+
+
+def activity_log(spark: SparkSession, path: str) -> ChangeLog:
+    """A summary of the follow rows of each day; late rows are merged into the days they belong to."""
+    return ChangeLog(spark, path, ["day"], DAILY, {"followers": "distinct", "followed": "distinct", "delays": "quantiles"})
+
+
+def add_activity(log: ChangeLog, follows: DataFrame, load: str) -> bool:
+    return log.append(daily_summaries(follows), load)
+
 
 def monthly_log(spark: SparkSession, path: str) -> ChangeLog:
     """Follow rows per follower and month of arrival; ``degree_history`` of it shows every month."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 from pyspark.sql import types as T
 
+from loom.operators.activity import activity_over_days, daily_summaries
 from loom.operators.histories import degree_history
 from loom.plans import histories as plans
 from loom.session import fresh_dir
@@ -83,3 +85,44 @@ def test_a_month_without_loads_repeats_the_one_before(spark):
     got = sorted((str(r.month), r.degree, r.n_users) for r in degree_history(counts).collect())
     assert got == [(f"2026-0{m}-01", d, 1) for m in (1, 2, 3) for d in (1, 2)] + [("2026-04-01", 2, 2)]
     assert degree_history(counts.where("n > 9")).count() == 0
+
+
+def _exact_activity(data_dir):
+    """Distinct accounts and all delays of every 28-day range, counted in full."""
+    return duck(data_dir, """
+        WITH r AS (SELECT CAST(timezone('UTC', followed_at) AS DATE) AS day, user_id, follower_id,
+                          (epoch_us(loaded_at) - epoch_us(followed_at)) / 1e6 AS delay
+                   FROM follows WHERE follower_id IS NOT NULL AND followed_at IS NOT NULL),
+        days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM r)
+        SELECT d.day, count(DISTINCT follower_id), count(DISTINCT user_id), list(delay ORDER BY delay)
+        FROM days d LEFT JOIN r ON r.day BETWEEN d.day - 27 AND d.day GROUP BY d.day""")
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_activity_is_close_to_full_counts(spark, odd_dir, small_dir, folder):
+    data_dir = odd_dir if folder == "odd" else small_dir
+    got = {r.day: r for r in plans.follower_activity_28_days(spark, data_dir).collect()}
+    want = _exact_activity(data_dir)
+    assert set(got) == {day for day, *_ in want}
+    for day, followers, followed, delays in want:
+        row = got[day]
+        assert abs(row.n_followers - followers) <= max(2, followers * .05)
+        assert abs(row.n_followed - followed) <= max(2, followed * .05)
+        delays = [d for d in delays if d is not None]
+        if delays:
+            rank, slack = math.ceil(.95 * len(delays)), .01 * len(delays)
+            near = delays[math.ceil(rank - slack) - 1:math.floor(rank + slack)]
+            assert near[0] * (1 - 1e-6) <= row.delay_p95 <= near[-1] * (1 + 1e-6)
+        else:
+            assert row.delay_p95 is None
+
+
+def test_activity_of_few_rows_is_exact(spark):
+    rows = [(1, 2, "2026-01-01 10:00:00", s) for s in range(1, 21)] + [(1, 3, "2026-03-01 00:00:00", 7)]
+    follows = spark.createDataFrame(rows, "user_id long, follower_id long, t string, s int").selectExpr(
+        "user_id", "follower_id", "cast(t as timestamp) as followed_at",
+        "cast(t as timestamp) + make_dt_interval(0, 0, 0, s) as loaded_at")
+    got = {str(r.day): tuple(r)[1:] for r in activity_over_days(daily_summaries(follows)).collect()}
+    assert len(got) == 60 and got["2026-01-01"] == got["2026-01-28"] == (1, 1, 19.0)
+    assert got["2026-01-29"] == (0, 0, None) and got["2026-03-01"] == (1, 1, 7.0)
+    assert activity_over_days(daily_summaries(follows.where("user_id > 9"))).count() == 0
