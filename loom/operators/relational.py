@@ -3,8 +3,8 @@
 Strings are carried exactly as stored: no trimming, case folding or Unicode
 normalisation, and they play no part in matching. A NULL department number
 matches nothing. The departments side is usually small and is broadcast when
-Spark's size check allows; otherwise the join is a sort-merge join whose
-skewed partitions (one department holding many employees) are split.
+Spark's size check allows. A number shared by many employees and many departments is
+split over tasks by the pairs it makes.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loom.operators.skew import split_join
+
 
 def group_mean(values: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """``key, mean, n_values`` over non-NULL values; copies count separately."""
@@ -27,7 +29,9 @@ def employee_departments(employees: DataFrame, departments: DataFrame) -> DataFr
         "dno", F.col("name").alias("ename"), "address")
     dept = departments.filter(F.col("dno").isNotNull()).select(
         "dno", F.col("name").alias("dname"))
-    return emp.join(dept, "dno").select("dno", "ename", "dname", "address")
+    # The rows of a stream are joined as they arrive; its keys cannot be counted first.
+    pairs = emp.join(dept, "dno") if employees.isStreaming else split_join(emp, dept, "dno")
+    return pairs.select("dno", "ename", "dname", "address")
 
 
 def equi_join(employees: DataFrame, departments: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from loom.operators import follows as follow_ops
 from loom.operators import graph as graph_ops
 from loom.operators import matrix as matrix_ops
 from loom.operators import relational as relational_ops
+from loom.session import fresh_dir
 from loom.sources import fs
 from loom.sources.sinks import write_lines, write_sorted_tsv
 from loom.sources.stages import reuse_or_build, save_stage
@@ -161,7 +162,8 @@ def _join_inputs(spark: SparkSession, employees_path: str, departments_path: str
 def run_employee_department_join(spark: SparkSession, employees_path: str,
                                  departments_path: str, output_dir: str) -> JobReport:
     """Equi-join on department number: ``dno<TAB>ename dname`` in ascending dno."""
-    matches = relational_ops.equi_join(*_join_inputs(spark, employees_path, departments_path))
+    matches = save_stage(relational_ops.equi_join(*_join_inputs(spark, employees_path, departments_path)),
+                         fresh_dir(spark, "matches"))
     line = F.concat_ws("\t", F.col("dno").cast("string"),
                        F.concat(F.col("ename"), F.lit(" "), F.col("dname")))
     write_lines(matches.select("dno", line.alias("line")), output_dir, "line", order_by=["dno", "line"])

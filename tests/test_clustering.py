@@ -3,11 +3,13 @@ hand-made tie cases, and the laws of the converged and fitted results."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from loom.operators import clustering as ops
+from loom.operators.summaries import summarise_points
 from loom.plans import clustering as plans
-from loom.sources.tables import POINTS
+from loom.sources.tables import POINTS, read_table
 from tests.compare import check_query, duck
 
 EXACT = [
@@ -86,3 +88,38 @@ def test_many_centres(spark):
     points = _points(spark, [(4999.2, 0.0), (10.4, 3.0), (1023.5, 0.0)])
     got = {r.point_id: r.cid for r in ops.assign_nearest(points, centres).collect()}
     assert got == {0: 4999, 1: 10, 2: 1023}
+
+
+def _costs(points, summary, centres):
+    """The centres' cost over all points and over the weighted summary."""
+    best = lambda rows: ((rows[:, None, :2] - np.array(centres)[None]) ** 2).sum(axis=2).min(axis=1)
+    return best(points).sum(), best(summary) @ summary[:, 2]
+
+
+def test_summary_costs_any_clustering_the_same(spark, small_dir, odd_dir, mid_dir):
+    rng = np.random.default_rng(5)
+    for data_dir, rows in ((odd_dir, 10_000), (mid_dir, 10_000), (mid_dir, 3000)):
+        table = ops.usable_points(read_table(spark, data_dir, "points"))
+        points = np.array(table.select("x", "y").collect())
+        summary = np.array((plans.points_summary(spark, data_dir) if rows == 10_000 else
+                            summarise_points(table.repartition(5), rows)).collect())
+        assert len(summary) <= rows and (summary[:, 2] > 0).all()
+        assert summary[:, 2].sum() == pytest.approx(len(points), rel=1e-6)
+        sets = [[c[1:] for c in ops.collect_centres(read_table(spark, data_dir, "centroids"))],
+                [c[1:] for c in ops.fit(table).final],
+                *(points[rng.choice(len(points), k)] for k in (1, 2, 10, 100)), rng.uniform(0, 100, (50, 2))]
+        for centres in sets:
+            whole, short = _costs(points, summary, centres)
+            assert short == pytest.approx(whole, rel=.1)
+
+
+def test_summaries_of_many_equal_points(spark):
+    points = spark.range(5000).selectExpr("id as point_id", "double(id % 3) as x", "1.0D as y")
+    assert sorted(map(tuple, summarise_points(points, 10).collect())) == [(0, 1, 1667), (1, 1, 1667), (2, 1, 1666)]
+    assert summarise_points(points.where("x > 9"), 10).count() == 0
+
+
+def test_fit_has_as_many_centres_as_differing_points_allow(spark):
+    points = ops.usable_points(_points(spark, [(i % 7, i % 2) for i in range(200)]))
+    assert len(ops.initial_centres(points, 12)) == 12
+    assert len(ops.initial_centres(points, 40)) == 14

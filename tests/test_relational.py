@@ -39,3 +39,11 @@ def test_join_is_many_to_many_and_drops_nulls(spark):
     assert sorted(r.name for r in ops.employees_without_department(emp, dept).collect()) == [" Ed ", "Di"]
     assert sorted(ops.department_headcount(emp, dept).collect()) == [
         ("Art", 2, 1), ("Lab", 1, 2), ("Law", 3, 0), ("Ops", 1, 2)]
+
+
+def test_a_number_shared_on_both_sides_is_split(spark):
+    employees = spark.range(3000).selectExpr("concat('e', id) as name", "7L as dno", "'a' as address")
+    departments = spark.range(2000).selectExpr("concat('d', id) as name", "7L as dno")
+    pairs = ops.equi_join(employees, departments)
+    assert pairs.count() == 6_000_000
+    assert "_left" in pairs._jdf.queryExecution().optimizedPlan().toString()
