@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from loom.operators import follows as follow_ops
 from loom.operators import graph as ops
+from loom.operators.balance import balanced_split
 from loom.operators.components import connected_components
 from loom.operators.partitioning import spread
+from loom.operators.spread_seeds import spread_seeds
 from loom.session import fresh_dir
 from loom.sources.stages import reuse_or_build, save_stage
 from loom.sources.tables import read_table
@@ -138,6 +140,48 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("vertex").alias("id"), "component")
 
 
+def _two_way(spark: SparkSession, data_dir: str, stage_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``id``: every id in a valid line; ``src, dst``: each link between two different ids, once per direction."""
+    parsed = _split(spark, data_dir)[0]
+    named = save_stage(parsed.select("id", F.explode(F.concat("adjacent", F.array("id"))).alias("other")).distinct(),
+                       f"{stage_dir}/named")
+    ends = named.select(F.explode(F.array(F.struct(F.col("id").alias("src"), F.col("other").alias("dst")),
+                                          F.struct(F.col("other").alias("src"), F.col("id").alias("dst")))).alias("e"))
+    links = save_stage(ends.select("e.*").where("src <> dst").distinct(), f"{stage_dir}/links")
+    return named.select(F.col("other").alias("id")).distinct(), links
+
+
+def balanced_graph_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex with one of ten parts of nearly equal size that few links leave.
+
+    Each part's size and the number of links between parts are saved as a report.
+    """
+    stage_dir = fresh_dir(spark, "balanced-partition")
+    vertices, links = _two_way(spark, data_dir, stage_dir)
+    split = balanced_split(spark, vertices, links, stage_dir, SEEDS)
+    save_stage(spark.createDataFrame([(part, size, split.cut) for part, size in enumerate(split.sizes)],
+                                     "part int, n_vertices long, cut long"), f"{stage_dir}/report")
+    return split.parts
+
+
+def spread_seed_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten seeds far apart in the largest component, each with the number of vertices nearest to it."""
+    stage_dir = fresh_dir(spark, "spread-seeds")
+    vertices, links = _two_way(spark, data_dir, stage_dir)
+    members = save_stage(connected_components(
+        links.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+        .union(vertices.select("id", F.col("id").alias("v"))), f"{stage_dir}/components"), f"{stage_dir}/members")
+    largest = members.groupBy("component").count().orderBy(F.desc("count"), "component").limit(1)
+    inside = save_stage(members.join(F.broadcast(largest), "component").select(F.col("vertex").alias("id")),
+                        f"{stage_dir}/inside")
+    # A link never leaves its component.
+    links = links.join(inside.withColumnRenamed("id", "src"), "src", "left_semi")
+    found = spread_seeds(spark, inside, links, stage_dir, SEEDS)
+    seeds = spark.createDataFrame(found.seeds, "rank int, seed long, hops int")
+    sizes = found.nearest.groupBy("rank").agg(F.count("*").alias("n_vertices"))
+    return seeds.join(sizes, "rank").select("rank", "seed", "hops", "n_vertices")
+
+
 def partition_sizes_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reached vertices per seed and hop count."""
     return ops.partition_sizes_by_depth(bfs_labels(spark, data_dir))
