@@ -10,9 +10,12 @@ threshold for each kind, set on held-out examples, selects what else to redact.
 from __future__ import annotations
 
 import bisect
+import collections
 import functools
+import itertools
 import random
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_DIGITS = re.compile(r"[0-9]+")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 #: What proposes a span, by kind. All repeats are bounded or possessive, so long texts take linear time.
@@ -39,6 +43,9 @@ _CANDIDATES = (
     ("card", re.compile(r"(?<![0-9A-Za-z.])[0-9](?:[ ./-]{0,2}[0-9]){12,18}(?![0-9A-Za-z])")),
     ("phone", re.compile(r"(?<![0-9A-Za-z.])[(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9A-Za-z])")),
 )
+#: Numbers in a row, and how many digits make a card or phone number and in how many groups.
+_NUMBERS = re.compile(r"[0-9]{2,}+(?:[ ()./-]{1,3}[0-9]{2,}+)++")
+_GROUPED = (("card", 13, 19, 5), ("phone", 9, 12, 4))
 #: Words before a span that speak for its kind, and words that speak against any.
 _CUES = {"email": re.compile(r"(?i)e-?mail|contact|write|reach|address"), "ip": re.compile(r"(?i)\bip\b|host|server|addr"),
          "card": re.compile(r"(?i)card|visa|payment|paid|credit"),
@@ -78,22 +85,43 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def candidates(text: str) -> list[tuple[str, int, int]]:
+def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that might be personal data, overlapping ones included."""
-    return [(kind, m.start(), m.end()) for kind, pattern in _CANDIDATES for m in pattern.finditer(text)]
+    for kind, pattern in _CANDIDATES:
+        for m in pattern.finditer(text):
+            yield kind, m.start(), m.end()
+    # Where numbers follow each other, any group of digits may begin one.
+    for run in _NUMBERS.finditer(text):
+        if run.end() - run.start() > 15:
+            yield from _grouped_numbers(text, run.start(), run.end())
+
+
+def _grouped_numbers(text: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    """Spans of whole digit groups between ``start`` and ``end`` that have the size of a card or phone number."""
+    recent: collections.deque[tuple[int, int]] = collections.deque(maxlen=max(g[3] for g in _GROUPED))
+    for group in _DIGITS.finditer(text, start, end):
+        recent.append(group.span())
+        digits = 0
+        for groups, (first, last) in enumerate(reversed(recent), 1):
+            digits += last - first
+            for kind, least, most, limit in _GROUPED:
+                if least <= digits <= most and 1 < groups <= limit:
+                    yield kind, first - (kind == "phone" and text[first - 1:first] == "("), group.end()
 
 
 def features(text: str, kind: str, start: int, end: int) -> list[float]:
     """Format and context of a span, as numbers."""
     span, before = text[start:end], text[max(0, start - 28):start]
     digits = _NOT_DIGIT.sub("", span)
-    groups = re.findall("[0-9]+", span)
+    groups = _DIGITS.findall(span)
     between = _NOT_DIGIT.findall(span.strip("()"))
     return [*(float(kind == k) for k in KINDS), len(span), len(digits), len(groups), max(map(len, groups), default=0),
             min(map(len, groups), default=0), len(set(between)), float(len(digits) > 1 and luhn(digits)),
             float(span[0] == "("), float(span[0] in "0"), float(bool(_CUES[kind].search(before))),
             float(bool(_AGAINST.search(before))), float("@" in span), float(bool(re.search(r"[(\[{]", span))),
-            float(bool(_ENDINGS.search(span))), float(span[:2] in ("19", "20")), float("/" in span)]
+            float(bool(_ENDINGS.search(span))), float(span[:2] in ("19", "20")), float("/" in span),
+            float(before.rstrip(" ()./-")[-1:].isdigit()), float(text[end:end + 4].lstrip(" ()./-")[:1].isdigit()),
+            len(groups[0]) if groups else 0, len(groups[-1]) if groups else 0, float("-" in span), float(" " in span)]
 
 
 def training_examples(count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +151,7 @@ def training_examples(count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray
         "ip": (lambda: ":".join(f"{rng.randrange(1 << 16):x}" for _ in range(8)), ["ip", "host", "server", ""]),
         "card": (card, ["card", "visa", "paid with", "credit card no"]),
         "phone": (lambda: rng.choice([f"({number(3)}) {number(3, 4, join='-')}", "0" + number(3, 6, join=" "),
-                                      number(3, 3, 4, join=rng.choice("-. "))]), ["phone", "call", "tel.", "mobile:"]),
+                                      number(3, 3, 4, join=rng.choice("-. "))]), ["phone", "call", "tel.", "mobile:", ""]),
     }
     other = [lambda: f"{word()} at {word()}. {word()}", lambda: f"{word()} at {word()} . {word()}",
              lambda: f"{word()} at {word()}. {word().title()}{rng.choice(['es', 'de', 'io'])}",
@@ -132,24 +160,29 @@ def training_examples(count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray
              lambda: f"{word()} {number(rng.randint(7, 19))}", lambda: f"total {number(3, 3, 3, join=' ')}",
              lambda: f"{word()} {number(2, 2, 4, join='/')}", lambda: f"{word()} {number(4, 4, 4, 4, join=' ')}",
              lambda: f"serial {number(3, 3, 4, join='-')}", lambda: f"{number(2, 2, 2, 2, 2, 2, join=':')}",
-             lambda: f"{word()} {number(3, 3, 4, join=' ')}"]
+             lambda: f"{word()} {number(3, 3, 4, join=' ')}",
+             lambda: " ".join(map(str, range(rng.randint(0, 5), rng.randint(9, 25))))]
     rows, labels = [], []
     while len(rows) < count:
+        kind, spans = None, set()
         if rng.random() < 0.5:
             kind = rng.choice(KINDS)
             make, cues = private[kind]
-            head = f"{word()} {word()} {rng.choice(cues)} "
-            text, span = head + make(), len(head)
+            text = f"{word()} {word()} {rng.choice(cues)} "
+            for _ in range(rng.choice([1, 1, 2, 3])):
+                item = make()
+                spans.add((len(text), len(text) + len(item)))
+                text += item + rng.choice([" ", " ", ", "])
         else:
-            kind, text, span = None, f"{word()} {word()} {rng.choice(other)()}", None
-        for found, start, end in candidates(f"{text} {word()}"):
+            text = f"{word()} {word()} {rng.choice(other)()} "
+        for found, start, end in candidates(text + word()):
             rows.append(features(text, found, start, end))
-            labels.append(found == kind and abs(start - span) <= 1)
+            labels.append(found == kind and (start, end) in spans)
     return np.array(rows[:count]), np.array(labels[:count], float)
 
 
 @functools.lru_cache(maxsize=2)
-def span_model(examples: int = 6000, precision: float = 0.98) -> tuple[BoostedTrees, dict[str, float]]:
+def span_model(examples: int = 12000, precision: float = 0.98) -> tuple[BoostedTrees, dict[str, float]]:
     """Trees fitted on ``examples`` spans, and for each kind the least score at which
     ``precision`` of as many held-out spans are personal data (over 1 if none is)."""
     model = BoostedTrees().fit(*training_examples(examples, seed=1))
@@ -178,17 +211,18 @@ def _disjoint(spans: list[tuple]) -> list[tuple[int, int]]:
 def find_spans(texts: list[str], model: BoostedTrees, limits: dict[str, float]) -> list[list[tuple]]:
     """``(kind, start, end, base)`` for each text, in order of kind and start."""
     spans = [[(*s, True) for s in base_spans(text)] for text in texts]
-    extra = [(i, *c) for i, text in enumerate(texts) for c in candidates(text)]
-    if extra:
-        scores = model.probability(np.array([features(texts[i], *c) for i, *c in extra]))
-        taken = {i: _disjoint(spans[i]) for i in {e[0] for e in extra}}
-        for at in np.argsort(-scores, kind="stable"):
-            i, kind, start, end = extra[at]
-            if scores[at] >= limits[kind]:
-                place = bisect.bisect_left(taken[i], (end,))
-                if not place or taken[i][place - 1][1] <= start:
-                    taken[i].insert(place, (start, end))
-                    spans[i].append((kind, start, end, False))
+    found = ((i, *c) for i, text in enumerate(texts) for c in dict.fromkeys(candidates(text)))
+    extra = []
+    while some := list(itertools.islice(found, 4096)):
+        scores = model.probability(np.array([features(texts[i], *c) for i, *c in some]))
+        extra += [(-score, *c) for score, c in zip(scores.tolist(), some) if score >= limits[c[1]]]
+    taken = {i: _disjoint(spans[i]) for i in {e[1] for e in extra}}
+    # The best score wins; of equal ones the longer span.
+    for _, i, kind, start, end in sorted(extra, key=lambda e: (e[0], e[1], e[3] - e[4], e[3])):
+        place = bisect.bisect_left(taken[i], (end,))
+        if not place or taken[i][place - 1][1] <= start:
+            taken[i].insert(place, (start, end))
+            spans[i].append((kind, start, end, False))
     return [sorted(s, key=lambda x: (KINDS.index(x[0]), x[1])) for s in spans]
 
 
@@ -202,7 +236,7 @@ def redact(text: str, spans: list[tuple]) -> str:
     return "".join(out) + text[done:]
 
 
-def redact_documents(docs: DataFrame, examples: int = 6000, precision: float = 0.98,
+def redact_documents(docs: DataFrame, examples: int = 12000, precision: float = 0.98,
                      into: str = "private") -> DataFrame:
     """``docs`` with a struct column ``into``: ``text`` without personal data, and the ``spans`` found.
 

@@ -236,6 +236,38 @@ def test_personal_data(spark, empty):
     assert pii.redact_documents(empty).count() == 0
 
 
+def test_neighbouring_numbers_are_found_apart():
+    # The numbers are made up for the test.
+    model, limits = pii.span_model()
+    texts = ["555-123-4567 555-987-6543", "phone (555) 123-4567, (555) 987-6543", "tel. 030 123456 and 040 654321",
+             "paid 4111/1111/1111/1111 5500/0000/0000/0004", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15"]
+    found = pii.find_spans(texts, model, limits)
+    assert [pii.redact(t, f) for t, f in zip(texts, found)] == [
+        "<PHONE> <PHONE>", "phone <PHONE>, <PHONE>", "tel. <PHONE> and <PHONE>", "paid <CARD> <CARD>", texts[-1]]
+
+
+def _plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """The fixed patterns word for word."""
+    found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+              if all(int(p) <= 255 for p in m[0].split("."))]
+    for kind, pattern, least, most in (("card", r"[0-9]([\x20-]?[0-9])+", 16, 19),
+                                       ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 8, 15)):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            if least <= len(digits) <= most and (kind == "phone" or pii.luhn(digits)):
+                found.append((kind, *m.span()))
+    return found
+
+
+def test_fixed_patterns_word_for_word():
+    rng = random.Random(8)
+    pieces = ["@", ".", "a", "-", " ", "+", "(", ")", "1", "25", "255", "256", "0", "é", "%", "4111 1111 1111 1111", "+1 5551"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 16)))
+        assert pii.base_spans(text) == _plain_spans(text), text
+
+
 def test_span_model_on_held_out_examples():
     model, limits = pii.span_model()
     x, y = pii.training_examples(3000, seed=11)
