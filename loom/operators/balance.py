@@ -62,26 +62,28 @@ def balanced_split(spark: SparkSession, vertices: DataFrame, links: DataFrame, w
     rounds, first_cut = 0, None
     try:
         while True:
-            around = dealt.join(parts.withColumnRenamed("id", "src")).groupBy(F.col("dst").alias("id")).agg(*counts)
-            near = save_stage(parts.join(around, "id").select(
-                "id", "part", F.array(*(f"n{p}" for p in range(k))).alias("near")), f"{work_dir}/near-{rounds}")
             sizes = {r.part: r["count"] for r in parts.groupBy("part").count().collect()}
             sizes = [sizes.get(p, 0) for p in range(k)]
-            own = F.get("near", F.col("part"))
-            cut = (near.agg(F.sum(F.aggregate("near", F.lit(0).cast("long"), lambda a, b: a + b) - own)).first()[0]
-                   or 0) // 2
-            first_cut = cut if first_cut is None else first_cut
-            open_parts = [p for p in range(k) if sizes[p] < limit]
             # The greatest count wins, then the least part.
-            options = [F.struct(F.get("near", F.lit(p)).alias("n"), F.lit(-p).alias("to")) for p in open_parts]
+            options = [F.struct(F.col(f"n{p}").alias("n"), F.lit(-p).alias("to")) for p in range(k) if sizes[p] < limit]
             best = F.array_max(F.array(*options)) if options else F.lit(None).cast("struct<n:long,to:int>")
-            wishes = near.select("id", "part", (-best["to"]).alias("to"), (best["n"] - own).alias("gain")).where("gain > 0")
-            table = wishes.groupBy("part", "to").agg(F.sum("gain"), F.count("*")).collect()
-            if sum(r[3] for r in table) <= unsettled * n:
+            near = F.array(*(f"n{p}" for p in range(k)))
+            own = F.get(near, F.col("part"))
+            around = dealt.join(parts.withColumnRenamed("id", "src")).groupBy(F.col("dst").alias("id")).agg(*counts)
+            wishes = save_stage(parts.join(around, "id").select(
+                "id", "part", (-best["to"]).alias("to"), (best["n"] - own).alias("gain"),
+                (sum(F.col(f"n{p}") for p in range(k)) - own).alias("away")), f"{work_dir}/wishes-{rounds}")
+            table = wishes.groupBy("part", "to").agg(
+                F.sum(F.greatest("gain", F.lit(0))).alias("gain"), F.count_if(F.col("gain") > 0).alias("n"),
+                F.sum("away").alias("away")).collect()
+            cut = sum(r.away for r in table) // 2
+            first_cut = cut if first_cut is None else first_cut
+            table = [r for r in table if r.n]
+            if sum(r.n for r in table) <= unsettled * n:
                 return BalancedSplit(parts, sizes, cut, first_cut, rounds)
-            takers = _takers([tuple(r[:3]) for r in table], k)
-            moves = wishes.where(F.col("to").isin(*takers) & ~F.col("part").isin(*takers))
-            coming = {p: sum(r[3] for r in table if r.to == p and r.part not in takers) for p in takers}
+            takers = _takers([(r.part, r.to, r.gain) for r in table], k)
+            moves = wishes.where((F.col("gain") > 0) & F.col("to").isin(*takers) & ~F.col("part").isin(*takers))
+            coming = {p: sum(r.n for r in table if r.to == p and r.part not in takers) for p in takers}
             if any(coming[p] > limit - sizes[p] for p in takers if coming[p]):
                 moves = _admitted(moves, coming, {p: limit - sizes[p] for p in takers}, f"{work_dir}/moves-{rounds}")
             rounds += 1

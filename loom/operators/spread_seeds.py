@@ -25,11 +25,14 @@ class SpreadSeeds:
     nearest: DataFrame                          # id, hops, rank
 
 
-def _walk(save, links: DealtEdges, start: int, nearest: DataFrame, path: str) -> DataFrame:
-    """``id, hops`` for the vertices that are nearer to ``start`` than to any seed in ``nearest``."""
+def _walk(save, links: DealtEdges, start: int, nearest: DataFrame, path: str, farthest: int | None = None) -> DataFrame:
+    """``id, hops`` for the vertices that are nearer to ``start`` than to any seed in ``nearest``.
+
+    ``farthest`` is the greatest number of hops in ``nearest``, where known.
+    """
     spark = nearest.sparkSession
     levels = [save(nearest.where(F.col("id") == start).select("id", F.lit(0).alias("hops")), f"{path}/hops=0", "id")]
-    while not levels[-1].isEmpty():
+    while len(levels) != farthest and not levels[-1].isEmpty():
         hops = len(levels)
         reached = links.join(levels[-1].select(F.col("id").alias("src"))).select(F.col("dst").alias("id")).distinct()
         reached = reached.join(nearest.where(F.col("hops").isNull() | (F.col("hops") > hops)).select("id"), "id")
@@ -59,8 +62,9 @@ def spread_seeds(spark: SparkSession, vertices: DataFrame, links: DataFrame, wor
                 far = _walk(save, dealt, hub.id, nearest, f"{work_dir}/from-hub").orderBy(F.desc("hops"), "id").first()
                 seeds.append((1, far.id, None))
             while seeds:
-                rank, seed, _ = seeds[-1]
-                found = _walk(save, dealt, seed, nearest, f"{work_dir}/from-{rank}").withColumnRenamed("hops", "new")
+                rank, seed, farthest = seeds[-1]
+                found = (_walk(save, dealt, seed, nearest, f"{work_dir}/from-{rank}", farthest)
+                         .withColumnRenamed("hops", "new"))
                 nearest = save(nearest.join(found, "id", "left").select(
                     "id", F.coalesce("new", "hops").alias("hops"),
                     F.when(F.col("new").isNotNull(), rank).otherwise(F.col("rank")).alias("rank")),
