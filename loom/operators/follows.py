@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loom.functions.sampling import keep_key
 from loom.functions.timing import MICROS_PER_DAY, MICROS_PER_SECOND, is_late, micros_between, utc_day
+from loom.operators.products import combine_products
 from loom.operators.skew import split_join
 
 
@@ -133,19 +134,21 @@ def recommendations(edges: DataFrame, n: int = 10) -> DataFrame:
     A candidate is followed by ``n_common`` of the accounts that the follower
     follows, and not yet by the follower. Ties go to the smaller id. ``edges`` are
     distinct and read several times; pass a materialised table. The follower's
-    own edges join the count as marks, so candidates are shuffled once, and each
-    task keeps its ``n`` best per follower before they are ranked.
+    own edges join the count as marks. All candidates of a follower are made, counted
+    and ranked in one task.
     """
     first = edges.select(F.col("follower_id").alias("a"), F.col("user_id").alias("b"))
     second = edges.select(F.col("follower_id").alias("b"), F.col("user_id").alias("c"))
-    reached = split_join(first, second, "b").where("a <> c").select("a", "c", F.lit(1).alias("common"))
-    known = first.select("a", F.col("b").alias("c"), F.lit(None).cast("int").alias("common"))
-    candidates = (reached.unionByName(known).groupBy("a", "c")
-                  .agg(F.count("common").alias("n_common"), F.count(F.lit(1)).alias("n_rows"))
-                  .where("n_common = n_rows"))
-    order = Window.partitionBy("a").orderBy(F.desc("n_common"), "c")
-    return (candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-            .select(F.col("a").alias("follower_id"), "rank", F.col("c").alias("user_id"), "n_common"))
+
+    def best(reached: DataFrame, a: list[str]) -> DataFrame:
+        candidates = (reached.where("a <> c").groupBy(*a, "c")
+                      .agg(F.count("common").alias("n_common"), F.count(F.lit(1)).alias("n_rows"))
+                      .where("n_common = n_rows"))
+        order = Window.partitionBy(*a).orderBy(F.desc("n_common"), "c")
+        return (candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+                .select(F.col("a").alias("follower_id"), "rank", F.col("c").alias("user_id"), "n_common"))
+    return combine_products(first.withColumn("common", F.lit(1)), second, "b", "a", best,
+                            known=first.withColumnRenamed("b", "c"))
 
 
 def joining_days(follows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loom.operators import graph
+from loom.operators import follows, graph
 from loom.operators.products import combine_products
 
 
@@ -38,3 +38,8 @@ def _exchanges(df, column: str) -> list[str]:
 def test_two_hop_paths_are_not_shuffled(spark):
     edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1)], "src long, dst long, w long")
     assert _exchanges(graph.square_weights(edges), "src") == []
+
+
+def test_recommended_candidates_are_not_shuffled(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "user_id long, follower_id long")
+    assert _exchanges(follows.recommendations(edges), "a") == []
