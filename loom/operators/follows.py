@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from loom.functions.sampling import keep_key
 from loom.functions.timing import MICROS_PER_DAY, MICROS_PER_SECOND, is_late, micros_between, utc_day
 from loom.operators.products import combine_products
-from loom.operators.skew import split_join
 
 
 def usable_rows(follows: DataFrame) -> DataFrame:
@@ -114,18 +113,15 @@ def two_hop_follows(follows: DataFrame) -> DataFrame:
 def two_hop_reach(edges: DataFrame) -> DataFrame:
     """``follower_id, n_two_hop`` from distinct edges ``user_id, follower_id``.
 
-    The edge table is read twice; pass a materialised one (a stage table) so
-    the follows are de-duplicated and shuffled once. The join on the middle
-    account is where hubs meet; the pairs around a hub are split by their number. Pairs are de-duplicated
-    (map-side first) before counting per follower.
+    The edge table is read several times; pass a materialised one (a stage table) so
+    the follows are de-duplicated and shuffled once. The accounts that a follower
+    reaches are made, de-duplicated and counted in one task.
     """
     first = edges.select(F.col("follower_id").alias("a"), F.col("user_id").alias("b"))
     second = edges.select(F.col("follower_id").alias("b"), F.col("user_id").alias("c"))
-    reach = (split_join(first, second, "b")
-             .filter(F.col("a") != F.col("c"))
-             .select("a", "c").distinct())
-    return (reach.groupBy(F.col("a").alias("follower_id"))
-            .agg(F.count(F.lit(1)).alias("n_two_hop")))
+    return combine_products(first, second, "b", "a", lambda reached, a: (
+        reached.where("a <> c").select(*a, "c").distinct().groupBy(*a).agg(F.count(F.lit(1)).alias("n_two_hop"))
+        .select(F.col("a").alias("follower_id"), "n_two_hop")))
 
 
 def recommendations(edges: DataFrame, n: int = 10) -> DataFrame:

@@ -43,3 +43,8 @@ def test_two_hop_paths_are_not_shuffled(spark):
 def test_recommended_candidates_are_not_shuffled(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3)], "user_id long, follower_id long")
     assert _exchanges(follows.recommendations(edges), "a") == []
+
+
+def test_two_hop_pairs_are_not_shuffled(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "user_id long, follower_id long")
+    assert _exchanges(follows.two_hop_reach(edges), "a") == []
