@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loom.operators.partitioning import spread
+from loom.operators.products import combine_products
 from loom.operators.skew import split_join
 
 
@@ -26,6 +27,11 @@ def sum_cells(entries: DataFrame) -> DataFrame:
     return entries.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
+def _sides(m: DataFrame, n: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("a")),
+            n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("b")))
+
+
 def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
     """``i, k, j, v``: a row per pair of an M row (i, k, a) and an N row (k, j, b).
 
@@ -33,9 +39,7 @@ def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
     N), so a small M is spread over all cores before the join instead of
     leaving the whole fan-out to the one task that scans it.
     """
-    left = spread(m).select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("a"))
-    right = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("b"))
-    return split_join(left, right, "k").select("i", "k", "j", (F.col("a") * F.col("b")).alias("v"))
+    return split_join(*_sides(spread(m), n), "k").select("i", "k", "j", (F.col("a") * F.col("b")).alias("v"))
 
 
 def sum_products(products: DataFrame) -> DataFrame:
@@ -44,8 +48,9 @@ def sum_products(products: DataFrame) -> DataFrame:
 
 
 def matmul(m: DataFrame, n: DataFrame) -> DataFrame:
-    """``i, j, v``: the product M x N."""
-    return sum_products(partial_products(m, n))
+    """``i, j, v``: the product M x N. The cells of a row i are made and summed in one task."""
+    return combine_products(*_sides(m, n), "k", "i", lambda products, i: products.groupBy(*i, "j").agg(
+        F.sum(F.col("a") * F.col("b")).alias("v")).select("i", "j", "v"))
 
 
 def row_fanout(m: DataFrame, n: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loom.operators import follows, graph
+from loom.operators import follows, graph, matrix
 from loom.operators.products import combine_products
 
 
@@ -48,3 +48,8 @@ def test_recommended_candidates_are_not_shuffled(spark):
 def test_two_hop_pairs_are_not_shuffled(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3)], "user_id long, follower_id long")
     assert _exchanges(follows.two_hop_reach(edges), "a") == []
+
+
+def test_matrix_products_are_not_shuffled(spark):
+    m = spark.createDataFrame([(0, 1, 2.0), (1, 0, 1.0)], "i long, j long, v double")
+    assert _exchanges(matrix.matmul(m, m), "i") == []
