@@ -47,9 +47,10 @@ class ChangeLog(Commits):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/parts/{part['name']}" for part in parts))
 
-    def _write(self, changes: DataFrame) -> dict:
+    def _write(self, changes: DataFrame, combined: bool = False) -> dict:
         name, counted = uuid.uuid4().hex, Observation()
-        self._combined(changes).observe(counted, F.count(F.lit(1)).alias("n")) \
+        typed = changes.select(*(F.col(f.name).cast(f.dataType) for f in self.schema.fields)) if combined else None
+        (typed or self._combined(changes)).observe(counted, F.count(F.lit(1)).alias("n")) \
             .write.parquet(f"{self.path}/parts/{name}")
         return {"name": name, "rows": counted.get["n"]}
 
@@ -59,11 +60,14 @@ class ChangeLog(Commits):
         parts = self.record(version).get("parts", [])
         return self._read(parts) if len(parts) == 1 else self._combined(self._read(parts))
 
-    def append(self, changes: DataFrame, batch_id: int | str) -> bool:
-        """Add a batch of changes (any number per key). A batch that is in already changes nothing."""
+    def append(self, changes: DataFrame, batch_id: int | str, combined: bool = False) -> bool:
+        """Add a batch of changes (any number per key). A batch that is in already changes nothing.
+
+        ``combined`` says that no key has more than one change, so that they are written as they come.
+        """
         if self.is_applied(batch_id):
             return False
-        self._commit({"parts": [*self.record().get("parts", []), self._write(changes)]}, batch_id)
+        self._commit({"parts": [*self.record().get("parts", []), self._write(changes, combined)]}, batch_id)
         parts = self.record()["parts"]
         small = next((i for i in range(len(parts) - 1, 0, -1)
                       if parts[i - 1]["rows"] > 2 * sum(part["rows"] for part in parts[i:])), 0)

@@ -61,4 +61,4 @@ def edge_table(spark: SparkSession, path: str) -> ChangeLog:
 def merge_follow_batch(table: ChangeLog, follows: DataFrame, batch_id: str) -> bool:
     """Add a batch of follow rows to the edge table: the earliest event time counts and
     row counts add up. A batch id merged before is ignored, so reloading a batch changes nothing."""
-    return table.append(follow_ops.edge_summary(follows), batch_id)
+    return table.append(follow_ops.edge_summary(follows), batch_id, combined=True)

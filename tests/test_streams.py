@@ -214,3 +214,20 @@ def test_late_rows_correct_the_growth_history(spark):
     assert not follow_streams.add_to_growth(store, rows((1, 13, 1)), "a")
     assert sorted((r.user_id, r.day.day, r.n_new, r.n_total) for r in store.read("history").collect()) == [
         (1, 3, 1, 1), (1, 5, 1, 2), (1, 6, 1, 3)]
+
+
+def test_batches_are_grouped_once(spark, monkeypatch):
+    from loom.session import fresh_dir
+    from loom.sources.change_log import ChangeLog
+    from loom.streaming import matrix, tables
+    grouped = []
+    monkeypatch.setattr(ChangeLog, "_combined", lambda self, changes: grouped.append(self.keys) or changes)
+    edges = tables.edge_table(spark, fresh_dir(spark, "edges"))
+    follows = spark.sql("select 1L user_id, 2L follower_id, timestamp'2026-01-01' followed_at from range(3)")
+    assert tables.merge_follow_batch(edges, follows, "a")
+    assert [(r.user_id, r.follower_id, r.n_rows) for r in edges.read().collect()] == [(1, 2, 3)]
+    cells = matrix.product_table(spark, fresh_dir(spark, "cells"))
+    m = spark.createDataFrame([(0, 0, 2.0), (0, 0, 1.0)], "i long, j long, v double")
+    assert matrix.apply_m_batch(cells, m, m, "a")
+    assert [tuple(r) for r in cells.read().collect()] == [(0, 0, 9.0)]
+    assert grouped == []
