@@ -23,7 +23,7 @@ def apply_m_batch(table: ChangeLog, m_batch: DataFrame, n: DataFrame, batch_id:
     is linear in M, so any split of M into batches gives the same result; a
     batch id applied before is ignored.
     """
-    return table.append(ops.matmul(m_batch, n), batch_id)
+    return table.append(ops.matmul(m_batch, n), batch_id, combined=True)
 
 
 def matrix_product_stream(m_entries: DataFrame, n: DataFrame, table_dir: str, checkpoint: str,
