@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from loom.functions.geometry import CentreSet
 from loom.operators import clustering as ops
 from loom.operators.summaries import summarise_points
 from loom.plans import clustering as plans
@@ -123,3 +124,18 @@ def test_fit_has_as_many_centres_as_differing_points_allow(spark):
     points = ops.usable_points(_points(spark, [(i % 7, i % 2) for i in range(200)]))
     assert len(ops.initial_centres(points, 12)) == 12
     assert len(ops.initial_centres(points, 40)) == 14
+
+
+def test_cells_keep_the_nearest_centre_and_its_ties(monkeypatch):
+    rng = np.random.default_rng(5)
+    for scale in (1.0, 1e-3, 1e6):
+        x, y = rng.integers(-40, 40, (2, 5000)) * scale
+        centres = CentreSet([(cid, *(rng.integers(-20, 20, 2) * scale)) for cid in range(90)])
+        compared = []
+        monkeypatch.setattr(np, "sqrt", lambda d2, root=np.sqrt: compared.append(d2.size) or root(d2))
+        got = centres.nearest(x, y)
+        monkeypatch.undo()
+        d2 = (x[:, None] - centres.x) ** 2 + (y[:, None] - centres.y) ** 2
+        best = np.sqrt(d2).argmin(axis=1)
+        assert (got[0] == centres.cid[best]).all() and (got[2] == d2[np.arange(5000), best]).all()
+        assert sum(compared) < 5000 * 90 / 2
