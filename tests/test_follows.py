@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from loom.operators import follows as ops
+from loom.operators import influence
 from loom.operators.influence import account_influence
 from loom.plans import follows as plans
 from loom.session import fresh_dir
@@ -186,3 +187,9 @@ def test_influence_solves_its_equations(spark, edges):
     df = spark.createDataFrame(edges, "user_id long, follower_id long")
     got = dict(map(tuple, account_influence(df, fresh_dir(spark, "test-influence")).collect()))
     assert got == pytest.approx(_influence(edges), rel=1e-6)
+
+
+def test_influence_is_sent_once_to_each_part(spark):
+    edges = spark.range(1, 3001).selectExpr("id as user_id", "id % 2 * -1 as follower_id")
+    layout = influence._layout(edges, 4).selectExpr("sum(size(send)) as sent", "sum(size(taken)) as links").first()
+    assert layout.links == 3000 and layout.sent == 2 * 4
