@@ -25,6 +25,22 @@ class SpreadSeeds:
     nearest: DataFrame                          # id, hops, rank
 
 
+def _next_level(links: DealtEdges, levels: list[DataFrame], nearest: DataFrame) -> DataFrame:
+    """``id, hops`` for the vertices one hop beyond the last of ``levels``.
+
+    Everything lies in buckets by id already. The joins are made there, so that no
+    level is gathered on the driver to be sent to all tasks.
+    """
+    hops = len(levels)
+    reached = links.join(levels[-1].select(F.col("id").alias("src")).hint("shuffle_hash")).select(F.col("dst").alias("id")).distinct()
+    reached = reached.hint("shuffle_hash").join(
+        nearest.where(F.col("hops").isNull() | (F.col("hops") > hops)).select("id"), "id")
+    # Links go both ways, so a neighbour lies at most one hop nearer to the start.
+    for known in levels[-2:]:
+        reached = reached.join(known.select("id").hint("shuffle_hash"), "id", "left_anti")
+    return reached.select("id", F.lit(hops).alias("hops"))
+
+
 def _walk(save, links: DealtEdges, start: int, nearest: DataFrame, path: str, farthest: int | None = None) -> DataFrame:
     """``id, hops`` for the vertices that are nearer to ``start`` than to any seed in ``nearest``.
 
@@ -34,12 +50,7 @@ def _walk(save, links: DealtEdges, start: int, nearest: DataFrame, path: str, fa
     levels = [save(nearest.where(F.col("id") == start).select("id", F.lit(0).alias("hops")), f"{path}/hops=0", "id")]
     while len(levels) != farthest and not levels[-1].isEmpty():
         hops = len(levels)
-        reached = links.join(levels[-1].select(F.col("id").alias("src"))).select(F.col("dst").alias("id")).distinct()
-        reached = reached.join(nearest.where(F.col("hops").isNull() | (F.col("hops") > hops)).select("id"), "id")
-        # Links go both ways, so a neighbour lies at most one hop nearer to the start.
-        for known in levels[-2:]:
-            reached = reached.join(known.select("id"), "id", "left_anti")
-        levels.append(save(reached.select("id", F.lit(hops).alias("hops")), f"{path}/hops={hops}", "id"))
+        levels.append(save(_next_level(links, levels, nearest), f"{path}/hops={hops}", "id"))
     return spark.read.schema(_REACHED).parquet(*(f"{path}/hops={h}" for h in range(len(levels))))
 
 
@@ -65,7 +76,7 @@ def spread_seeds(spark: SparkSession, vertices: DataFrame, links: DataFrame, wor
                 rank, seed, farthest = seeds[-1]
                 found = (_walk(save, dealt, seed, nearest, f"{work_dir}/from-{rank}", farthest)
                          .withColumnRenamed("hops", "new"))
-                nearest = save(nearest.join(found, "id", "left").select(
+                nearest = save(nearest.join(found.hint("shuffle_hash"), "id", "left").select(
                     "id", F.coalesce("new", "hops").alias("hops"),
                     F.when(F.col("new").isNotNull(), rank).otherwise(F.col("rank")).alias("rank")),
                     f"{work_dir}/nearest-{rank}", "id")

@@ -9,7 +9,8 @@ import pytest
 
 from loom.operators.balance import balanced_split
 from loom.operators.ranking import number_rows
-from loom.operators.spread_seeds import spread_seeds
+from loom.operators.skew import deal_edges
+from loom.operators.spread_seeds import _next_level, spread_seeds
 from loom.plans import graph as plans
 from loom.session import fresh_dir
 from loom.sources.tables import read_table
@@ -75,6 +76,15 @@ def test_seeds_of_a_chain_and_of_nothing(spark):
     assert spread_seeds(spark, spark.range(0), links.limit(0), fresh_dir(spark, "none")).seeds == []
 
 
+def test_levels_of_a_walk_are_not_broadcast(spark):
+    links = deal_edges(spark.createDataFrame([(0, 1), (1, 0), (1, 2), (2, 1)], "src long, dst long"))
+    level = _next_level(links, [spark.createDataFrame([(0, 0)], "id long, hops int")],
+                        spark.createDataFrame([(0, None), (1, None), (2, None)], "id long, hops int"))
+    assert "Broadcast" not in level._jdf.queryExecution().executedPlan().toString()
+    assert level.collect() == [(1, 1)]
+    links.release()
+
+
 def _check_split(near: dict[int, set[int]], parts: dict[int, int], k: int = 10) -> int:
     ids, n = sorted(near), len(near)
     assert sorted(parts) == ids and set(parts.values()) <= set(range(k))
