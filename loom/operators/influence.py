@@ -119,9 +119,12 @@ def account_influence(edges: DataFrame, work_dir: str, damping: float = 0.85, to
         # Influence is counted in units of 1 / N, so that values do not shrink as the graph grows.
         # Both sides of each join lie in the same buckets, so none is sent to all tasks.
         state = save(layout.select("part", F.transform("ids", lambda _: F.lit(1.0)).alias("influence")), f"{work_dir}/round-0", "part")
-        before, to_all_before, rounds, change = None, 0.0, 0, float("inf") if accounts else 0.0
-        while change > tolerance:
+        before, to_all_before, rounds, change, settled = None, 0.0, 0, float("inf"), not accounts
+        while change > tolerance and accounts or not settled:
             rounds += 1
+            if change <= max(tolerance, 1e-6) and not settled:
+                # Give everything once more in full, which removes what short numbers have rounded off.
+                before, to_all_before, settled = None, 0.0, True
             now = layout.join(state.select("part", F.col("influence").alias("now")).hint("merge"), "part")
             both = (now.withColumn("before", F.lit(None).cast("array<double>")) if before is None
                     else now.join(before.select("part", F.col("influence").alias("before")).hint("merge"), "part"))
