@@ -69,3 +69,8 @@ def product_lines(product: DataFrame) -> DataFrame:
     """``i, j, line``: ``(i,j)<TAB>v`` text per cell."""
     from loom.functions.formatting import cell_line
     return product.select("i", "j", cell_line(F.col("i"), F.col("j"), F.col("v")).alias("line"))
+
+
+def sorted_lines(product: DataFrame) -> DataFrame:
+    """``product_lines`` in ascending order of i, then j. Cells are sorted as numbers, which take less room than text."""
+    return product_lines(product.orderBy("i", "j"))

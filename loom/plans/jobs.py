@@ -89,8 +89,7 @@ def run_matrix_product(spark: SparkSession, m_path: str, n_path: str, temp_dir:
         report.stopped = True
         return report
     product, _ = reuse_or_build(spark, f"{temp_dir}/product", lambda: matrix_ops.sum_products(products))
-    lines = matrix_ops.product_lines(product)
-    write_lines(lines, output_dir, "line", order_by=["i", "j"])
+    write_lines(matrix_ops.sorted_lines(product), output_dir)
     report.result, report.output_dir = product, output_dir
     return report
 

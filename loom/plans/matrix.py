@@ -36,7 +36,7 @@ def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """M x N as ``(i,j)<TAB>v`` lines with their cell keys, for sorted output."""
-    return ops.product_lines(matrix_product(spark, data_dir)).orderBy("i", "j")
+    return ops.sorted_lines(matrix_product(spark, data_dir))
 
 
 def matrix_row_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,13 @@ def test_lines_layout(spark):
     assert row.line == "(0,3)\t5.0"
 
 
+def test_cells_are_sorted_before_they_are_text(spark):
+    lines = ops.sorted_lines(_m(spark, [(1, 0, 2.0), (0, 12, 1.0), (0, 3, 2.5)]))
+    assert [r.line for r in lines.collect()] == ["(0,3)\t2.5", "(0,12)\t1.0", "(1,0)\t2.0"]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS line") < plan.index("Sort [")
+
+
 def test_blocks_give_the_same_product(spark, odd_dir):
     """Sparse entries with repeats, cancelled cells, negative indices and nulls, in blocks of all shapes."""
     rng = np.random.default_rng(6)
