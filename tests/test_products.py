@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loom.operators import follows, graph, matrix
+from loom.operators import follows, graph, matrix, products
 from loom.operators.products import combine_products
 
 
@@ -53,3 +53,24 @@ def test_two_hop_pairs_are_not_shuffled(spark):
 def test_matrix_products_are_not_shuffled(spark):
     m = spark.createDataFrame([(0, 1, 2.0), (1, 0, 1.0)], "i long, j long, v double")
     assert _exchanges(matrix.matmul(m, m), "i") == []
+
+
+def test_pairs_of_a_wide_key(spark, monkeypatch):
+    monkeypatch.setattr(products, "_PACK", 2)
+    monkeypatch.setattr(products, "_BLOCK", 2)
+    left, right = [(i, i % 2, i + 1) for i in range(40)], [(0, j, j + 1) for j in range(30)] + [(1, 7, 3)]
+    got = combine_products(
+        spark.createDataFrame(left, "i long, k long, a long"), spark.createDataFrame(right, "k long, j long, b long"),
+        "k", "i", lambda pairs, i: pairs.groupBy(*i, "j").agg(F.sum(F.col("a") * F.col("b")).alias("v")).select("i", "j", "v"),
+        pairs_per_task=30)
+    assert sorted(map(tuple, got.collect())) == sorted((i, j, a * b) for i, k, a in left for other, j, b in right if k == other)
+
+
+def _joins(df) -> int:
+    return len(re.findall(r"\bJoin ", df._jdf.queryExecution().optimizedPlan().toString()))
+
+
+def test_matrix_products_need_few_joins(spark):
+    """Every join of a chain keeps its sorted rows in the memory of the same task."""
+    m = spark.createDataFrame([(0, 1, 2.0), (1, 0, 1.0)], "i long, j long, v double")
+    assert _joins(matrix.matmul(m, m)) <= 3
