@@ -47,6 +47,20 @@ def sum_products(products: DataFrame) -> DataFrame:
     return products.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
+def sum_products_in_order(products: DataFrame, products_per_task: int = 2_000_000) -> DataFrame:
+    """``sum_products`` in ascending order of i, then j.
+
+    One shuffle serves the sums and the order: each task gets a range of cells. Only
+    where cells have many products each are these summed before it. ``products`` is
+    read several times.
+    """
+    total, cells = products.agg(F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64("i", "j"))).first()
+    if total > 4 * cells:
+        products = sum_products(products)
+    tasks = max(products.sparkSession.sparkContext.defaultParallelism, -(-total // products_per_task))
+    return sum_products(products.repartitionByRange(tasks, "i", "j")).sortWithinPartitions("i", "j")
+
+
 def matmul(m: DataFrame, n: DataFrame) -> DataFrame:
     """``i, j, v``: the product M x N. The cells of a row i are made and summed in one task."""
     return combine_products(*_sides(m, n), "k", "i", lambda products, i: products.groupBy(*i, "j").agg(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from loom.operators import relational as relational_ops
 from loom.session import fresh_dir
 from loom.sources import fs
 from loom.sources.sinks import write_lines, write_sorted_tsv
-from loom.sources.stages import reuse_or_build, save_stage
+from loom.sources.stages import reuse_or_build, save_stage, stage_complete
 from loom.sources.tables import (CENTROIDS, DEPARTMENTS, EMPLOYEES, FOLLOWS, GRAPH_LINES,
                                  KEYED_VALUES, MATRIX_ENTRIES, POINTS, read_parquet)
 
@@ -88,9 +89,18 @@ def run_matrix_product(spark: SparkSession, m_path: str, n_path: str, temp_dir:
     if stop_after_products:
         report.stopped = True
         return report
-    product, _ = reuse_or_build(spark, f"{temp_dir}/product", lambda: matrix_ops.sum_products(products))
-    write_lines(matrix_ops.sorted_lines(product), output_dir)
-    report.result, report.output_dir = product, output_dir
+    report.output_dir, product_path = output_dir, f"{temp_dir}/product"
+    if stage_complete(spark, product_path):
+        report.result = spark.read.parquet(product_path)
+        write_lines(matrix_ops.sorted_lines(report.result), output_dir)
+        return report
+    # The stage and the lines are written from the same cells, summed and sorted once.
+    cells = matrix_ops.sum_products_in_order(products).persist(StorageLevel.DISK_ONLY)
+    try:
+        report.result = save_stage(cells, product_path)
+        write_lines(matrix_ops.product_lines(cells), output_dir)
+    finally:
+        cells.unpersist()
     return report
 
 

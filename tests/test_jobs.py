@@ -64,6 +64,9 @@ def test_matrix_job_resumes_from_products(spark, odd_dir):
     lines = _lines(spark, out)
     keys = [tuple(int(x) for x in line.split("\t")[0][1:-1].split(",")) for line in lines]
     assert keys == sorted(keys) and len(keys) == len(want)
+    again = jobs.run_matrix_product(spark, m + ".missing", n + ".missing", temp, out)
+    assert_same_rows(again.result.collect(), want)
+    assert _lines(spark, out) == lines
 
 
 def test_graph_job_report(spark, small_dir):

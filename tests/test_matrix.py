@@ -87,3 +87,15 @@ def test_a_shared_inner_index_shuffles_one_sum_for_each_cell(spark):
     sums = blocks.block_sums(blocks.store_blocks(m, sizes.rows, sizes.inner, f"{work_dir}/m"),
                              blocks.store_blocks(m, sizes.inner, sizes.cols, f"{work_dir}/n"))
     assert sums.selectExpr("sum(size(at))").first()[0] == 200 * 200  # 8 million products
+
+
+@pytest.mark.parametrize("repeats", [1, 20])
+def test_products_are_summed_in_order_by_one_shuffle(spark, repeats):
+    cells = [(i, j) for i in (3, 1, None, 2) for j in (12, 3, None)]
+    products = spark.createDataFrame([(*cell, 0.5) for cell in cells * repeats], "i long, j long, v double")
+    got = ops.sum_products_in_order(products, products_per_task=5)
+    want = sorted(cells, key=lambda cell: [(x is not None, x or 0) for x in cell])
+    assert [tuple(r) for r in got.collect()] == [(*cell, 0.5 * repeats) for cell in want]
+    if repeats == 1:
+        plan = got._jdf.queryExecution().toString()
+        assert "rangepartitioning" in plan and "hashpartitioning" not in plan
