@@ -85,6 +85,12 @@ def product_lines(product: DataFrame) -> DataFrame:
     return product.select("i", "j", cell_line(F.col("i"), F.col("j"), F.col("v")).alias("line"))
 
 
-def sorted_lines(product: DataFrame) -> DataFrame:
-    """``product_lines`` in ascending order of i, then j. Cells are sorted as numbers, which take less room than text."""
-    return product_lines(product.orderBy("i", "j"))
+def sorted_lines(product: DataFrame, at_most: int | None = None, cells_per_task: int = 2_000_000) -> DataFrame:
+    """``product_lines`` in ascending order of i, then j. Cells are sorted as numbers, which take less room than text.
+
+    A task sorts about ``cells_per_task`` cells, however large the product is. ``at_most`` is a
+    number of cells that ``product`` does not exceed; without it they are counted.
+    """
+    cells = product.count() if at_most is None else at_most
+    tasks = max(product.sparkSession.sparkContext.defaultParallelism, -(-cells // cells_per_task))
+    return product_lines(product.repartitionByRange(tasks, "i", "j").sortWithinPartitions("i", "j"))

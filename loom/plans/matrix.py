@@ -4,6 +4,7 @@ the dense ones (``dense_m``, ``dense_n``)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loom.operators import blocks
 from loom.operators import matrix as ops
@@ -36,7 +37,9 @@ def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """M x N as ``(i,j)<TAB>v`` lines with their cell keys, for sorted output."""
-    return ops.sorted_lines(matrix_product(spark, data_dir))
+    # A cell has at least one pair, and pairs are counted without making them.
+    pairs = matrix_row_fanout(spark, data_dir).agg(F.sum("products")).first()[0]
+    return ops.sorted_lines(matrix_product(spark, data_dir), at_most=pairs or 0)
 
 
 def matrix_row_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

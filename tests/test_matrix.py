@@ -65,6 +65,15 @@ def test_cells_are_sorted_before_they_are_text(spark):
     assert plan.index("AS line") < plan.index("Sort [")
 
 
+@pytest.mark.parametrize("at_most", [None, 4000])
+def test_tasks_that_sort_lines_grow_in_number_not_in_size(spark, at_most):
+    product = spark.range(4000).selectExpr("(id * 7) % 50 as i", "id div 50 as j", "0.5D as v")
+    lines = ops.sorted_lines(product, at_most, cells_per_task=100)
+    parts = lines.select("i", "j").rdd.glom().map(lambda rows: [tuple(r) for r in rows]).collect()
+    assert len(parts) == 40 and max(map(len, parts)) < 400
+    assert [cell for part in parts for cell in part] == [(i, j) for i in range(50) for j in range(80)]
+
+
 def test_blocks_give_the_same_product(spark, odd_dir):
     """Sparse entries with repeats, cancelled cells, negative indices and nulls, in blocks of all shapes."""
     rng = np.random.default_rng(6)
